@@ -80,13 +80,13 @@ def masked_mean(tokens, mask) -> Column:
     mask gives a zero vector.
     """
     tokens, mask = _col(tokens), _col(mask)
-    dims = F.coalesce(F.size(F.element_at(tokens, 1)), F.lit(0))
+    dims = F.coalesce(F.size(F.try_element_at(tokens, F.lit(1))), F.lit(0))
     denom = F.greatest(_dsum(F.transform(mask, lambda m: m.cast("double"))), F.lit(MASK_FLOOR))
     pooled = F.transform(
         F.sequence(F.lit(1), dims),
         lambda j: (
             _dsum(
-                F.zip_with(tokens, mask, lambda t, m: F.element_at(t, j).cast("double") * m.cast("double"))
+                F.zip_with(tokens, mask, lambda t, m: F.try_element_at(t, j).cast("double") * m.cast("double"))
             )
             / denom
         ).cast("float"),

@@ -274,3 +274,51 @@ def embed_page_images(
     )
     rejects = encoded.where(F.col("reason").isNotNull()).select("image_id", "image_path", "reason").unionByName(no_path)
     return vectors, rejects
+
+
+def prepare_images(
+    raw: DataFrame,
+    decoder: Any,
+    min_side: int = I.MIN_SIDE,
+    max_side: int = I.MAX_SIDE,
+) -> DataFrame:
+    """Decode and resize every eligible page once, reporting sizes and failures.
+
+    Returns ``doc_id, width, height, new_width, new_height, reason``; the
+    reason is the gate's, or ``undecodable`` when the decoder rejects bytes
+    whose header looked fine. Only eligible pages' bytes reach Python.
+    """
+    ship_package()
+    pages = distinct_corpus(raw).withColumn("_size", I.image_size("image_bytes"))
+    reason = I.gate_reason("image_bytes", F.col("_size"), min_side)
+    fit = I.fit_within(F.col("_size.width"), F.col("_size.height"), max_side)
+    staged = pages.select(
+        "doc_id",
+        F.col("_size.width").alias("width"),
+        F.col("_size.height").alias("height"),
+        F.when(reason.isNull(), fit["width"]).alias("new_width"),
+        F.when(reason.isNull(), fit["height"]).alias("new_height"),
+        reason.alias("reason"),
+        F.when(reason.isNull(), F.col("image_bytes")).alias("image_bytes"),
+    )
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rb in batches:
+            data = rb.column("image_bytes").to_pylist()
+            ws, hs = rb.column("new_width").to_pylist(), rb.column("new_height").to_pylist()
+            why = rb.column("reason").to_pylist()
+            for i, d in enumerate(data):
+                if why[i] is None:
+                    try:
+                        decoder.resize(decoder.decode(d), ws[i], hs[i])
+                    except Exception:
+                        why[i] = "undecodable"
+            cols = [rb.column(c) for c in ["doc_id", "width", "height", "new_width", "new_height"]]
+            yield pa.RecordBatch.from_arrays(
+                [*cols, pa.array(why, pa.string())],
+                names=["doc_id", "width", "height", "new_width", "new_height", "reason"],
+            )
+
+    return staged.mapInArrow(
+        run, "doc_id string, width int, height int, new_width int, new_height int, reason string"
+    )

@@ -89,8 +89,8 @@ def valid_bbox(bbox) -> F.Column:
     ok = (
         (F.size(b) == 4)
         & F.forall(b, lambda x: _finite(x))
-        & (F.element_at(b, 3) > 0)
-        & (F.element_at(b, 4) > 0)
+        & (F.try_element_at(b, F.lit(3)) > 0)
+        & (F.try_element_at(b, F.lit(4)) > 0)
     )
     return F.coalesce(ok, F.lit(False))
 
@@ -170,10 +170,10 @@ def _numbered_boxes(pages: DataFrame) -> DataFrame:
     return p.where(valid_bbox(b)).select(
         F.col("id").alias("image_id"),
         (F.col("pos") + 1).cast("int").alias("region"),
-        F.element_at(b, 1).alias("x"),
-        F.element_at(b, 2).alias("y"),
-        F.element_at(b, 3).alias("w"),
-        F.element_at(b, 4).alias("h"),
+        F.try_element_at(b, F.lit(1)).alias("x"),
+        F.try_element_at(b, F.lit(2)).alias("y"),
+        F.try_element_at(b, F.lit(3)).alias("w"),
+        F.try_element_at(b, F.lit(4)).alias("h"),
     )
 
 

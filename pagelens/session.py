@@ -7,6 +7,8 @@ only fills in what a local run needs and leaves everything else alone.
 from __future__ import annotations
 
 import os
+import tempfile
+import uuid
 
 from pyspark.sql import SparkSession
 
@@ -37,3 +39,17 @@ def checkpoint_root(spark: SparkSession) -> str | None:
     if value:
         return value
     return spark.sparkContext.getCheckpointDir()
+
+
+def work_dir(spark: SparkSession, name: str) -> str:
+    """A fresh folder for a job's stage tables, under the session's checkpoint folder.
+
+    The cluster names its shared checkpoint folder; only when none is set (a
+    local run or a test) is a private temporary folder created and set.
+    """
+    root = checkpoint_root(spark)
+    if not root:
+        root = tempfile.mkdtemp(prefix="pagelens-")
+        spark.sparkContext.setCheckpointDir(root)
+        root = spark.sparkContext.getCheckpointDir() or root
+    return f"{root.rstrip('/')}/pagelens/{name}-{uuid.uuid4().hex[:12]}"

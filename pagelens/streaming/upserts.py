@@ -47,11 +47,19 @@ def _start(
     return w.start()
 
 
-def stream_source(spark: SparkSession, path: str, schema, max_files: int | None = None) -> DataFrame:
-    """A Parquet folder read as a stream, at most ``max_files`` new files per micro-batch."""
+def stream_source(
+    spark: SparkSession, path: str, schema, max_files: int | None = None, base_path: str | None = None
+) -> DataFrame:
+    """Parquet files read as a stream, at most ``max_files`` new files per micro-batch.
+
+    ``path`` is a folder or a glob; ``base_path`` names the folder a glob or
+    file lives in.
+    """
     r = spark.readStream.schema(schema)
     if max_files:
         r = r.option("maxFilesPerTrigger", max_files)
+    if base_path:
+        r = r.option("basePath", base_path)
     return r.parquet(path)
 
 
