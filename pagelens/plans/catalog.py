@@ -578,4 +578,4 @@ def stream_top10_for_new_queries(spark: SparkSession, tables_dir: str) -> DataFr
     U.top_k_for_new_queries(
         _stream(spark, tables_dir, "query_vectors"), _pv(spark, tables_dir), f"{out}/table", f"{out}/checkpoint", TOP_K
     ).awaitTermination()
-    return U.read_appended(spark, f"{out}/table")
+    return U.read_top_k_answers(spark, f"{out}/table")

@@ -114,15 +114,39 @@ def read_appended(spark: SparkSession, table: str) -> DataFrame:
 
 
 def top_k_for_new_queries(
-    stream: DataFrame, pages: DataFrame, table: str, checkpoint: str, k: int = 10, **kw
+    stream: DataFrame, pages: DataFrame, table: str, checkpoint: str, k: int = 10, available_now: bool = True
 ) -> StreamingQuery:
-    """Answer each newly seen query id with its exact top ``k`` pages from a fixed page table."""
+    """Answer each query arriving on a stream with its exact top ``k`` pages from a fixed page table.
+
+    Identical vector rows are dropped by a stateful dedupe. Each micro-batch
+    logs its new vectors under ``<table>/vectors`` and answers the query ids it
+    touched over every vector seen for them so far, so a query whose id
+    arrives again with another vector is answered anew and its earlier rows
+    are superseded; a plain repeat gives no second set of rows.
+    """
     from pagelens.operators.retrieval import top_k_pages
 
-    def answer(batch: DataFrame) -> DataFrame:
-        return top_k_pages(batch, pages, k)
+    vectors, results = f"{table}/vectors", f"{table}/results"
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        batch.select("query_id", "embedding").write.mode("overwrite").parquet(f"{vectors}/{BATCH_COL}={batch_id}")
+        seen = spark.read.parquet(vectors).where(F.col(BATCH_COL) <= batch_id)
+        touched = seen.where(F.col(BATCH_COL) == batch_id).select("query_id").distinct()
+        mine = seen.join(touched, "query_id", "left_semi").select("query_id", "embedding")
+        top_k_pages(mine, pages, k).write.mode("overwrite").parquet(f"{results}/{BATCH_COL}={batch_id}")
+
+    fresh = stream.dropDuplicates(["query_id", "embedding"])
+    w = fresh.writeStream.outputMode("append").option("checkpointLocation", checkpoint).foreachBatch(write)
+    w = w.trigger(availableNow=True) if available_now else w
+    return w.start()
+
 
-    return append_new_pages(stream, table, checkpoint, answer, key="query_id", **kw)
+def read_top_k_answers(spark: SparkSession, table: str) -> DataFrame:
+    """Current answers: for each query, the rows of the latest batch that answered it."""
+    r = spark.read.parquet(f"{table}/results")
+    last = r.groupBy("query_id").agg(F.max(BATCH_COL).alias(BATCH_COL))
+    return r.join(last, ["query_id", BATCH_COL]).drop(BATCH_COL)
 
 
 def distinct_runs_stream(stream: DataFrame, table: str, checkpoint: str, **kw) -> StreamingQuery:
@@ -141,5 +165,6 @@ __all__ = [
     "append_new_pages",
     "read_appended",
     "top_k_for_new_queries",
+    "read_top_k_answers",
     "distinct_runs_stream",
 ]
