@@ -1,26 +1,36 @@
-"""Exact blocked vector scoring.
-
-Both sides are hashed into blocks: queries into ``QB`` blocks, pages into
-``PB`` blocks. Each query row is copied to every page block and each page row
-to every query block, and the ``QB x PB`` block pairs are co-grouped, so every
-pair is scored exactly once, inside one task, by a NumPy matrix product in
-double. Nothing passes through the Spark driver and no block grows with the
-number of blocks; block counts follow from the two row counts.
-
-Per pair, the score is the dot product over the shorter length, rounded to
-float. A null or empty vector scores 0.0; a null or NaN element among the
-multiplied ones gives no score. When an id has several vectors, the pair takes
-its highest score. Within a block pair a task keeps either every score, the
-scores at or above a threshold, or each query's local top k (ties by id); the
-local top k of all blocks holds the global top k, which a window then picks.
+"""Exact vector scoring: a broadcast path for a bounded query side, blocks beyond it.
+
+Per pair, the score is the dot product over the shorter length, summed in
+double and rounded to float. A null or empty vector scores 0.0; a null or NaN
+element among the multiplied ones gives no score. When an id has several
+vectors, the pair takes its highest score. Identical vector rows are
+removed first (a partial aggregate, so heavy copies collapse map-side).
+
+Two physical strategies give the same rows:
+
+* **Broadcast.** When the distinct query vectors fit a checked byte bound,
+  they are broadcast once and each page partition is scored where it lies;
+  pages are never shuffled.
+* **Blocks.** Otherwise both sides are hashed into blocks sized by bytes;
+  each query row is copied to every page block and each page row to every
+  query block, and the block pairs are co-grouped, so each pair is scored
+  exactly once. Whole rows are hashed, so an id with very many vectors still
+  spreads over blocks. Nothing passes through the driver.
+
+Inside a task, scores are computed as NumPy matrix products on chunks of
+bounded size. For top k, each task keeps every query's best k pages (ties by
+lower ``doc_id``) over all it has seen, so only ``k`` candidates per query and
+task reach the final shuffle, where a window picks the global top k.
 """
 
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
@@ -29,20 +39,26 @@ from pyspark.sql import functions as F
 from pagelens._workers import ship_package
 
 _NO_BAD = np.iinfo(np.int64).max
+_OUT_SCHEMA = "query_id string, doc_id string, similarity float"
 
 
 @dataclass(frozen=True)
 class BlockSizes:
-    """Rows per block on each side and rows per scoring chunk inside a task.
+    """Byte and row bounds of the scoring strategies.
 
-    A task holds ``query_rows x page_chunk`` doubles at a time (64 MB at the
-    defaults), however large the blocks are.
+    ``broadcast_bytes`` bounds the query side that may be broadcast;
+    ``query_block_bytes`` and ``page_block_bytes`` size the blocks of the
+    co-grouped strategy; a task scores at most ``query_chunk x page_chunk``
+    pairs at a time (32 MB of doubles at the defaults).
     """
 
-    query_rows: int = 2048
-    page_rows: int = 65536
+    broadcast_bytes: int = 64 << 20
+    query_block_bytes: int = 64 << 20
+    page_block_bytes: int = 256 << 20
+    query_chunk: int = 1024
     page_chunk: int = 4096
     min_page_blocks: int | None = None
+    strategy: str = "auto"
 
 
 def distinct_vectors(df: DataFrame, id_col: str, vec_col: str = "embedding") -> DataFrame:
@@ -50,15 +66,21 @@ def distinct_vectors(df: DataFrame, id_col: str, vec_col: str = "embedding") ->
     return df.select(F.col(id_col).alias("id"), F.col(vec_col).cast("array<float>").alias("embedding")).distinct()
 
 
-def _to_matrix(ids: pa.ChunkedArray, vecs: pa.ChunkedArray, width: int):
+# Matrix helpers -----------------------------------------------------------------------------
+
+
+def _arr(col) -> pa.Array:
+    if isinstance(col, pa.ChunkedArray):
+        return col.combine_chunks() if col.num_chunks else pa.array([], col.type)
+    return col
+
+
+def _to_matrix(ids, vecs, width: int):
     """Sort rows by id; return ids, padded float64 matrix, lengths, first bad index."""
-    ids_np = np.asarray(ids.to_pylist(), dtype=object)
+    ids_np = np.asarray(_arr(ids).to_pylist(), dtype=object)
     order = np.argsort(ids_np, kind="stable")
     ids_np = ids_np[order]
-    arr = vecs.combine_chunks() if isinstance(vecs, pa.ChunkedArray) else vecs
-    if isinstance(arr, pa.ChunkedArray):
-        arr = pa.concat_arrays(arr.chunks) if arr.num_chunks else pa.array([], pa.list_(pa.float32()))
-    arr = arr.take(pa.array(order))
+    arr = _arr(vecs).take(pa.array(order, pa.int64()))
     n = len(arr)
     lens = pc.fill_null(pc.list_value_length(arr), 0).to_numpy(zero_copy_only=False).astype(np.int64)
     mat = np.zeros((n, width), dtype=np.float64)
@@ -85,7 +107,17 @@ def _group_starts(sorted_ids: np.ndarray) -> np.ndarray:
     return np.flatnonzero(change)
 
 
-def _width(*cols: pa.ChunkedArray) -> int:
+def _bounds(starts: np.ndarray, n: int, chunk: int) -> list[int]:
+    """Chunk boundaries of at least ``chunk`` rows that never split an id."""
+    b = [0]
+    for st in starts[1:]:
+        if st - b[-1] >= chunk:
+            b.append(int(st))
+    b.append(n)
+    return b
+
+
+def _width(*cols) -> int:
     w = 0
     for c in cols:
         if len(c):
@@ -94,116 +126,150 @@ def _width(*cols: pa.ChunkedArray) -> int:
     return w
 
 
-def _score_chunk(qm, qlen, qbad, pm, plen, pbad) -> np.ndarray:
-    s = (qm @ pm.T).astype(np.float32)
-    invalid = (qbad[:, None] < plen[None, :]) | (pbad[None, :] < qlen[:, None])
-    if invalid.any():
-        s[invalid] = np.nan
-    return s
+def _pad(mat: np.ndarray, width: int) -> np.ndarray:
+    if mat.shape[1] >= width:
+        return mat
+    return np.pad(mat, ((0, 0), (0, width - mat.shape[1])))
 
 
 def _local_top_k(s: np.ndarray, k: int):
     """Rows and columns of each row's best k finite scores, ties by lower column."""
-    n_rows, n_cols = s.shape
+    n_cols = s.shape[1]
     valid = ~np.isnan(s)
     if n_cols <= k:
-        r, c = np.nonzero(valid)
-        return r, c
+        return np.nonzero(valid)
     key = np.where(valid, -s.astype(np.float64), np.inf)
     kth = np.partition(key, k - 1, axis=1)[:, k - 1]
     lt = key < kth[:, None]
     eq = (key == kth[:, None]) & valid
     need = k - lt.sum(axis=1)
     take_eq = eq & (np.cumsum(eq, axis=1) <= need[:, None])
-    r, c = np.nonzero(lt | take_eq)
-    return r, c
-
-
-def _make_block_fn(mode: str, k: int | None, threshold: float | None, chunk: int):
-    def fn(left: pa.Table, right: pa.Table) -> pa.Table:
-        empty = pa.table(
-            {
-                "query_id": pa.array([], pa.string()),
-                "doc_id": pa.array([], pa.string()),
-                "similarity": pa.array([], pa.float32()),
-            }
-        )
-        if left.num_rows == 0 or right.num_rows == 0:
-            return empty
-        width = _width(left.column("embedding"), right.column("embedding"))
-        qids, qm, qlen, qbad = _to_matrix(left.column("id"), left.column("embedding"), width)
-        pids, pm, plen, pbad = _to_matrix(right.column("id"), right.column("embedding"), width)
-        q_starts = _group_starts(qids)
-        p_starts = _group_starts(pids)
-        uq = qids[q_starts]
-        out_q, out_d, out_s = [], [], []
-        # Page chunks end on id boundaries, so each page id is scored in one chunk.
-        bounds = [0]
-        for st in p_starts[1:]:
-            if st - bounds[-1] >= chunk:
-                bounds.append(int(st))
-        bounds.append(len(pids))
-        for a, b in zip(bounds[:-1], bounds[1:]):
-            s = _score_chunk(qm, qlen, qbad, pm[a:b], plen[a:b], pbad[a:b])
-            local_starts = p_starts[(p_starts >= a) & (p_starts < b)] - a
-            s = np.fmax.reduceat(s, local_starts, axis=1)
-            s = np.fmax.reduceat(s, q_starts, axis=0)
-            ud = pids[a:b][local_starts]
+    return np.nonzero(lt | take_eq)
+
+
+class _Side:
+    """One side's rows as a sorted, padded matrix with per-id group starts."""
+
+    def __init__(self, ids, vecs, width: int):
+        self.ids, self.mat, self.lens, self.bad = _to_matrix(ids, vecs, width)
+        self.starts = _group_starts(self.ids)
+
+    def parts(self) -> tuple:
+        """Plain arrays, for a broadcast (which pickles by reference)."""
+        return self.ids, self.mat, self.lens, self.bad, self.starts
+
+    @classmethod
+    def from_parts(cls, parts: tuple) -> "_Side":
+        side = cls.__new__(cls)
+        side.ids, side.mat, side.lens, side.bad, side.starts = parts
+        return side
+
+
+def _score(q: _Side, p: _Side, mode: str, k, threshold, q_chunk: int, p_chunk: int):
+    """Per query id and page id, the best score; filtered by mode. Returns three arrays."""
+    width = max(q.mat.shape[1], p.mat.shape[1])
+    qm, pm = _pad(q.mat, width), _pad(p.mat, width)
+    out_q, out_d, out_s = [], [], []
+    qb = _bounds(q.starts, len(q.ids), q_chunk)
+    pb = _bounds(p.starts, len(p.ids), p_chunk)
+    for a, b in zip(pb[:-1], pb[1:]):
+        p_loc = p.starts[(p.starts >= a) & (p.starts < b)] - a
+        ud = p.ids[a:b][p_loc]
+        for c, d in zip(qb[:-1], qb[1:]):
+            s = (qm[c:d] @ pm[a:b].T).astype(np.float32)
+            invalid = (q.bad[c:d, None] < p.lens[None, a:b]) | (p.bad[None, a:b] < q.lens[c:d, None])
+            if invalid.any():
+                s[invalid] = np.nan
+            q_loc = q.starts[(q.starts >= c) & (q.starts < d)] - c
+            s = np.fmax.reduceat(np.fmax.reduceat(s, p_loc, axis=1), q_loc, axis=0)
+            uq = q.ids[c:d][q_loc]
             if mode == "top_k":
-                r, c = _local_top_k(s, k)
+                r, cc = _local_top_k(s, k)
             elif mode == "threshold":
-                r, c = np.nonzero(s >= threshold)
+                r, cc = np.nonzero(s >= threshold)
             else:
-                r, c = np.nonzero(~np.isnan(s))
+                r, cc = np.nonzero(~np.isnan(s))
             out_q.append(uq[r])
-            out_d.append(ud[c])
-            out_s.append(s[r, c])
-        if not out_q:
-            return empty
-        return pa.table(
-            {
-                "query_id": pa.array(np.concatenate(out_q).tolist(), pa.string()),
-                "doc_id": pa.array(np.concatenate(out_d).tolist(), pa.string()),
-                "similarity": pa.array(np.concatenate(out_s), pa.float32()),
-            }
-        )
+            out_d.append(ud[cc])
+            out_s.append(s[r, cc])
+    if not out_q:
+        return np.array([], dtype=object), np.array([], dtype=object), np.array([], dtype=np.float32)
+    return np.concatenate(out_q), np.concatenate(out_d), np.concatenate(out_s)
+
+
+def _reduce_top_k(qs, ds, ss, k: int) -> pd.DataFrame:
+    """Best score per pair, then each query's best k pairs, ties by doc id."""
+    df = pd.DataFrame({"query_id": qs, "doc_id": ds, "similarity": ss.astype(np.float32)})
+    if df.empty:
+        return df
+    df = df.groupby(["query_id", "doc_id"], sort=False, as_index=False)["similarity"].max()
+    df = df.sort_values(["query_id", "similarity", "doc_id"], ascending=[True, False, True], kind="stable")
+    return df.groupby("query_id", sort=False).head(k)
+
+
+def _table(qs, ds, ss) -> pa.Table:
+    return pa.table(
+        {
+            "query_id": pa.array(list(qs), pa.string()),
+            "doc_id": pa.array(list(ds), pa.string()),
+            "similarity": pa.array(np.asarray(ss, dtype=np.float32), pa.float32()),
+        }
+    )
 
-    return fn
 
+# Strategies ----------------------------------------------------------------------------------
 
-def _blocks(n_rows: int, rows_per_block: int, minimum: int = 1) -> int:
-    return max(minimum, math.ceil(n_rows / max(1, rows_per_block)))
 
+def _side_stats(df: DataFrame) -> tuple[int, int]:
+    r = df.agg(F.count("*").alias("n"), F.max(F.size("embedding")).alias("w")).first()
+    return int(r["n"] or 0), max(1, int(r["w"] or 0))
 
-def block_scores(
-    queries: DataFrame,
-    pages: DataFrame,
-    mode: str = "all",
-    k: int | None = None,
-    threshold: float | None = None,
-    sizes: BlockSizes = BlockSizes(),
-    key: str | None = None,
-) -> DataFrame:
-    """Score ``queries`` against ``pages`` blockwise; both frames are ``(id, embedding)``.
-
-    With ``key``, both frames carry that column and only pairs sharing a key
-    value are scored (block pairs are formed within each key).
 
-    ``mode`` is ``all`` (every scored pair), ``threshold`` (pairs scoring at
-    least ``threshold``) or ``top_k`` (each query's local top ``k`` per block,
-    to be merged by :func:`merge_top_k`). Returns ``query_id, doc_id, similarity``
-    with one row per query id and page id in each block pair.
-    """
-    ship_package()
+def _broadcast_scores(queries: DataFrame, pages: DataFrame, mode: str, k, threshold, sizes: BlockSizes) -> DataFrame:
+    spark = queries.sparkSession
+    qt = queries.select("id", "embedding").toArrow()
+    width = _width(qt.column("embedding")) or 1
+    side = _Side(qt.column("id"), qt.column("embedding"), width)
+    shared = spark.sparkContext.broadcast(side.parts())
+    q_chunk, p_chunk = sizes.query_chunk, sizes.page_chunk
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        q = _Side.from_parts(shared.value)
+        held: list[pd.DataFrame] = []
+        held_rows = 0
+        for rb in batches:
+            w = max(q.mat.shape[1], _width(rb.column("embedding")))
+            p = _Side(rb.column("id"), rb.column("embedding"), w)
+            qs, ds, ss = _score(q, p, mode, k, threshold, q_chunk, p_chunk)
+            if mode != "top_k":
+                if len(qs):
+                    yield from _table(qs, ds, ss).to_batches()
+                continue
+            held.append(pd.DataFrame({"query_id": qs, "doc_id": ds, "similarity": ss}))
+            held_rows += len(qs)
+            if held_rows > 4 * k * max(1, len(q.starts)):
+                cat = pd.concat(held)
+                cat = _reduce_top_k(cat.query_id.values, cat.doc_id.values, cat.similarity.values, k)
+                held, held_rows = [cat], len(cat)
+        if mode == "top_k" and held:
+            cat = pd.concat(held)
+            cat = _reduce_top_k(cat.query_id.values, cat.doc_id.values, cat.similarity.values, k)
+            if len(cat):
+                yield from _table(cat.query_id.values, cat.doc_id.values, cat.similarity.values).to_batches()
+
+    return pages.select("id", "embedding").mapInArrow(run, _OUT_SCHEMA)
+
+
+def _block_scores(
+    queries: DataFrame, pages: DataFrame, mode: str, k, threshold, sizes: BlockSizes, key: str | None,
+    nq: int, wq: int, npg: int, wp: int,
+) -> DataFrame:
     spark = queries.sparkSession
-    nq = queries.count()
-    npg = pages.count()
     min_pb = sizes.min_page_blocks
     if min_pb is None:
         min_pb = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    qb = _blocks(nq, sizes.query_rows)
-    pb = _blocks(npg, sizes.page_rows, min(min_pb, max(1, npg)))
-    # Whole rows are hashed, so the vectors of one heavily repeated id still spread over blocks.
+    qb = max(1, math.ceil(nq * wq * 4 / sizes.query_block_bytes))
+    pb = max(min(min_pb, max(1, npg)), math.ceil(npg * wp * 4 / sizes.page_block_bytes))
     # Block keys must have the same types on both sides, or co-grouping pairs the wrong groups.
     q = queries.withColumn("qblock", F.pmod(F.xxhash64("id", "embedding"), F.lit(qb)).cast("int")).withColumn(
         "pblock", F.explode(F.sequence(F.lit(0), F.lit(pb - 1)).cast("array<int>"))
@@ -211,19 +277,72 @@ def block_scores(
     p = pages.withColumn("pblock", F.pmod(F.xxhash64("id", "embedding"), F.lit(pb)).cast("int")).withColumn(
         "qblock", F.explode(F.sequence(F.lit(0), F.lit(qb - 1)).cast("array<int>"))
     )
+    group = ["qblock", "pblock"]
     if key is not None:
         q = q.withColumn(key, F.col(key).cast("int"))
         p = p.withColumn(key, F.col(key).cast("int"))
-    fn = _make_block_fn(mode, k, threshold, sizes.page_chunk)
-    schema = "query_id string, doc_id string, similarity float"
-    group = ["qblock", "pblock"] if key is None else [key, "qblock", "pblock"]
+        group = [key, *group]
+    q_chunk, p_chunk = sizes.query_chunk, sizes.page_chunk
+
+    def run(left: pa.Table, right: pa.Table) -> pa.Table:
+        if left.num_rows == 0 or right.num_rows == 0:
+            return _table([], [], [])
+        width = _width(left.column("embedding"), right.column("embedding"))
+        qs, ds, ss = _score(
+            _Side(left.column("id"), left.column("embedding"), width),
+            _Side(right.column("id"), right.column("embedding"), width),
+            mode, k, threshold, q_chunk, p_chunk,
+        )
+        return _table(qs, ds, ss)
+
     cols = ["id", "embedding", *group]
-    return (
-        q.select(*cols)
-        .groupBy(*group)
-        .cogroup(p.select(*cols).groupBy(*group))
-        .applyInArrow(fn, schema=schema)
-    )
+    scored = q.select(*cols).groupBy(*group).cogroup(p.select(*cols).groupBy(*group)).applyInArrow(run, schema=_OUT_SCHEMA)
+    if mode == "top_k":
+        scored = scored.mapInArrow(_partition_top_k(k), _OUT_SCHEMA)
+    return scored
+
+
+def _partition_top_k(k: int):
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held = [b.to_pandas() for b in batches]
+        if not held:
+            return
+        cat = pd.concat(held)
+        cat = _reduce_top_k(cat.query_id.values, cat.doc_id.values, cat.similarity.values.astype(np.float32), k)
+        if len(cat):
+            yield from _table(cat.query_id.values, cat.doc_id.values, cat.similarity.values).to_batches()
+
+    return run
+
+
+def block_scores(
+    queries: DataFrame,
+    pages: DataFrame,
+    mode: str = "all",
+    k: int | None = None,
+    threshold: float | None = None,
+    sizes: BlockSizes = BlockSizes(),
+    key: str | None = None,
+) -> DataFrame:
+    """Score distinct ``(id, embedding)`` queries against distinct pages.
+
+    ``mode`` is ``all`` (every scored pair), ``threshold`` (pairs scoring at
+    least ``threshold``) or ``top_k`` (candidates holding each query's global
+    top ``k``, to be merged by :func:`merge_top_k`). With ``key`` both frames
+    carry that column and only pairs sharing a key value are scored; keyed
+    scoring always uses blocks. Returns ``query_id, doc_id, similarity``.
+    """
+    ship_package()
+    nq, wq = _side_stats(queries)
+    strategy = sizes.strategy
+    if strategy == "auto":
+        strategy = "broadcast" if key is None and nq * wq * 8 <= sizes.broadcast_bytes else "blocks"
+    if strategy == "broadcast":
+        if nq * wq * 8 > sizes.broadcast_bytes:
+            raise ValueError("query side exceeds the broadcast bound")
+        return _broadcast_scores(queries, pages, mode, k, threshold, sizes)
+    npg, wp = _side_stats(pages)
+    return _block_scores(queries, pages, mode, k, threshold, sizes, key, nq, wq, npg, wp)
 
 
 def best_per_pair(scores: DataFrame) -> DataFrame:
@@ -232,10 +351,13 @@ def best_per_pair(scores: DataFrame) -> DataFrame:
 
 
 def merge_top_k(candidates: DataFrame, k: int) -> DataFrame:
-    """Global top ``k`` per query from local candidates; ranks from 1, ties by ``doc_id``."""
+    """Global top ``k`` per query from local candidates; ranks from 1, ties by ``doc_id``.
+
+    One shuffle by ``query_id`` serves both the per-pair maximum and the window.
+    """
     w = Window.partitionBy("query_id").orderBy(F.col("similarity").desc(), F.col("doc_id"))
     return (
-        best_per_pair(candidates)
+        best_per_pair(candidates.repartition("query_id"))
         .withColumn("rank", F.row_number().over(w))
         .where(F.col("rank") <= k)
         .select("query_id", "doc_id", "similarity", "rank")

@@ -90,7 +90,15 @@ def _random_vectors(rng, n, prefix, dim=6):
     return rows
 
 
-@pytest.mark.parametrize("sizes", [BlockSizes(), BlockSizes(query_rows=3, page_rows=7, page_chunk=5)])
+@pytest.mark.parametrize(
+    "sizes",
+    [
+        BlockSizes(),
+        BlockSizes(strategy="blocks"),
+        BlockSizes(strategy="blocks", query_block_bytes=64, page_block_bytes=160, query_chunk=3, page_chunk=5),
+        BlockSizes(strategy="broadcast", query_chunk=2, page_chunk=3),
+    ],
+)
 def test_top_k_matches_brute_force(spark, sizes):
     rng = random.Random(7)
     qs = _random_vectors(rng, 25, "q")
@@ -116,7 +124,7 @@ def test_duplicate_pairs_matches_brute_force(spark):
         if i % 3 == 0:
             rows.append((f"e{i:02d}", [x / n + 0.01 for x in b]))
     pdf = spark.createDataFrame(rows, "doc_id string, embedding array<float>")
-    got = {(r.doc_a, r.doc_b) for r in R.duplicate_page_pairs(pdf, 0.95, BlockSizes(query_rows=4, page_rows=4)).collect()}
+    got = {(r.doc_a, r.doc_b) for r in R.duplicate_page_pairs(pdf, 0.95, BlockSizes(strategy="blocks", query_block_bytes=64, page_block_bytes=64)).collect()}
     want = set()
     f32 = [(i, np.array(v, dtype=np.float32)) for i, v in rows]
     for a, va in f32:
@@ -124,3 +132,18 @@ def test_duplicate_pairs_matches_brute_force(spark):
             if a < b and float(np.float32(sum(float(x) * float(y) for x, y in zip(va, vb)))) >= 0.95:
                 want.add((a, b))
     assert got == want
+
+
+def test_top_k_with_small_arrow_batches(spark):
+    rng = random.Random(5)
+    qs = _random_vectors(rng, 12, "q")
+    ps = _random_vectors(rng, 90, "d")
+    qdf = spark.createDataFrame(qs, "query_id string, embedding array<float>")
+    pdf = spark.createDataFrame(ps, "doc_id string, embedding array<float>").repartition(3)
+    expect, _ = _brute_top_k(qs, ps, 3)
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "7")
+    try:
+        got = {(r.query_id, r.doc_id, r["rank"]) for r in R.top_k_pages(qdf, pdf, 3).collect()}
+    finally:
+        spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
+    assert got == {e[:3] for e in expect}
