@@ -184,7 +184,7 @@ def approx_top_k_pages(
     k: int = 10,
     n_lists: int = 60,
     n_probe: int = 8,
-    train_rounds: int = 10,
+    train_rounds: int = 5,
     sizes: BlockSizes = BlockSizes(),
 ) -> DataFrame:
     """Approximate top ``k`` per query by an inverted file over k-means lists.

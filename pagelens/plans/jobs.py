@@ -10,6 +10,7 @@ than by separate passes.
 from __future__ import annotations
 
 import logging
+from concurrent.futures import ThreadPoolExecutor
 import uuid
 from dataclasses import dataclass, field
 
@@ -94,6 +95,11 @@ def retrieval_job(
     return JobResult(metrics, counts, {f"mean_precision_at_{k}": mean})
 
 
+def _fingerprint_cols(df: DataFrame) -> list:
+    row_hash = F.xxhash64(*[F.col(c) for c in df.columns]).cast("decimal(20,0)")
+    return [F.count(F.lit(1)).alias("rows"), F.sum(row_hash).alias("hash")]
+
+
 def export_bundle(
     results: DataFrame,
     metrics: DataFrame,
@@ -106,31 +112,50 @@ def export_bundle(
     """Write the report bundle: a result slice, its pages' OCR text, its queries, all metrics.
 
     The slice is written first and read back, so the other parts are cut to
-    exactly the rows exported. With ``verify`` every part is read back with
-    its declared schema and compared with what was written.
+    exactly the rows exported. Each part's row count and an order-free hash
+    of its rows are observed while it is written; with ``verify`` every part
+    is read back with its declared schema and must give the same figures.
     """
     spark = results.sparkSession
-    C.write_csv(R.result_slice(results, n), f"{out_dir}/results", files=1)
+    written: dict[str, Observation] = {}
+
+    def write(name: str, df: DataFrame, files: int | None = None) -> None:
+        df = df.select(*[F.col(f.name).cast(f.dataType) for f in _bundle_schema(spark, name).fields])
+        obs = Observation(f"bundle_{name}_{uuid.uuid4().hex[:8]}")
+        C.write_csv(df.observe(obs, *_fingerprint_cols(df)), f"{out_dir}/{name}", files=files)
+        written[name] = obs
+
+    write("results", R.result_slice(results, n), files=1)
     sliced = C.read_csv(spark, f"{out_dir}/results", BUNDLE_PARTS["results"])
     parts = {
         "ocr": R.retrieved_documents(runs, sliced),
         "queries": R.retrieved_queries(queries, sliced),
         "metrics": R.metrics_export(metrics),
     }
-    for name, df in parts.items():
-        C.write_csv(df, f"{out_dir}/{name}")
-    counts = {}
+    # The three parts are independent jobs; submitting them together lets the
+    # scheduler run them side by side.
+    with ThreadPoolExecutor(max_workers=len(parts)) as pool:
+        list(pool.map(lambda item: write(*item), parts.items()))
+    counts = {name: int(obs.get["rows"]) for name, obs in written.items()}
     if verify:
-        parts["results"] = R.result_slice(results, n)
-        for name, df in parts.items():
+
+        def check(name: str) -> None:
             back = C.read_csv(spark, f"{out_dir}/{name}", BUNDLE_PARTS[name])
-            cast = df.select(*[F.col(f.name).cast(f.dataType) for f in back.schema.fields])
-            if back.exceptAll(cast).limit(1).count() or cast.exceptAll(back).limit(1).count():
+            got = back.agg(*_fingerprint_cols(back)).first()
+            if (got["rows"], got["hash"]) != (written[name].get["rows"], written[name].get["hash"]):
                 raise RuntimeError(f"bundle part {name!r} does not read back as written")
-            counts[name] = back.count()
+
+        with ThreadPoolExecutor(max_workers=len(written)) as pool:
+            list(pool.map(check, list(written)))
     return JobResult(sliced, counts)
 
 
+def _bundle_schema(spark: SparkSession, name: str):
+    from pyspark.sql.types import _parse_datatype_string
+
+    return _parse_datatype_string(BUNDLE_PARTS[name])
+
+
 def _exists(spark: SparkSession, path: str) -> bool:
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)
