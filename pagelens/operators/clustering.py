@@ -8,6 +8,7 @@ tasks and back, a size fixed by ``k`` and the dimension, never by the data.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -47,11 +48,23 @@ def _padded(arr: pa.Array, width: int) -> np.ndarray:
 
 
 def nearest(x: np.ndarray, centres: np.ndarray) -> np.ndarray:
-    """Index of the nearest centre by squared Euclidean distance; ties to the lower index."""
+    """Index of the nearest centre by squared Euclidean distance; ties to the lower index.
+
+    Small centre sets use exact differences; large ones use the expansion
+    ``|x|^2 - 2 x.c + |c|^2`` so memory stays bounded.
+    """
     out = np.empty(len(x), dtype=np.int64)
+    k, d = centres.shape
+    if k * d <= 1 << 16:
+        for a in range(0, len(x), ROW_CHUNK):
+            diff = x[a : a + ROW_CHUNK, None, :] - centres[None, :, :]
+            out[a : a + ROW_CHUNK] = np.argmin((diff * diff).sum(axis=2), axis=1)
+        return out
+    c2 = (centres * centres).sum(axis=1)
     for a in range(0, len(x), ROW_CHUNK):
-        d = x[a : a + ROW_CHUNK, None, :] - centres[None, :, :]
-        out[a : a + ROW_CHUNK] = np.argmin((d * d).sum(axis=2), axis=1)
+        xs = x[a : a + ROW_CHUNK]
+        dist = (xs * xs).sum(axis=1)[:, None] - 2.0 * (xs @ centres.T) + c2[None, :]
+        out[a : a + ROW_CHUNK] = np.argmin(dist, axis=1)
     return out
 
 
@@ -182,25 +195,35 @@ def approx_top_k_pages(
     queries: DataFrame,
     pages: DataFrame,
     k: int = 10,
-    n_lists: int = 60,
-    n_probe: int = 8,
+    n_lists: int | None = None,
+    n_probe: int | None = None,
     train_rounds: int = 5,
+    min_candidates: int | None = None,
+    max_lists: int = 4096,
     sizes: BlockSizes = BlockSizes(),
 ) -> DataFrame:
     """Approximate top ``k`` per query by an inverted file over k-means lists.
 
-    Pages are split into ``n_lists`` lists by their nearest centre; each query
-    is scored exactly, by the same kernel as the exact search, against the
-    pages of its ``n_probe`` nearest lists only. Pages without a valid vector
-    sit in a list every query probes, and a query without a valid vector
-    probes every list, so their exact scores are never missed. Returned
-    similarities are exact scores of the returned pairs.
+    Pages are split into ``n_lists`` lists by their nearest centre (by default
+    about the square root of the page count, at most ``max_lists``); each
+    query is scored exactly, by the same kernel as the exact search, against
+    the pages of its nearest lists only: at least ``n_probe`` lists (default 8)
+    and enough lists to hold about ``min_candidates`` pages (default ``24 k``).
+    Pages without a valid vector sit in a list every query probes, and a
+    query without a valid vector probes every list, so their exact scores are
+    never missed. Returned similarities are exact scores of returned pairs.
     """
     pv = page_vectors(pages)
     qv = query_vectors(queries)
     train = single_vector_pages(pages)
-    centres = fit_kmeans(train, n_lists, train_rounds)
     valid = pv.where(V.is_valid("embedding"))
+    n_valid = valid.count()
+    if n_lists is None:
+        n_lists = max(1, min(max_lists, math.ceil(math.sqrt(n_valid))))
+    min_candidates = 24 * k if min_candidates is None else min_candidates
+    by_size = math.ceil(min_candidates * n_lists / max(1, n_valid))
+    n_probe = min(n_lists, max(8 if n_probe is None else n_probe, by_size))
+    centres = fit_kmeans(train, n_lists, train_rounds)
     listed = assign_clusters(valid, centres, "id").unionByName(
         pv.where(~V.is_valid("embedding")).withColumn("cluster", F.lit(-1))
     )

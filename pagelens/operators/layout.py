@@ -118,20 +118,25 @@ def check_regions(regions: DataFrame, categories: DataFrame) -> DataFrame:
 
 
 def regions_per_page(pages: DataFrame) -> DataFrame:
-    """How many pages have each number of regions; null or empty arrays count 0."""
-    p = distinct_pages(pages).select(F.coalesce(F.size("annotations"), F.lit(0)).alias("regions"))
-    p = p.select(F.greatest(F.col("regions"), F.lit(0)).cast("int").alias("regions"))
+    """How many pages have each number of regions; null or empty arrays count 0.
+
+    Copies of a page share their region count, so one fixed-width aggregate
+    per page id replaces a dedupe of whole annotation arrays.
+    """
+    per_page = pages.groupBy("id").agg(F.max(F.coalesce(F.size("annotations"), F.lit(0))).alias("n"))
+    p = per_page.select(F.greatest(F.col("n"), F.lit(0)).cast("int").alias("regions"))
     return p.groupBy("regions").agg(F.count("*").alias("pages"))
 
 
 def category_cooccurrence(pages: DataFrame) -> DataFrame:
     """Pages holding regions of both categories, per category pair ``a < b``.
 
-    Each page is first reduced to its distinct categories, so a page adds at
-    most one row per category pair however many regions it has.
+    Each page is first reduced to its distinct categories (copies of a page
+    collapse there too), so a page adds at most one row per category pair
+    however many regions or copies it has.
     """
     pc = (
-        flatten_regions(distinct_pages(pages))
+        flatten_regions(pages)
         .where(F.col("category_id").isNotNull())
         .select("image_id", "category_id")
         .distinct()
@@ -148,9 +153,11 @@ def area_quantiles(pages: DataFrame, accuracy: int = 10000) -> DataFrame:
     ``percentile_approx`` keeps a bounded sketch per category, so a category
     with most regions costs no more memory than a small one.
     """
-    r = flatten_regions(distinct_pages(pages)).where(
-        F.col("category_id").isNotNull() & F.col("area").isNotNull()
+    numbered = pages.select("id", F.posexplode("annotations").alias("pos", "a")).select(
+        "id", "pos", F.col("a.category_id").alias("category_id"), F.col("a.area").alias("area")
     )
+    # Copies of a page give the same (id, position) rows; a fixed-width distinct drops them.
+    r = numbered.where(F.col("category_id").isNotNull() & F.col("area").isNotNull()).distinct()
     g = r.groupBy("category_id").agg(
         F.count("area").alias("regions"),
         F.percentile_approx("area", [0.5, 0.9, 0.99], accuracy).alias("q"),
@@ -165,7 +172,8 @@ def area_quantiles(pages: DataFrame, accuracy: int = 10000) -> DataFrame:
 
 
 def _numbered_boxes(pages: DataFrame) -> DataFrame:
-    p = distinct_pages(pages).select("id", F.posexplode("annotations").alias("pos", "a"))
+    """Valid boxes numbered by array position; copies of a page collapse in a fixed-width distinct."""
+    p = pages.select("id", F.posexplode("annotations").alias("pos", "a"))
     b = F.col("a.bbox")
     return p.where(valid_bbox(b)).select(
         F.col("id").alias("image_id"),
@@ -174,7 +182,7 @@ def _numbered_boxes(pages: DataFrame) -> DataFrame:
         F.try_element_at(b, F.lit(2)).alias("y"),
         F.try_element_at(b, F.lit(3)).alias("w"),
         F.try_element_at(b, F.lit(4)).alias("h"),
-    )
+    ).distinct()
 
 
 def region_overlap_pairs(pages: DataFrame, threshold: float = IOU_THRESHOLD) -> DataFrame:

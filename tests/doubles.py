@@ -72,3 +72,15 @@ def broken_factory():
 
 
 broken_factory.cache_key = "broken-model"
+
+
+class PixelEncoder:
+    def encode(self, images):
+        return np.array([[img["width"], img["height"], len(img["lines"])] for img in images], dtype=np.float32)
+
+
+def pixel_factory():
+    return PixelEncoder()
+
+
+pixel_factory.cache_key = "test-pixels"
