@@ -16,8 +16,12 @@ class Decoder:
         m = _HEADER.match(data or b"")
         if not m:
             raise ValueError("no header")
-        body = data[m.end():].decode("utf-8")
-        return {"width": int(m.group(1)), "height": int(m.group(2)), "lines": [x for x in body.split("\n") if x]}
+        raw = data[m.end():]
+        try:
+            lines = [x for x in raw.decode("utf-8").split("\n") if x]
+        except UnicodeDecodeError:
+            lines = []  # a pixel body, not printed text
+        return {"width": int(m.group(1)), "height": int(m.group(2)), "lines": lines, "body": raw}
 
     def resize(self, image, width, height):
         return {**image, "width": width, "height": height}
