@@ -23,9 +23,18 @@ def result_slice(results: DataFrame, n: int = 1000) -> DataFrame:
     return results.select(*RESULT_COLUMNS).orderBy("query_id", "rank").limit(n)
 
 
+def _runs_of(runs: DataFrame, results: DataFrame) -> DataFrame:
+    """Only the runs of pages that occur in ``results``, before any per-page work."""
+    return runs.join(results.select("doc_id"), "doc_id", "left_semi")
+
+
 def retrieved_documents(runs: DataFrame, results: DataFrame) -> DataFrame:
-    """OCR text of the pages that occur in ``results``."""
-    return page_texts(runs).join(results.select("doc_id"), "doc_id", "left_semi")
+    """OCR text of the pages that occur in ``results``.
+
+    Runs are cut to the hit pages first, so the per-page latest-run
+    aggregate touches only those pages.
+    """
+    return page_texts(_runs_of(runs, results))
 
 
 def retrieved_queries(queries: DataFrame, results: DataFrame) -> DataFrame:
@@ -63,7 +72,7 @@ def hit_details(results: DataFrame, queries: DataFrame, metrics: DataFrame, runs
     """
     q = distinct_queries(queries).select(F.col("id").alias("query_id"), F.col("text").alias("query_text"))
     m = metrics.select("query_id", "precision_at_10")
-    t = page_texts(runs)
+    t = page_texts(_runs_of(runs, results))
     j = results.join(q, "query_id", "left").join(m, "query_id", "left").join(t, "doc_id", "left")
     return j.select(
         "query_id",
@@ -84,3 +93,19 @@ def overview_kpis(results: DataFrame, metrics: DataFrame, runs: DataFrame) -> Da
     d = runs.agg(F.countDistinct("doc_id").alias("n_docs"))
     m = metrics.agg(F.avg(T.to_number(F.col("precision_at_10"))).alias("avg_precision_at_10"))
     return scalar_join(scalar_join(r, d), m).select("n_queries", "n_docs", "n_results", "avg_precision_at_10")
+
+
+def precision_value_counts(metrics: DataFrame, col: str = "precision_at_10") -> DataFrame:
+    """How many queries reached each precision value (values that are numbers)."""
+    v = metrics.select(T.to_number(F.col(col)).alias("value")).where(F.col("value").isNotNull())
+    return v.groupBy(F.col("value").alias(col)).agg(F.count("*").alias("queries"))
+
+
+def retrieval_summary(metrics: DataFrame, col: str = "precision_at_10") -> DataFrame:
+    """Queries evaluated, queries with at least one relevant hit, their share, and mean precision."""
+    return metrics.agg(
+        F.count("*").alias("queries"),
+        F.count_if(F.col("relevant_retrieved") > 0).alias("queries_with_hit"),
+        (F.count_if(F.col("relevant_retrieved") > 0) / F.count("*")).alias("hit_rate"),
+        F.avg(T.to_number(F.col(col))).alias(f"mean_{col}"),
+    )

@@ -212,6 +212,13 @@ def daily_ocr_runs(spark: SparkSession, tables_dir: str) -> DataFrame:
     return O.daily_runs(_runs(spark, tables_dir))
 
 
+def stream_daily_ocr_runs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The day-level OCR counts, kept by a stream that appends each distinct run once."""
+    out = work_dir(spark, "stream_daily")
+    U.distinct_runs_stream(_stream(spark, tables_dir, "ocr_runs"), f"{out}/table", f"{out}/checkpoint").awaitTermination()
+    return U.read_daily_runs(spark, f"{out}/table")
+
+
 def find_documents_by_id(spark: SparkSession, tables_dir: str, pattern: str = "PG00-00001.", limit: int = 5000) -> DataFrame:
     """Pages whose id matches a case-insensitive pattern, with the match count."""
     return O.find_documents(_runs(spark, tables_dir), pattern, limit)
@@ -483,6 +490,16 @@ def hit_details(spark: SparkSession, tables_dir: str) -> DataFrame:
     return R.hit_details(res, table(spark, tables_dir, "search_queries"), _metrics(spark, tables_dir, res), _runs(spark, tables_dir))
 
 
+def precision_value_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Queries per Precision@10 value."""
+    return R.precision_value_counts(_metrics(spark, tables_dir))
+
+
+def retrieval_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Queries evaluated, queries with a relevant hit, hit rate and mean Precision@10."""
+    return R.retrieval_summary(_metrics(spark, tables_dir))
+
+
 def overview_kpis(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Headline figures of a retrieval run."""
     res = _results(spark, tables_dir)

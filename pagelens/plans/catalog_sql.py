@@ -303,6 +303,13 @@ SELECT doc_id, CASE WHEN reason IS NULL THEN cleaned ELSE '' END AS text_ocr,
   CASE WHEN reason IS NULL AND cleaned = '' THEN 'too_short' ELSE reason END AS reason FROM c""",
     "take_first_ordered": "SELECT id, doc_name, page_number FROM corpus_pages ORDER BY id LIMIT 300",
 }
+SQL["precision_value_counts"] = f"""WITH {JUDGED}
+SELECT precision_at_10, count(*)::BIGINT AS queries FROM metrics WHERE precision_at_10 IS NOT NULL GROUP BY 1"""
+SQL["retrieval_summary"] = f"""WITH {JUDGED}
+SELECT count(*)::BIGINT AS queries, count(*) FILTER (WHERE relevant_retrieved > 0)::BIGINT AS queries_with_hit,
+       count(*) FILTER (WHERE relevant_retrieved > 0) / count(*) AS hit_rate, avg(precision_at_10) AS mean_precision_at_10
+FROM metrics"""
+SQL["stream_daily_ocr_runs"] = SQL["daily_ocr_runs"]
 SQL["resume_ocr_after_stop"] = SQL["ocr_corpus_pages"]
 SQL["stream_ocr_quality_counts"] = SQL["ocr_quality_counts"]
 SQL["stream_ocr_new_pages"] = SQL["ocr_corpus_pages"]

@@ -155,7 +155,13 @@ def distinct_runs_stream(stream: DataFrame, table: str, checkpoint: str, **kw) -
     return _start(fresh, table, checkpoint, "append", **kw)
 
 
+def read_daily_runs(spark: SparkSession, table: str) -> DataFrame:
+    """Day-level OCR counts over every distinct run a stream has appended, late rows included."""
+    return O.daily_runs(read_appended(spark, table))
+
+
 __all__ = [
+    "read_daily_runs",
     "stream_source",
     "upsert_judgements",
     "read_judgement_table",

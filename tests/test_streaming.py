@@ -68,3 +68,13 @@ def test_each_key_processed_once(spark, sf001, scratch):
     U.append_new_pages(U.stream_source(spark, f"{scratch}/in", schema, 1), f"{scratch}/t", f"{scratch}/c", process).awaitTermination()
     got = U.read_appended(spark, f"{scratch}/t")
     assert got.count() == got.select("id").distinct().count() == spark.read.parquet(src).select("id").distinct().count()
+
+
+def test_daily_runs_stream_keeps_late_rows(spark, sf001, scratch):
+    src = f"{sf001}/ocr_runs.parquet"
+    schema = spark.read.parquet(src).schema
+    _run_in_two_goes(spark, src, f"{scratch}/in", schema, lambda s: U.distinct_runs_stream(s, f"{scratch}/t", f"{scratch}/c"))
+    cols = ["day", "runs", "pages", "errors", "empty"]
+    got = U.read_daily_runs(spark, f"{scratch}/t")
+    want = O.daily_runs(spark.read.parquet(src))
+    assert bag(got.collect(), cols) == bag(want.collect(), cols)
