@@ -13,6 +13,15 @@ from pagelens.operators.queries import distinct_queries
 RESULT_COLUMNS = ["query_id", "doc_id", "similarity", "rank"]
 
 
+def row_counts(frames: dict[str, DataFrame]) -> DataFrame:
+    """``(name, rows)``: the row count of each named frame, one job per frame."""
+    parts = [df.agg(F.count("*").alias("rows")).select(F.lit(name).alias("name"), "rows") for name, df in frames.items()]
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
+
+
 def take_first(df: DataFrame, n: int, by: list[str]) -> DataFrame:
     """The first ``n`` rows under a stated order (a sort plus limit, planned as a top-n)."""
     return df.orderBy(*by).limit(n)
