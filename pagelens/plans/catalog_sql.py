@@ -310,6 +310,24 @@ SELECT count(*)::BIGINT AS queries, count(*) FILTER (WHERE relevant_retrieved >
        count(*) FILTER (WHERE relevant_retrieved > 0) / count(*) AS hit_rate, avg(precision_at_10) AS mean_precision_at_10
 FROM metrics"""
 SQL["stream_daily_ocr_runs"] = SQL["daily_ocr_runs"]
+SQL["validate_vectors"] = """WITH d AS (SELECT DISTINCT doc_id, model, embedding AS e FROM page_vectors),
+dim AS (SELECT len(e) AS n, count(*) AS c FROM d WHERE len(e) > 0 GROUP BY 1 ORDER BY c DESC, n DESC LIMIT 1),
+x AS (SELECT doc_id, e, len(e) AS length, sqrt(list_sum(list_transform(e, lambda v: v::DOUBLE * v::DOUBLE))) AS nrm FROM d),
+r AS (SELECT doc_id, length::INTEGER AS length, CASE
+    WHEN e IS NULL THEN 'null' WHEN len(e) = 0 THEN 'empty'
+    WHEN len(e) <> (SELECT n FROM dim) THEN 'wrong_dimension'
+    WHEN NOT list_bool_and(list_transform(e, lambda v: v IS NOT NULL AND isfinite(v))) THEN 'non_finite'
+    WHEN nrm = 0 THEN 'zero_norm' WHEN abs(nrm - 1) > 1e-3 THEN 'not_unit' END AS reason FROM x)
+SELECT * FROM r WHERE reason IS NOT NULL"""
+SQL["duplicate_page_pairs"] = """WITH v AS (
+  SELECT DISTINCT doc_id, embedding AS e FROM page_vectors
+  WHERE embedding IS NOT NULL AND len(embedding) > 0
+    AND list_bool_and(list_transform(embedding, lambda x: x IS NOT NULL AND isfinite(x)))
+    AND sqrt(list_sum(list_transform(embedding, lambda x: x::DOUBLE * x::DOUBLE))) > 0),
+s AS (SELECT a.doc_id AS doc_a, b.doc_id AS doc_b,
+        list_sum(list_transform(range(1, least(len(a.e), len(b.e)) + 1), lambda i: a.e[i]::DOUBLE * b.e[i]::DOUBLE))::FLOAT AS sim
+      FROM v a JOIN v b ON a.doc_id < b.doc_id)
+SELECT doc_a, doc_b, max(sim) AS similarity FROM s WHERE sim >= 0.95 GROUP BY 1, 2"""
 SQL["resume_ocr_after_stop"] = SQL["ocr_corpus_pages"]
 SQL["stream_ocr_quality_counts"] = SQL["ocr_quality_counts"]
 SQL["stream_ocr_new_pages"] = SQL["ocr_corpus_pages"]
