@@ -23,6 +23,7 @@ from pagelens.operators.retrieval import page_vectors, query_vectors
 from pagelens.operators.scoring import BlockSizes, block_scores, merge_top_k
 
 ROW_CHUNK = 512
+ROWS_PER_PARTITION = 65536
 
 
 def single_vector_pages(pages: DataFrame) -> DataFrame:
@@ -121,7 +122,10 @@ def fit_kmeans(vectors: DataFrame, k: int = 60, max_rounds: int = 20) -> np.ndar
     empty cluster keeps its centre.
     """
     ship_package()
-    data = vectors.select("doc_id", "embedding").persist()
+    # The vectors are read once per round, so they are cached in partitions of a
+    # bounded row count, however they were partitioned upstream.
+    n_rows = vectors.count()
+    data = vectors.select("doc_id", "embedding").repartition(max(1, math.ceil(n_rows / ROWS_PER_PARTITION))).persist()
     try:
         width = data.agg(F.max(F.size("embedding")).alias("w")).first()["w"] or 0
         init = data.orderBy("doc_id").limit(k).collect()

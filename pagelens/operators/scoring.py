@@ -268,8 +268,11 @@ def _block_scores(
     min_pb = sizes.min_page_blocks
     if min_pb is None:
         min_pb = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    keys = 1 if key is None else max(1, pages.select(key).distinct().count())
     qb = max(1, math.ceil(nq * wq * 4 / sizes.query_block_bytes))
-    pb = max(min(min_pb, max(1, npg)), math.ceil(npg * wp * 4 / sizes.page_block_bytes))
+    # Enough page blocks for the task slots, but none much smaller than a scoring chunk.
+    per_key = max(1, npg // keys)
+    pb = max(min(min_pb, math.ceil(per_key / sizes.page_chunk)), math.ceil(npg * wp * 4 / sizes.page_block_bytes / keys), 1)
     # Block keys must have the same types on both sides, or co-grouping pairs the wrong groups.
     q = queries.withColumn("qblock", F.pmod(F.xxhash64("id", "embedding"), F.lit(qb)).cast("int")).withColumn(
         "pblock", F.explode(F.sequence(F.lit(0), F.lit(pb - 1)).cast("array<int>"))
