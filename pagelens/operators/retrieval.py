@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from pagelens.functions import vectors as V
 from pagelens.operators.common import require_columns
-from pagelens.operators.scoring import BlockSizes, best_per_pair, block_scores, distinct_vectors, merge_top_k
+from pagelens.operators.scoring import BlockSizes, all_pair_scores, best_per_pair, block_scores, distinct_vectors, merge_top_k
 
 
 def query_vectors(df: DataFrame) -> DataFrame:
@@ -24,8 +24,7 @@ def page_vectors(df: DataFrame) -> DataFrame:
 
 def score_all_pairs(queries: DataFrame, pages: DataFrame, sizes: BlockSizes = BlockSizes()) -> DataFrame:
     """Every query against every page: ``query_id, doc_id, similarity`` for each scored pair."""
-    scores = block_scores(query_vectors(queries), page_vectors(pages), mode="all", sizes=sizes)
-    return best_per_pair(scores)
+    return all_pair_scores(query_vectors(queries), page_vectors(pages), sizes)
 
 
 def top_k_pages(queries: DataFrame, pages: DataFrame, k: int = 10, sizes: BlockSizes = BlockSizes()) -> DataFrame:

@@ -318,6 +318,33 @@ def _partition_top_k(k: int):
     return run
 
 
+def choose_strategy(nq: int, wq: int, sizes: BlockSizes, key: str | None = None) -> str:
+    """``broadcast`` when the query side fits the checked bound (and no key), else ``blocks``."""
+    if sizes.strategy != "auto":
+        return sizes.strategy
+    return "broadcast" if key is None and nq * wq * 8 <= sizes.broadcast_bytes else "blocks"
+
+
+def all_pair_scores(queries: DataFrame, pages: DataFrame, sizes: BlockSizes = BlockSizes()) -> DataFrame:
+    """Every scored pair of distinct query and page vectors, one row per id pair.
+
+    With a broadcast query side every query id is reduced inside its task, so
+    only page ids holding several distinct vectors need a per-pair maximum:
+    those pages are scored apart and merged, and the bulk of the pairs leaves
+    its task without another shuffle. Otherwise every pair is merged.
+    """
+    nq, wq = _side_stats(queries)
+    if choose_strategy(nq, wq, sizes) != "broadcast":
+        return best_per_pair(block_scores(queries, pages, "all", sizes=sizes))
+    per_id = pages.groupBy("id").agg(F.count("*").alias("_vectors"))
+    tagged = pages.join(per_id, "id")
+    single = tagged.where(F.col("_vectors") == 1).drop("_vectors")
+    multi = tagged.where(F.col("_vectors") > 1).drop("_vectors")
+    direct = block_scores(queries, single, "all", sizes=sizes)
+    merged = best_per_pair(block_scores(queries, multi, "all", sizes=sizes))
+    return direct.unionByName(merged)
+
+
 def block_scores(
     queries: DataFrame,
     pages: DataFrame,
@@ -337,9 +364,7 @@ def block_scores(
     """
     ship_package()
     nq, wq = _side_stats(queries)
-    strategy = sizes.strategy
-    if strategy == "auto":
-        strategy = "broadcast" if key is None and nq * wq * 8 <= sizes.broadcast_bytes else "blocks"
+    strategy = choose_strategy(nq, wq, sizes, key)
     if strategy == "broadcast":
         if nq * wq * 8 > sizes.broadcast_bytes:
             raise ValueError("query side exceeds the broadcast bound")
