@@ -54,7 +54,7 @@ class BlockSizes:
 
     broadcast_bytes: int = 64 << 20
     query_block_bytes: int = 64 << 20
-    page_block_bytes: int = 256 << 20
+    page_block_bytes: int = 64 << 20
     query_chunk: int = 1024
     page_chunk: int = 4096
     min_page_blocks: int | None = None

@@ -13,6 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pagelens.functions import text as TX
 from pagelens.operators import clustering as K
 from pagelens.operators import evaluation as E
 from pagelens.operators import layout as L
@@ -383,7 +384,7 @@ def lenient_precision_values(spark: SparkSession, tables_dir: str) -> DataFrame:
     out = work_dir(spark, "metrics_text")
     C.write_csv(_metrics(spark, tables_dir).select("query_id", "precision_at_10"), out)
     text = C.read_csv(spark, out, "query_id string, precision_at_10 string")
-    return text.select("query_id", E.T.to_number(F.col("precision_at_10")).alias("value"))
+    return text.select("query_id", TX.to_number(F.col("precision_at_10")).alias("value"))
 
 
 def vector_dot(spark: SparkSession, tables_dir: str) -> DataFrame:
