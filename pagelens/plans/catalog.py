@@ -586,8 +586,8 @@ def stream_ocr_run_updates(spark: SparkSession, tables_dir: str) -> DataFrame:
 def stream_ocr_quality_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """OK, Empty and Error page counts kept current from streamed OCR runs."""
     out = work_dir(spark, "stream_quality")
-    U.upsert_latest_runs(_stream(spark, tables_dir, "ocr_runs"), f"{out}/table", f"{out}/checkpoint").awaitTermination()
-    return U.read_quality_counts(spark, f"{out}/table")
+    U.track_quality_counts(_stream(spark, tables_dir, "ocr_runs"), f"{out}/table", f"{out}/checkpoint").awaitTermination()
+    return U.read_tracked_counts(spark, f"{out}/table")
 
 
 def stream_top10_for_new_queries(spark: SparkSession, tables_dir: str) -> DataFrame:

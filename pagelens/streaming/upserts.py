@@ -19,7 +19,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from pagelens._workers import ship_package
+from pagelens.functions import text as T
 from pagelens.operators import ocr as O
+from pagelens.operators.common import fixed_rows
 
 BATCH_COL = "batch_id"
 
@@ -155,12 +158,60 @@ def distinct_runs_stream(stream: DataFrame, table: str, checkpoint: str, **kw) -
     return _start(fresh, table, checkpoint, "append", **kw)
 
 
+def _status_deltas(key, frames, state):
+    """Per page: +1 for the status of a newer latest run, -1 for the status it replaces."""
+    import pandas as pd
+
+    prev_at, prev_status = state.get if state.exists else (None, None)
+    best_at, best_status = prev_at, prev_status
+    for pdf in frames:
+        if pdf.empty:
+            continue
+        i = pdf["run_at"].idxmax()
+        at = pdf["run_at"].loc[i]
+        if best_at is None or at > best_at:
+            best_at, best_status = at, pdf["status"].loc[i]
+    if best_at is not None and (prev_at is None or best_at > prev_at):
+        rows = [(best_status, 1)]
+        if prev_status is not None:
+            rows.append((prev_status, -1))
+        state.update((best_at, best_status))
+        yield pd.DataFrame(rows, columns=["status", "delta"])
+
+
+def track_quality_counts(stream: DataFrame, table: str, checkpoint: str, **kw) -> StreamingQuery:
+    """Keep OK / Empty / Error page counts current as runs arrive, in any order.
+
+    Each page's latest run time and status live in the stream's state; a
+    newer run emits +1 for its status and -1 for the status it replaces, an
+    older late run emits nothing. Only the status travels to the state
+    operator, not the text.
+    """
+    from pyspark.sql.streaming.state import GroupStateTimeout
+
+    ship_package()
+    slim = stream.select("doc_id", "run_at", T.ocr_status("text_ocr").alias("status"))
+    deltas = slim.groupBy("doc_id").applyInPandasWithState(
+        _status_deltas, "status string, delta long", "run_at timestamp, status string", "append", GroupStateTimeout.NoTimeout
+    )
+    return _start(deltas, table, checkpoint, "append", **kw)
+
+
+def read_tracked_counts(spark: SparkSession, table: str) -> DataFrame:
+    """Current OK / Empty / Error page counts from the appended deltas, always three rows."""
+    d = spark.read.parquet(table)
+    sums = d.agg(*[F.coalesce(F.sum(F.when(F.col("status") == s, F.col("delta"))), F.lit(0)).alias(s) for s in O.STATUSES])
+    return fixed_rows(sums, O.STATUSES, "status", "pages")
+
+
 def read_daily_runs(spark: SparkSession, table: str) -> DataFrame:
     """Day-level OCR counts over every distinct run a stream has appended, late rows included."""
     return O.daily_runs(read_appended(spark, table))
 
 
 __all__ = [
+    "track_quality_counts",
+    "read_tracked_counts",
     "read_daily_runs",
     "stream_source",
     "upsert_judgements",

@@ -78,3 +78,11 @@ def test_daily_runs_stream_keeps_late_rows(spark, sf001, scratch):
     got = U.read_daily_runs(spark, f"{scratch}/t")
     want = O.daily_runs(spark.read.parquet(src))
     assert bag(got.collect(), cols) == bag(want.collect(), cols)
+
+
+def test_tracked_quality_counts_follow_reruns(spark, sf001, scratch):
+    src = f"{sf001}/ocr_runs.parquet"
+    schema = spark.read.parquet(src).schema
+    _run_in_two_goes(spark, src, f"{scratch}/in", schema, lambda s: U.track_quality_counts(s, f"{scratch}/t", f"{scratch}/c"))
+    got = {r.status: r.pages for r in U.read_tracked_counts(spark, f"{scratch}/t").collect()}
+    assert got == {r.status: r.pages for r in O.quality_counts(spark.read.parquet(src)).collect()}
