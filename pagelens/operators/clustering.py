@@ -122,10 +122,18 @@ def fit_kmeans(vectors: DataFrame, k: int = 60, max_rounds: int = 20) -> np.ndar
     empty cluster keeps its centre.
     """
     ship_package()
-    # The vectors are read once per round, so they are cached in partitions of a
-    # bounded row count, however they were partitioned upstream.
-    n_rows = vectors.count()
-    data = vectors.select("doc_id", "embedding").repartition(max(1, math.ceil(n_rows / ROWS_PER_PARTITION))).persist()
+    # The vectors are read once per round, so they are cached in partitions of
+    # a bounded row count, however they were partitioned upstream: merged
+    # without a shuffle when too small, spread by one when too large.
+    data = vectors.select("doc_id", "embedding").persist()
+    n_rows = data.count()
+    target = max(1, math.ceil(n_rows / ROWS_PER_PARTITION))
+    current = data.rdd.getNumPartitions()
+    if current > 2 * target or current * 2 < target:
+        resized = (data.coalesce(target) if current > target else data.repartition(target)).persist()
+        resized.count()
+        data.unpersist()
+        data = resized
     try:
         width = data.agg(F.max(F.size("embedding")).alias("w")).first()["w"] or 0
         init = data.orderBy("doc_id").limit(k).collect()
@@ -232,5 +240,5 @@ def approx_top_k_pages(
         pv.where(~V.is_valid("embedding")).withColumn("cluster", F.lit(-1))
     )
     probed = qv.join(_probes(qv, centres, n_probe), "id")
-    cands = block_scores(probed, listed, mode="top_k", k=k, sizes=sizes, key="cluster")
+    cands = block_scores(probed, listed, mode="top_k", k=k, sizes=sizes, key="cluster", n_keys=n_lists + 1)
     return merge_top_k(cands, k)

@@ -262,13 +262,17 @@ def _broadcast_scores(queries: DataFrame, pages: DataFrame, mode: str, k, thresh
 
 def _block_scores(
     queries: DataFrame, pages: DataFrame, mode: str, k, threshold, sizes: BlockSizes, key: str | None,
-    nq: int, wq: int, npg: int, wp: int,
+    nq: int, wq: int, npg: int, wp: int, n_keys: int | None = None,
 ) -> DataFrame:
     spark = queries.sparkSession
     min_pb = sizes.min_page_blocks
     if min_pb is None:
         min_pb = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    keys = 1 if key is None else max(1, pages.select(key).distinct().count())
+    if key is None:
+        keys = 1
+    else:
+        keys = n_keys if n_keys is not None else pages.select(key).distinct().count()
+        keys = max(1, keys)
     qb = max(1, math.ceil(nq * wq * 4 / sizes.query_block_bytes))
     # Enough page blocks for the task slots, but none much smaller than a scoring chunk.
     per_key = max(1, npg // keys)
@@ -353,6 +357,7 @@ def block_scores(
     threshold: float | None = None,
     sizes: BlockSizes = BlockSizes(),
     key: str | None = None,
+    n_keys: int | None = None,
 ) -> DataFrame:
     """Score distinct ``(id, embedding)`` queries against distinct pages.
 
@@ -360,7 +365,8 @@ def block_scores(
     least ``threshold``) or ``top_k`` (candidates holding each query's global
     top ``k``, to be merged by :func:`merge_top_k`). With ``key`` both frames
     carry that column and only pairs sharing a key value are scored; keyed
-    scoring always uses blocks. Returns ``query_id, doc_id, similarity``.
+    scoring always uses blocks, sized with ``n_keys`` (counted when not given).
+    Returns ``query_id, doc_id, similarity``.
     """
     ship_package()
     nq, wq = _side_stats(queries)
@@ -370,7 +376,7 @@ def block_scores(
             raise ValueError("query side exceeds the broadcast bound")
         return _broadcast_scores(queries, pages, mode, k, threshold, sizes)
     npg, wp = _side_stats(pages)
-    return _block_scores(queries, pages, mode, k, threshold, sizes, key, nq, wq, npg, wp)
+    return _block_scores(queries, pages, mode, k, threshold, sizes, key, nq, wq, npg, wp, n_keys)
 
 
 def best_per_pair(scores: DataFrame) -> DataFrame:
