@@ -216,7 +216,9 @@ def daily_ocr_runs(spark: SparkSession, tables_dir: str) -> DataFrame:
 def stream_daily_ocr_runs(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The day-level OCR counts, kept by a stream that appends each distinct run once."""
     out = work_dir(spark, "stream_daily")
-    U.distinct_runs_stream(_stream(spark, tables_dir, "ocr_runs"), f"{out}/table", f"{out}/checkpoint").awaitTermination()
+    U.distinct_runs_stream(
+        _stream(spark, tables_dir, "ocr_runs"), f"{out}/table", f"{out}/checkpoint", **_state(spark, tables_dir, "ocr_runs")
+    ).awaitTermination()
     return U.read_daily_runs(spark, f"{out}/table")
 
 
@@ -569,24 +571,35 @@ def _stream(spark: SparkSession, tables_dir: str, name: str, max_files: int | No
     return U.stream_source(spark, path, table(spark, tables_dir, name).schema, max_files)
 
 
+def _state(spark: SparkSession, tables_dir: str, name: str) -> dict:
+    """State partitions for a stream over one table, sized by its row count."""
+    return {"state_partitions": U.state_partitions_for(table(spark, tables_dir, name).count())}
+
+
 def stream_judgement_upserts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Judgements streamed into a per-pair table keeping the highest score."""
     out = work_dir(spark, "stream_judgements")
-    U.upsert_judgements(_stream(spark, tables_dir, "judgements"), f"{out}/table", f"{out}/checkpoint").awaitTermination()
+    U.upsert_judgements(
+        _stream(spark, tables_dir, "judgements"), f"{out}/table", f"{out}/checkpoint", **_state(spark, tables_dir, "judgements")
+    ).awaitTermination()
     return U.read_judgement_table(spark, f"{out}/table")
 
 
 def stream_ocr_run_updates(spark: SparkSession, tables_dir: str) -> DataFrame:
     """OCR runs streamed into a per-page latest-run table."""
     out = work_dir(spark, "stream_runs")
-    U.upsert_latest_runs(_stream(spark, tables_dir, "ocr_runs"), f"{out}/table", f"{out}/checkpoint").awaitTermination()
+    U.upsert_latest_runs(
+        _stream(spark, tables_dir, "ocr_runs"), f"{out}/table", f"{out}/checkpoint", **_state(spark, tables_dir, "ocr_runs")
+    ).awaitTermination()
     return U.read_latest_runs(spark, f"{out}/table")
 
 
 def stream_ocr_quality_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """OK, Empty and Error page counts kept current from streamed OCR runs."""
     out = work_dir(spark, "stream_quality")
-    U.track_quality_counts(_stream(spark, tables_dir, "ocr_runs"), f"{out}/table", f"{out}/checkpoint").awaitTermination()
+    U.track_quality_counts(
+        _stream(spark, tables_dir, "ocr_runs"), f"{out}/table", f"{out}/checkpoint", **_state(spark, tables_dir, "ocr_runs")
+    ).awaitTermination()
     return U.read_tracked_counts(spark, f"{out}/table")
 
 
@@ -594,6 +607,7 @@ def stream_top10_for_new_queries(spark: SparkSession, tables_dir: str) -> DataFr
     """Exact top 10 for each query vector arriving on a stream."""
     out = work_dir(spark, "stream_top10")
     U.top_k_for_new_queries(
-        _stream(spark, tables_dir, "query_vectors"), _pv(spark, tables_dir), f"{out}/table", f"{out}/checkpoint", TOP_K
+        _stream(spark, tables_dir, "query_vectors"), _pv(spark, tables_dir), f"{out}/table", f"{out}/checkpoint", TOP_K,
+        **_state(spark, tables_dir, "query_vectors"),
     ).awaitTermination()
     return U.read_top_k_answers(spark, f"{out}/table")

@@ -42,12 +42,37 @@ def _start(
     mode: str,
     transform: Callable[[DataFrame], DataFrame] | None = None,
     available_now: bool = True,
+    state_partitions: int | None = None,
 ) -> StreamingQuery:
+    """Start a foreachBatch stream.
+
+    ``state_partitions`` fixes how many partitions the stream's state is
+    kept in; it is recorded in the checkpoint when the stream first starts,
+    so it should follow the expected state size, not the batch size.
+    """
     w = stream.writeStream.outputMode(mode).option("checkpointLocation", checkpoint).foreachBatch(
         _batch_writer(table, transform)
     )
     w = w.trigger(availableNow=True) if available_now else w
-    return w.start()
+    return _with_state_partitions(stream.sparkSession, state_partitions, w.start)
+
+
+def _with_state_partitions(spark: SparkSession, n: int | None, start: Callable[[], StreamingQuery]) -> StreamingQuery:
+    if n is None:
+        return start()
+    key = "spark.sql.shuffle.partitions"
+    before = spark.conf.get(key)
+    spark.conf.set(key, str(n))
+    try:
+        return start()
+    finally:
+        spark.conf.set(key, before)
+
+
+def state_partitions_for(rows: int, rows_per_partition: int = 1_000_000, most: int | None = None) -> int:
+    """A state partition count for a stream expected to hold about ``rows`` keys."""
+    n = max(1, -(-rows // rows_per_partition))
+    return min(n, most) if most else n
 
 
 def stream_source(
@@ -117,7 +142,13 @@ def read_appended(spark: SparkSession, table: str) -> DataFrame:
 
 
 def top_k_for_new_queries(
-    stream: DataFrame, pages: DataFrame, table: str, checkpoint: str, k: int = 10, available_now: bool = True
+    stream: DataFrame,
+    pages: DataFrame,
+    table: str,
+    checkpoint: str,
+    k: int = 10,
+    available_now: bool = True,
+    state_partitions: int | None = None,
 ) -> StreamingQuery:
     """Answer each query arriving on a stream with its exact top ``k`` pages from a fixed page table.
 
@@ -142,7 +173,7 @@ def top_k_for_new_queries(
     fresh = stream.dropDuplicates(["query_id", "embedding"])
     w = fresh.writeStream.outputMode("append").option("checkpointLocation", checkpoint).foreachBatch(write)
     w = w.trigger(availableNow=True) if available_now else w
-    return w.start()
+    return _with_state_partitions(stream.sparkSession, state_partitions, w.start)
 
 
 def read_top_k_answers(spark: SparkSession, table: str) -> DataFrame:
@@ -210,6 +241,7 @@ def read_daily_runs(spark: SparkSession, table: str) -> DataFrame:
 
 
 __all__ = [
+    "state_partitions_for",
     "track_quality_counts",
     "read_tracked_counts",
     "read_daily_runs",
