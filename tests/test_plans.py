@@ -45,3 +45,26 @@ def test_latest_runs_aggregates_partially(spark, sf001):
         spark.conf.set("spark.sql.adaptive.enabled", "true")
     assert "partial_max" in plan
     assert F is not None
+
+
+PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "MapInArrow", "MapInPandas", "FlatMapCoGroups", "FlatMapGroupsInPandas", "PythonUDF")
+# Queries that score vectors, cluster them or run models use Python on purpose.
+PYTHON_ALLOWED = {
+    "score_all_pairs", "top_k_pages", "judge_results", "precision_at_k", "mean_precision", "recall_at_k",
+    "reciprocal_rank", "ndcg_at_k", "precision_histogram", "lenient_precision_values", "cluster_page_vectors",
+    "approx_top_k_pages", "duplicate_page_pairs", "retrieve_top10_and_evaluate", "result_slice",
+    "retrieved_documents", "retrieved_queries", "metrics_export", "results_for_query", "lookup_query_metric",
+    "hit_details", "overview_kpis", "export_report_bundle", "load_report_bundle", "precision_value_counts",
+    "retrieval_summary", "stream_top10_for_new_queries", "stream_ocr_quality_counts",
+}
+
+
+def test_relational_queries_stay_in_the_jvm(spark, data_root):
+    from pagelens.__main__ import _queries
+
+    folder = f"{data_root}/sf0.001"
+    for name, fn in sorted(_queries().items()):
+        if name in PYTHON_ALLOWED:
+            continue
+        plan = _plan(fn(spark, folder))
+        assert not any(node in plan for node in PYTHON_NODES), name
