@@ -167,6 +167,8 @@ class _Side:
 
 def _score(q: _Side, p: _Side, mode: str, k, threshold, q_chunk: int, p_chunk: int):
     """Per query id and page id, the best score; filtered by mode. Returns three arrays."""
+    if len(q.ids) == 0 or len(p.ids) == 0:
+        return np.array([], dtype=object), np.array([], dtype=object), np.array([], dtype=np.float32)
     width = max(q.mat.shape[1], p.mat.shape[1])
     qm, pm = _pad(q.mat, width), _pad(p.mat, width)
     out_q, out_d, out_s = [], [], []

@@ -147,3 +147,17 @@ def test_top_k_with_small_arrow_batches(spark):
     finally:
         spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
     assert got == {e[:3] for e in expect}
+
+
+@pytest.mark.parametrize("strategy", ["broadcast", "blocks"])
+def test_empty_sides(spark, strategy):
+    schema_q, schema_p = "query_id string, embedding array<float>", "doc_id string, embedding array<float>"
+    some_q = spark.createDataFrame([("q", [1.0])], schema_q)
+    some_p = spark.createDataFrame([("d", [1.0])], schema_p)
+    none_q = spark.createDataFrame([], schema_q)
+    none_p = spark.createDataFrame([], schema_p)
+    sizes = BlockSizes(strategy=strategy)
+    assert R.top_k_pages(none_q, some_p, 3, sizes).count() == 0
+    assert R.top_k_pages(some_q, none_p, 3, sizes).count() == 0
+    assert R.score_all_pairs(some_q, some_p.where("doc_id = 'x'"), sizes).count() == 0
+    assert [tuple(r) for r in R.top_k_pages(some_q, some_p, 3, sizes).collect()] == [("q", "d", 1.0, 1)]
