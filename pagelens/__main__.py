@@ -31,10 +31,14 @@ def _session() -> SparkSession:
 
 
 def _queries() -> dict:
+    def runnable(fn) -> bool:
+        required = [p for p in inspect.signature(fn).parameters.values() if p.default is inspect.Parameter.empty]
+        return len(required) == 2
+
     return {
         name: fn
         for name, fn in inspect.getmembers(catalog, inspect.isfunction)
-        if not name.startswith("_") and fn.__module__ == catalog.__name__ and name != "table"
+        if not name.startswith("_") and fn.__module__ == catalog.__name__ and name != "table" and runnable(fn)
     }
 
 

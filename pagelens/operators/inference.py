@@ -322,3 +322,35 @@ def prepare_images(
     return staged.mapInArrow(
         run, "doc_id string, width int, height int, new_width int, new_height int, reason string"
     )
+
+
+def token_vectors(
+    df: DataFrame, id_col: str, text_col: str, encoder_factory: Callable[[], Any], max_tokens: int = 128, batch_size: int = DEFAULT_BATCH
+) -> DataFrame:
+    """``(id, tokens, mask)``: the encoder's token vectors and attention mask per text."""
+    ship_package()
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        encoder = _model(encoder_factory)
+        for rb in batches:
+            texts = rb.column(text_col).to_pylist()
+            toks: list = []
+            masks: list = []
+            for a, b in _batches(len(texts), batch_size):
+                t, m = encoder.encode(texts[a:b], max_tokens)
+                toks.extend(np.asarray(t, dtype=np.float32).tolist())
+                masks.extend(np.asarray(m, dtype=np.int32).tolist())
+            yield pa.RecordBatch.from_arrays(
+                [rb.column(id_col), pa.array(toks, pa.list_(pa.list_(pa.float32()))), pa.array(masks, pa.list_(pa.int32()))],
+                names=[id_col, "tokens", "mask"],
+            )
+
+    return df.select(id_col, text_col).mapInArrow(run, f"{id_col} string, tokens array<array<float>>, mask array<int>")
+
+
+def pooled_tokens(df: DataFrame, id_col: str, text_col: str, encoder_factory: Callable[[], Any], max_tokens: int = 128) -> DataFrame:
+    """``(id, embedding)``: token vectors pooled natively under their mask (not normalised)."""
+    from pagelens.functions import vectors as V
+
+    tv = token_vectors(df, id_col, text_col, encoder_factory, max_tokens)
+    return tv.select(id_col, V.masked_mean("tokens", "mask").alias("embedding"))

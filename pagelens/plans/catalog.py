@@ -611,3 +611,102 @@ def stream_top10_for_new_queries(spark: SparkSession, tables_dir: str) -> DataFr
         **_state(spark, tables_dir, "query_vectors"),
     ).awaitTermination()
     return U.read_top_k_answers(spark, f"{out}/table")
+
+
+# Model stages (the caller supplies the models) ---------------------------------
+
+
+def ocr_corpus_pages(spark: SparkSession, tables_dir: str, decoder, recognizer_factory) -> DataFrame:
+    """OCR every corpus page once and write the OCR table."""
+    out = work_dir(spark, "ocr")
+    return J.ocr_job(table(spark, tables_dir, "corpus_pages"), out, decoder, recognizer_factory).frame
+
+
+def embed_page_texts(spark: SparkSession, tables_dir: str, encoder_factory) -> DataFrame:
+    """Embed each page's latest OCR text (blank texts skipped) and write the page vector table."""
+    texts = O.page_texts(_runs(spark, tables_dir))
+    out = work_dir(spark, "page_vectors")
+    return J.embed_texts_job(texts, "doc_id", "text_ocr", encoder_factory, out, "doc_id").frame
+
+
+def embed_query_texts(spark: SparkSession, tables_dir: str, encoder_factory) -> DataFrame:
+    """Embed each distinct query text (blank texts skipped) and write the query vector table."""
+    qs = table(spark, tables_dir, "search_queries").select("id", "text").distinct()
+    out = work_dir(spark, "query_vectors")
+    return J.embed_texts_job(qs, "id", "text", encoder_factory, out, "query_id").frame
+
+
+def embed_layout_page_images(spark: SparkSession, tables_dir: str, decoder, encoder_factory) -> DataFrame:
+    """Encode each layout page image once; write vectors per page and category, and the rejects."""
+    from pagelens.operators import inference as INF
+
+    out = work_dir(spark, "image_vectors")
+    vectors, rejects = INF.embed_page_images(
+        table(spark, tables_dir, "layout_pages"),
+        table(spark, tables_dir, "page_images"),
+        LAYOUT_ROOT,
+        decoder,
+        encoder_factory,
+        stage_path=f"{out}/_encoded",
+    )
+    S.write_table(vectors, f"{out}/vectors")
+    S.write_table(rejects, f"{out}/rejects")
+    return spark.read.parquet(f"{out}/vectors")
+
+
+def evaluate_retrieval_end_to_end(
+    spark: SparkSession, tables_dir: str, decoder, recognizer_factory, encoder_factory
+) -> DataFrame:
+    """OCR, embedding, exact top 10 and Precision@10 from raw pages, queries and judgements."""
+    out = work_dir(spark, "end_to_end")
+    return J.evaluate_end_to_end(
+        table(spark, tables_dir, "corpus_pages"),
+        table(spark, tables_dir, "search_queries"),
+        table(spark, tables_dir, "judgements"),
+        decoder,
+        recognizer_factory,
+        encoder_factory,
+        out,
+    ).frame
+
+
+def resume_ocr_after_stop(spark: SparkSession, tables_dir: str, ocr_path: str, decoder, recognizer_factory) -> DataFrame:
+    """Continue the OCR job whose table is at ``ocr_path``, adding only pages without a row."""
+    return J.resume_ocr(table(spark, tables_dir, "corpus_pages"), ocr_path, decoder, recognizer_factory).frame
+
+
+def incremental_page_embeddings(spark: SparkSession, tables_dir: str, previous: DataFrame, encoder_factory) -> DataFrame:
+    """Bring an earlier page vector table up to date with the current OCR runs."""
+    out = work_dir(spark, "page_vectors")
+    return J.refresh_page_embeddings(_runs(spark, tables_dir), previous, encoder_factory, out).frame
+
+
+def stream_ocr_new_pages(spark: SparkSession, tables_dir: str, decoder, recognizer_factory) -> DataFrame:
+    """OCR corpus pages arriving on a stream, each page id once across batches and restarts."""
+    from pagelens.operators import inference as INF
+
+    out = work_dir(spark, "stream_ocr")
+
+    def process(batch: DataFrame) -> DataFrame:
+        return INF.ocr_pages(batch, decoder, recognizer_factory)
+
+    U.append_new_pages(
+        _stream(spark, tables_dir, "corpus_pages"), f"{out}/table", f"{out}/checkpoint", process, key="id",
+        **_state(spark, tables_dir, "corpus_pages"),
+    ).awaitTermination()
+    return U.read_appended(spark, f"{out}/table")
+
+
+def prepare_page_images(spark: SparkSession, tables_dir: str, decoder) -> DataFrame:
+    """Decode, gate and resize every corpus page image, reporting sizes and failures."""
+    from pagelens.operators import inference as INF
+
+    return INF.prepare_images(table(spark, tables_dir, "corpus_pages"), decoder)
+
+
+def masked_mean_pool(spark: SparkSession, tables_dir: str, encoder_factory) -> DataFrame:
+    """One pooled vector per non-blank query: the masked mean of the encoder's token vectors."""
+    from pagelens.operators import inference as INF
+
+    qs = Q.drop_blank_texts(table(spark, tables_dir, "search_queries").select("id", "text").distinct())
+    return INF.pooled_tokens(qs, "id", "text", encoder_factory)

@@ -67,3 +67,14 @@ def test_embedding_independent_of_batch_size(spark):
     a = {r.id: r.embedding for r in INF.embed_texts(df, "id", "text", doubles.encoder_factory, batch_size=1).collect()}
     b = {r.id: r.embedding for r in INF.embed_texts(df, "id", "text", doubles.encoder_factory, batch_size=7).collect()}
     assert a == b
+
+
+def test_pooled_tokens_match_numpy(spark):
+    df = spark.createDataFrame([("a", "alpha beta gamma"), ("b", "x")], "id string, text string")
+    got = {r.id: r.embedding for r in INF.pooled_tokens(df, "id", "text", doubles.encoder_factory).collect()}
+    enc = doubles.Encoder()
+    for key, text in [("a", "alpha beta gamma"), ("b", "x")]:
+        tok, mask = enc.encode([text], 128)
+        m = mask[0].astype(float)
+        want = (tok[0] * m[:, None]).sum(0) / max(m.sum(), 1e-9)
+        assert got[key] == pytest.approx(want.tolist(), abs=1e-6)

@@ -12,7 +12,14 @@ from compare import bag
 
 TABLES = ["layout_pages", "layout_categories", "page_images", "corpus_pages", "search_queries",
           "judgements", "ocr_runs", "page_vectors", "query_vectors"]
-NAMES = sorted(n for n in SQL if hasattr(catalog, n))
+def _takes_folder_only(fn):
+    import inspect
+
+    required = [p for p in inspect.signature(fn).parameters.values() if p.default is inspect.Parameter.empty]
+    return len(required) == 2
+
+
+NAMES = sorted(n for n in SQL if hasattr(catalog, n) and _takes_folder_only(getattr(catalog, n)))
 
 
 def _duck(folder):
