@@ -229,7 +229,13 @@ def approx_top_k_pages(
     qv = query_vectors(queries)
     train = single_vector_pages(pages)
     valid = pv.where(V.is_valid("embedding"))
-    n_valid = valid.count()
+    p_stats = pv.agg(
+        F.count("*").alias("n"), F.count_if(V.is_valid("embedding")).alias("v"), F.max(F.size("embedding")).alias("w")
+    ).first()
+    q_stats = qv.agg(
+        F.count("*").alias("n"), F.count_if(V.is_valid("embedding")).alias("v"), F.max(F.size("embedding")).alias("w")
+    ).first()
+    n_valid = int(p_stats["v"] or 0)
     if n_lists is None:
         n_lists = max(1, min(max_lists, math.ceil(math.sqrt(n_valid))))
     min_candidates = 24 * k if min_candidates is None else min_candidates
@@ -240,5 +246,13 @@ def approx_top_k_pages(
         pv.where(~V.is_valid("embedding")).withColumn("cluster", F.lit(-1))
     )
     probed = qv.join(_probes(qv, centres, n_probe), "id")
-    cands = block_scores(probed, listed, mode="top_k", k=k, sizes=sizes, key="cluster", n_keys=n_lists + 1)
+    # A valid query probes n_probe lists plus the shared one, any other query every list.
+    q_valid = int(q_stats["v"] or 0)
+    stats = (
+        q_valid * (n_probe + 1) + (int(q_stats["n"] or 0) - q_valid) * (n_lists + 1),
+        max(1, int(q_stats["w"] or 0)),
+        int(p_stats["n"] or 0),
+        max(1, int(p_stats["w"] or 0)),
+    )
+    cands = block_scores(probed, listed, mode="top_k", k=k, sizes=sizes, key="cluster", n_keys=n_lists + 1, stats=stats)
     return merge_top_k(cands, k)

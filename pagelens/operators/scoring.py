@@ -360,6 +360,7 @@ def block_scores(
     sizes: BlockSizes = BlockSizes(),
     key: str | None = None,
     n_keys: int | None = None,
+    stats: tuple[int, int, int, int] | None = None,
 ) -> DataFrame:
     """Score distinct ``(id, embedding)`` queries against distinct pages.
 
@@ -368,16 +369,18 @@ def block_scores(
     top ``k``, to be merged by :func:`merge_top_k`). With ``key`` both frames
     carry that column and only pairs sharing a key value are scored; keyed
     scoring always uses blocks, sized with ``n_keys`` (counted when not given).
+    ``stats`` gives upper bounds ``(query rows, query width, page rows, page
+    width)`` when the caller knows them, saving the counting jobs.
     Returns ``query_id, doc_id, similarity``.
     """
     ship_package()
-    nq, wq = _side_stats(queries)
+    nq, wq = stats[:2] if stats else _side_stats(queries)
     strategy = choose_strategy(nq, wq, sizes, key)
     if strategy == "broadcast":
         if nq * wq * 8 > sizes.broadcast_bytes:
             raise ValueError("query side exceeds the broadcast bound")
         return _broadcast_scores(queries, pages, mode, k, threshold, sizes)
-    npg, wp = _side_stats(pages)
+    npg, wp = stats[2:] if stats else _side_stats(pages)
     return _block_scores(queries, pages, mode, k, threshold, sizes, key, nq, wq, npg, wp, n_keys)
 
 
