@@ -84,3 +84,27 @@ def test_image_vectors_one_per_page_and_category(spark, scratch):
     assert spark.read.parquet(f"{scratch}/enc").count() == 3
     assert np.isfinite(list(got.values())[0]).all()
     assert os.path.isdir(f"{scratch}/enc")
+
+
+def test_write_table_replaces_and_honours_file_count(spark, sf001, scratch):
+    import glob
+
+    from pagelens.operators import layout as L
+
+    regions = L.flatten_regions(spark.read.parquet(f"{sf001}/layout_pages.parquet"))
+    S.write_table(regions.limit(5), f"{scratch}/r")
+    S.write_table(regions, f"{scratch}/r", files=3)
+    assert len(glob.glob(f"{scratch}/r/*.parquet")) == 3
+    back = spark.read.parquet(f"{scratch}/r")
+    assert back.schema == regions.schema
+    assert back.exceptAll(regions).count() == 0 and regions.exceptAll(back).count() == 0
+
+
+def test_read_table_folder_and_glob(spark, sf001, scratch):
+    j = spark.read.parquet(f"{sf001}/judgements.parquet")
+    j.repartition(2).write.parquet(f"{scratch}/j")
+    assert S.read_table(spark, f"{scratch}/j").count() == j.count()
+    assert S.read_table(spark, f"{scratch}/j/*.parquet").count() == j.count()
+    assert S.read_table(spark, [f"{sf001}/judgements.parquet", f"{sf001}/judgements.parquet"]).count() == 2 * j.count()
+    with pytest.raises(RuntimeError, match="cannot read source"):
+        S.read_source(spark, f"{scratch}/missing")
