@@ -88,9 +88,15 @@ def retrieval_job(
     counts = {"results": _write_counted(RT.top_k_pages(query_vectors, page_vectors, k), f"{out_dir}/results", "results")}
     results = spark.read.parquet(f"{out_dir}/results")
     metrics = E.precision_at_k(E.judge_results(results, judgements), k)
-    counts["metrics"] = _write_counted(metrics, f"{out_dir}/metrics", "metrics")
+    col = f"precision_at_{k}"
+    obs = Observation(f"metrics_{uuid.uuid4().hex[:8]}")
+    value = F.when(~F.isnan(col), F.col(col))
+    S.write_table(
+        metrics.observe(obs, F.count(F.lit(1)).alias("rows"), F.avg(value).alias("mean")), f"{out_dir}/metrics"
+    )
+    counts["metrics"] = int(obs.get["rows"])
+    mean = obs.get["mean"]
     metrics = spark.read.parquet(f"{out_dir}/metrics")
-    mean = E.mean_precision(metrics, f"precision_at_{k}").first()[f"mean_precision_at_{k}"]
     log.info("mean precision@%d: %s", k, mean)
     return JobResult(metrics, counts, {f"mean_precision_at_{k}": mean})
 
