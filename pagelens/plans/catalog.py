@@ -654,6 +654,23 @@ def embed_layout_page_images(spark: SparkSession, tables_dir: str, decoder, enco
     return spark.read.parquet(f"{out}/vectors")
 
 
+def layout_image_rejects(spark: SparkSession, tables_dir: str, decoder, encoder_factory) -> DataFrame:
+    """Layout pages the image-embedding job drops, with the reason: no path, no file, undecodable, encode failed."""
+    from pagelens.operators import inference as INF
+
+    out = work_dir(spark, "image_rejects")
+    _, rejects = INF.embed_page_images(
+        table(spark, tables_dir, "layout_pages"),
+        table(spark, tables_dir, "page_images"),
+        LAYOUT_ROOT,
+        decoder,
+        encoder_factory,
+        stage_path=f"{out}/_encoded",
+    )
+    S.write_table(rejects, f"{out}/rejects")
+    return spark.read.parquet(f"{out}/rejects")
+
+
 def evaluate_retrieval_end_to_end(
     spark: SparkSession, tables_dir: str, decoder, recognizer_factory, encoder_factory
 ) -> DataFrame:
