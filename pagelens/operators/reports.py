@@ -118,3 +118,26 @@ def retrieval_summary(metrics: DataFrame, col: str = "precision_at_10") -> DataF
         (F.count_if(F.col("relevant_retrieved") > 0) / F.count("*")).alias("hit_rate"),
         F.avg(T.to_number(F.col(col))).alias(f"mean_{col}"),
     )
+
+
+def precision_by_source_document(
+    metrics: DataFrame, raw_judgements: DataFrame, corpus: DataFrame, col: str = "precision_at_10"
+) -> DataFrame:
+    """Per source document: queries with a relevant page in it, and their mean precision.
+
+    Shows which documents retrieval serves badly. A query counts once per
+    document however many of its relevant pages the document holds.
+    """
+    rel = (
+        raw_judgements.groupBy("query_id", F.col("corpus_id").alias("doc_id"))
+        .agg(F.max("score").alias("score"))
+        .where(F.col("score") > 0)
+    )
+    docs = corpus.select(F.col("id").alias("doc_id"), "doc_name").distinct()
+    pairs = rel.join(docs, "doc_id").select("doc_name", "query_id").distinct()
+    m = metrics.select("query_id", T.to_number(F.col(col)).alias("p"))
+    return (
+        pairs.join(m, "query_id")
+        .groupBy("doc_name")
+        .agg(F.count("*").alias("queries"), F.avg("p").alias(f"mean_{col}"))
+    )

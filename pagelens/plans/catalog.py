@@ -503,6 +503,13 @@ def retrieval_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     return R.retrieval_summary(_metrics(spark, tables_dir))
 
 
+def precision_by_source_document(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Mean Precision@10 of the queries whose relevant pages lie in each source document."""
+    return R.precision_by_source_document(
+        _metrics(spark, tables_dir), table(spark, tables_dir, "judgements"), table(spark, tables_dir, "corpus_pages")
+    )
+
+
 def overview_kpis(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Headline figures of a retrieval run."""
     res = _results(spark, tables_dir)

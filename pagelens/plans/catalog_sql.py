@@ -310,6 +310,10 @@ SELECT count(*)::BIGINT AS queries, count(*) FILTER (WHERE relevant_retrieved >
        count(*) FILTER (WHERE relevant_retrieved > 0) / count(*) AS hit_rate, avg(precision_at_10) AS mean_precision_at_10
 FROM metrics"""
 SQL["stream_daily_ocr_runs"] = SQL["daily_ocr_runs"]
+SQL["precision_by_source_document"] = f"""WITH {JUDGED},
+pairs AS (SELECT DISTINCT c.doc_name, r.query_id FROM rel r JOIN corpus_pages c ON c.id = r.doc_id)
+SELECT p.doc_name, count(*)::BIGINT AS queries, avg(m.precision_at_10) AS mean_precision_at_10
+FROM pairs p JOIN metrics m ON m.query_id = p.query_id GROUP BY p.doc_name"""
 SQL["validate_vectors"] = """WITH d AS (SELECT DISTINCT doc_id, model, embedding AS e FROM page_vectors),
 dim AS (SELECT len(e) AS n, count(*) AS c FROM d WHERE len(e) > 0 GROUP BY 1 ORDER BY c DESC, n DESC LIMIT 1),
 x AS (SELECT doc_id, e, len(e) AS length, sqrt(list_sum(list_transform(e, lambda v: v::DOUBLE * v::DOUBLE))) AS nrm FROM d),
