@@ -279,7 +279,7 @@ SELECT (SELECT count(DISTINCT query_id) FROM top)::BIGINT AS n_queries,
        (SELECT count(DISTINCT doc_id) FROM ocr_runs)::BIGINT AS n_docs,
        (SELECT count(*) FROM top)::BIGINT AS n_results,
        (SELECT avg(precision_at_10) FROM metrics) AS avg_precision_at_10""",
-    "l2_normalize_vectors": """WITH d AS (SELECT DISTINCT doc_id, embedding FROM page_vectors),
+    "l2_normalize_vectors": """WITH d AS (SELECT DISTINCT doc_id, model, embedding FROM page_vectors),
 n AS (SELECT doc_id, embedding, sqrt(list_sum(list_transform(embedding, lambda x: x::DOUBLE * x::DOUBLE))) AS nrm FROM d)
 SELECT doc_id, CASE WHEN embedding IS NULL THEN NULL WHEN len(embedding) = 0 THEN []::FLOAT[]
   WHEN isnan(nrm) THEN list_transform(embedding, lambda x: 'NaN'::FLOAT)
