@@ -90,8 +90,8 @@ def length_profile(runs: DataFrame) -> DataFrame:
     return fixed_rows(counts, LENGTH_BUCKETS, "bucket", "pages")
 
 
-def rerun_changes(runs: DataFrame) -> DataFrame:
-    """For pages run at least twice, the latest run against the one before it.
+def _latest_and_previous(runs: DataFrame) -> DataFrame:
+    """Per page run at least twice: ``doc_id``, struct ``p`` (previous run) and the latest run's columns.
 
     Two partial aggregates and a join on ``doc_id``; no per-page sort, so a page
     with very many runs is reduced on the map side.
@@ -109,7 +109,12 @@ def rerun_changes(runs: DataFrame) -> DataFrame:
         .groupBy("doc_id")
         .agg(F.max(F.struct("run_at", "engine", "text_ocr")).alias("p"))
     )
-    return earlier.join(latest, "doc_id").select(
+    return earlier.join(latest, "doc_id")
+
+
+def rerun_changes(runs: DataFrame) -> DataFrame:
+    """For pages run at least twice, the latest run against the one before it."""
+    return _latest_and_previous(runs).select(
         "doc_id",
         F.col("p.run_at").alias("previous_run_at"),
         "latest_run_at",
@@ -119,6 +124,24 @@ def rerun_changes(runs: DataFrame) -> DataFrame:
     )
 
 
+def engine_comparison(runs: DataFrame) -> DataFrame:
+    """Per (previous engine, latest engine) pair of re-run pages: pages, changed pages, mean length change.
+
+    Length is the character count of the stored text, 0 for null.
+    """
+    pairs = _latest_and_previous(runs).select(
+        F.col("p.engine").alias("previous_engine"),
+        F.col("latest_engine"),
+        (~F.col("p.text_ocr").eqNullSafe(F.col("latest_text"))).alias("changed"),
+        (F.coalesce(F.length("latest_text"), F.lit(0)) - F.coalesce(F.length("p.text_ocr"), F.lit(0))).alias("delta"),
+    )
+    return pairs.groupBy("previous_engine", "latest_engine").agg(
+        F.count("*").alias("pages"),
+        F.count_if("changed").alias("changed_pages"),
+        F.avg("delta").alias("mean_length_change"),
+    )
+
+
 def merge_latest(current: DataFrame, batch: DataFrame) -> DataFrame:
     """Merge a batch of runs into a per-page latest-run table.
 

@@ -195,6 +195,11 @@ def ocr_rerun_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
     return O.rerun_changes(_runs(spark, tables_dir))
 
 
+def ocr_engine_comparison(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Re-run pages per engine pair: how many, how many changed, mean length change."""
+    return O.engine_comparison(_runs(spark, tables_dir))
+
+
 def upsert_ocr_reruns(spark: SparkSession, tables_dir: str, batches: int = 4) -> DataFrame:
     """Merge the logged runs, in arrival batches, into a per-page latest-run table."""
     runs = _runs(spark, tables_dir).select(*O.RUN_COLUMNS)

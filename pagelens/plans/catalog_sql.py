@@ -310,6 +310,14 @@ SELECT count(*)::BIGINT AS queries, count(*) FILTER (WHERE relevant_retrieved >
        count(*) FILTER (WHERE relevant_retrieved > 0) / count(*) AS hit_rate, avg(precision_at_10) AS mean_precision_at_10
 FROM metrics"""
 SQL["stream_daily_ocr_runs"] = SQL["daily_ocr_runs"]
+SQL["ocr_engine_comparison"] = """WITH r AS (
+  SELECT *, row_number() OVER (PARTITION BY doc_id ORDER BY run_at DESC) AS n
+  FROM (SELECT DISTINCT doc_id, run_at, engine, text_ocr FROM ocr_runs)),
+p AS (SELECT b.engine AS previous_engine, a.engine AS latest_engine, a.text_ocr IS DISTINCT FROM b.text_ocr AS changed,
+        coalesce(length(a.text_ocr), 0) - coalesce(length(b.text_ocr), 0) AS delta
+      FROM r a JOIN r b ON a.doc_id = b.doc_id AND a.n = 1 AND b.n = 2)
+SELECT previous_engine, latest_engine, count(*)::BIGINT AS pages, count(*) FILTER (WHERE changed)::BIGINT AS changed_pages,
+       avg(delta) AS mean_length_change FROM p GROUP BY 1, 2"""
 SQL["precision_by_source_document"] = f"""WITH {JUDGED},
 pairs AS (SELECT DISTINCT c.doc_name, r.query_id FROM rel r JOIN corpus_pages c ON c.id = r.doc_id)
 SELECT p.doc_name, count(*)::BIGINT AS queries, avg(m.precision_at_10) AS mean_precision_at_10
