@@ -17,7 +17,8 @@ Factories are called once per Python worker and the model is cached there. A
 model that fails to load fails the job; a batch that fails is retried row by
 row so one bad page never blanks the others. Gating and text cleaning stay
 native Spark expressions around the Python stage, and only the columns a
-model needs cross into Python.
+model needs cross into Python, in Arrow batches that Spark bounds by bytes
+(``spark.sql.execution.arrow.maxBytesPerBatch``) as well as by rows.
 """
 
 from __future__ import annotations
