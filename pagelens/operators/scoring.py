@@ -249,7 +249,7 @@ def _broadcast_scores(queries: DataFrame, pages: DataFrame, mode: str, k, thresh
                 continue
             held.append(pd.DataFrame({"query_id": qs, "doc_id": ds, "similarity": ss}))
             held_rows += len(qs)
-            if held_rows > 4 * k * max(1, len(q.starts)):
+            if held_rows > max(_REDUCE_ROWS, 4 * k * max(1, len(q.starts))):
                 cat = pd.concat(held)
                 cat = _reduce_top_k(cat.query_id.values, cat.doc_id.values, cat.similarity.values, k)
                 held, held_rows = [cat], len(cat)
@@ -311,9 +311,27 @@ def _block_scores(
     return scored
 
 
+_REDUCE_ROWS = 1 << 21
+
+
 def _partition_top_k(k: int):
+    """Each query's best k over a whole partition, reduced as batches arrive.
+
+    The buffer is reduced whenever it doubles past its last reduced size (and
+    a floor), so memory stays near ``queries x k`` however many batches come.
+    """
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held = [b.to_pandas() for b in batches]
+        held: list[pd.DataFrame] = []
+        held_rows, limit = 0, _REDUCE_ROWS
+        for b in batches:
+            held.append(b.to_pandas())
+            held_rows += b.num_rows
+            if held_rows > limit:
+                cat = pd.concat(held)
+                cat = _reduce_top_k(cat.query_id.values, cat.doc_id.values, cat.similarity.values.astype(np.float32), k)
+                held, held_rows = [cat], len(cat)
+                limit = max(_REDUCE_ROWS, 2 * held_rows)
         if not held:
             return
         cat = pd.concat(held)

@@ -161,3 +161,23 @@ def test_empty_sides(spark, strategy):
     assert R.top_k_pages(some_q, none_p, 3, sizes).count() == 0
     assert R.score_all_pairs(some_q, some_p.where("doc_id = 'x'"), sizes).count() == 0
     assert [tuple(r) for r in R.top_k_pages(some_q, some_p, 3, sizes).collect()] == [("q", "d", 1.0, 1)]
+
+
+def test_partition_top_k_reduces_incrementally(monkeypatch):
+    import pyarrow as pa
+
+    import pagelens.operators.scoring as SC
+
+    monkeypatch.setattr(SC, "_REDUCE_ROWS", 5)
+    rng = np.random.default_rng(1)
+    rows = [(f"q{rng.integers(3)}", f"d{rng.integers(40):02d}", float(np.float32(rng.integers(10) / 10))) for _ in range(300)]
+    batches = [SC._table(*zip(*rows[i : i + 17])).to_batches()[0] for i in range(0, 300, 17)]
+    out = pa.Table.from_batches(list(SC._partition_top_k(4)(iter(batches)))).to_pylist()
+    best = {}
+    for q, d, s in rows:
+        best[(q, d)] = max(best.get((q, d), -1.0), s)
+    want = set()
+    for q in {r[0] for r in rows}:
+        for neg, d in sorted((-s, d) for (qq, d), s in best.items() if qq == q)[:4]:
+            want.add((q, d, round(-neg, 6)))
+    assert {(r["query_id"], r["doc_id"], round(r["similarity"], 6)) for r in out} == want
