@@ -165,13 +165,12 @@ class _Side:
         return side
 
 
-def _score(q: _Side, p: _Side, mode: str, k, threshold, q_chunk: int, p_chunk: int):
-    """Per query id and page id, the best score; filtered by mode. Returns three arrays."""
+def _score_chunks(q: _Side, p: _Side, mode: str, k, threshold, q_chunk: int, p_chunk: int):
+    """Per query id and page id, the best score, filtered by mode; one triple of arrays per chunk."""
     if len(q.ids) == 0 or len(p.ids) == 0:
-        return np.array([], dtype=object), np.array([], dtype=object), np.array([], dtype=np.float32)
+        return
     width = max(q.mat.shape[1], p.mat.shape[1])
     qm, pm = _pad(q.mat, width), _pad(p.mat, width)
-    out_q, out_d, out_s = [], [], []
     qb = _bounds(q.starts, len(q.ids), q_chunk)
     pb = _bounds(p.starts, len(p.ids), p_chunk)
     for a, b in zip(pb[:-1], pb[1:]):
@@ -191,12 +190,16 @@ def _score(q: _Side, p: _Side, mode: str, k, threshold, q_chunk: int, p_chunk: i
                 r, cc = np.nonzero(s >= threshold)
             else:
                 r, cc = np.nonzero(~np.isnan(s))
-            out_q.append(uq[r])
-            out_d.append(ud[cc])
-            out_s.append(s[r, cc])
-    if not out_q:
+            if len(r):
+                yield uq[r], ud[cc], s[r, cc]
+
+
+def _score(q: _Side, p: _Side, mode: str, k, threshold, q_chunk: int, p_chunk: int):
+    """All chunks of :func:`_score_chunks` concatenated."""
+    parts = list(_score_chunks(q, p, mode, k, threshold, q_chunk, p_chunk))
+    if not parts:
         return np.array([], dtype=object), np.array([], dtype=object), np.array([], dtype=np.float32)
-    return np.concatenate(out_q), np.concatenate(out_d), np.concatenate(out_s)
+    return tuple(np.concatenate([part[i] for part in parts]) for i in range(3))
 
 
 def _reduce_top_k(qs, ds, ss, k: int) -> pd.DataFrame:
@@ -242,11 +245,12 @@ def _broadcast_scores(queries: DataFrame, pages: DataFrame, mode: str, k, thresh
         for rb in batches:
             w = max(q.mat.shape[1], _width(rb.column("embedding")))
             p = _Side(rb.column("id"), rb.column("embedding"), w)
-            qs, ds, ss = _score(q, p, mode, k, threshold, q_chunk, p_chunk)
             if mode != "top_k":
-                if len(qs):
+                # Pairs leave the task chunk by chunk, never a whole batch's worth at once.
+                for qs, ds, ss in _score_chunks(q, p, mode, k, threshold, q_chunk, p_chunk):
                     yield from _table(qs, ds, ss).to_batches()
                 continue
+            qs, ds, ss = _score(q, p, mode, k, threshold, q_chunk, p_chunk)
             held.append(pd.DataFrame({"query_id": qs, "doc_id": ds, "similarity": ss}))
             held_rows += len(qs)
             if held_rows > max(_REDUCE_ROWS, 4 * k * max(1, len(q.starts))):
