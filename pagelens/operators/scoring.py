@@ -49,7 +49,8 @@ class BlockSizes:
     ``broadcast_bytes`` bounds the query side that may be broadcast;
     ``query_block_bytes`` and ``page_block_bytes`` size the blocks of the
     co-grouped strategy; a task scores at most ``query_chunk x page_chunk``
-    pairs at a time (32 MB of doubles at the defaults).
+    pairs at a time (32 MB of doubles at the defaults). When every pair is
+    kept, a co-grouped block pair emits at most ``max_pairs_per_block`` rows.
     """
 
     broadcast_bytes: int = 64 << 20
@@ -59,6 +60,7 @@ class BlockSizes:
     page_chunk: int = 4096
     min_page_blocks: int | None = None
     strategy: str = "auto"
+    max_pairs_per_block: int = 1 << 24
 
 
 def distinct_vectors(df: DataFrame, id_col: str, vec_col: str = "embedding") -> DataFrame:
@@ -283,6 +285,9 @@ def _block_scores(
     # Enough page blocks for the task slots, but none much smaller than a scoring chunk.
     per_key = max(1, npg // keys)
     pb = max(min(min_pb, math.ceil(per_key / sizes.page_chunk)), math.ceil(npg * wp * 4 / sizes.page_block_bytes / keys), 1)
+    if mode == "all":
+        # A co-grouped block pair returns its rows in one table, so bound the pairs it can emit.
+        pb = max(pb, math.ceil((nq / qb) * per_key / sizes.max_pairs_per_block))
     # Block keys must have the same types on both sides, or co-grouping pairs the wrong groups.
     q = queries.withColumn("qblock", F.pmod(F.xxhash64("id", "embedding"), F.lit(qb)).cast("int")).withColumn(
         "pblock", F.explode(F.sequence(F.lit(0), F.lit(pb - 1)).cast("array<int>"))

@@ -181,3 +181,15 @@ def test_partition_top_k_reduces_incrementally(monkeypatch):
         for neg, d in sorted((-s, d) for (qq, d), s in best.items() if qq == q)[:4]:
             want.add((q, d, round(-neg, 6)))
     assert {(r["query_id"], r["doc_id"], round(r["similarity"], 6)) for r in out} == want
+
+
+def test_all_pairs_with_small_pair_budget(spark):
+    rng = random.Random(9)
+    qs = _random_vectors(rng, 20, "q")
+    ps = _random_vectors(rng, 60, "d")
+    qdf = spark.createDataFrame(qs, "query_id string, embedding array<float>")
+    pdf = spark.createDataFrame(ps, "doc_id string, embedding array<float>")
+    _, best = _brute_top_k(qs, ps, 1)
+    sizes = BlockSizes(strategy="blocks", max_pairs_per_block=50)
+    got = {(r.query_id, r.doc_id): r.similarity for r in R.score_all_pairs(qdf, pdf, sizes).collect()}
+    assert got.keys() == best.keys()
