@@ -57,17 +57,24 @@ def layout_job(spark: SparkSession, source: str | list[str], out_dir: str, files
     Writes ``regions``, ``category_stats`` and ``category_shares`` under
     ``out_dir`` (each replaced whole) and returns the combined report.
     """
-    pages = S.read_source(spark, source)
-    counts = {"pages": pages.count()}
-    counts["regions"] = _write_counted(L.flatten_regions(pages), f"{out_dir}/regions", "regions", files)
+    pages = S.read_source(spark, source, sample_rows=0)
+    # Pages and regions are both counted during the one pass that writes the regions.
+    page_obs = Observation(f"pages_{uuid.uuid4().hex[:8]}")
+    counted_pages = pages.observe(page_obs, F.count(F.lit(1)).alias("rows"))
+    counts = {"regions": _write_counted(L.flatten_regions(counted_pages), f"{out_dir}/regions", "regions", files)}
+    counts["pages"] = int(page_obs.get["rows"])
     regions = spark.read.parquet(f"{out_dir}/regions")
     report_path = f"{out_dir}/_category_report"
     counts["categories"] = _write_counted(L.category_report(regions), report_path, "categories", 1)
     report = spark.read.parquet(report_path)
     ordered = report.orderBy(F.col("num_regions").desc(), F.col("category_id").asc_nulls_last())
-    S.write_table(ordered.select("category_id", "num_regions", "avg_area"), f"{out_dir}/category_stats", 1)
     shares = report.orderBy(F.col("ratio").desc(), F.col("category_id").asc_nulls_last())
-    S.write_table(shares.select("category_id", "num_regions", "ratio"), f"{out_dir}/category_shares", 1)
+    tables = {
+        "category_stats": ordered.select("category_id", "num_regions", "avg_area"),
+        "category_shares": shares.select("category_id", "num_regions", "ratio"),
+    }
+    with ThreadPoolExecutor(max_workers=len(tables)) as pool:
+        list(pool.map(lambda item: S.write_table(item[1], f"{out_dir}/{item[0]}", 1), tables.items()))
     log.info("layout job row counts: %s", counts)
     return JobResult(ordered, counts)
 
