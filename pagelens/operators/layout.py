@@ -95,7 +95,7 @@ def valid_bbox(bbox) -> F.Column:
     return F.coalesce(ok, F.lit(False))
 
 
-def region_reason(categories: DataFrame | None = None) -> F.Column:
+def region_reason() -> F.Column:
     """First failed check of a region; needs a boolean ``known_category`` column."""
     return (
         F.when(~valid_bbox("bbox"), "bad_bbox")
