@@ -68,3 +68,22 @@ def test_relational_queries_stay_in_the_jvm(spark, data_root):
             continue
         plan = _plan(fn(spark, folder))
         assert not any(node in plan for node in PYTHON_NODES), name
+
+
+def test_one_python_stage_per_model_stage(spark):
+    from pyspark import cloudpickle
+
+    import doubles
+    from pagelens.operators import inference as INF
+
+    cloudpickle.register_pickle_by_value(doubles)
+    corpus = spark.createDataFrame(
+        [("p1", (b"400 400\\nsome text here", None), "d", 1)],
+        "id string, image struct<bytes:binary,path:string>, doc_name string, page_number int",
+    )
+    ocr_plan = _plan(INF.ocr_pages(corpus, doubles.Decoder(), doubles.recognizer_factory()))
+    assert ocr_plan.count("MapInArrow") == 1
+    texts = spark.createDataFrame([("a", "alpha"), ("b", " ")], "id string, text string")
+    emb_plan = _plan(INF.embed_texts(texts, "id", "text", doubles.encoder_factory).where("id = 'a'"))
+    assert emb_plan.count("MapInArrow") == 1
+    assert "BatchEvalPython" not in ocr_plan + emb_plan
