@@ -51,6 +51,10 @@ class BlockSizes:
     co-grouped strategy; a task scores at most ``query_chunk x page_chunk``
     pairs at a time (32 MB of doubles at the defaults). When every pair is
     kept, a co-grouped block pair emits at most ``max_pairs_per_block`` rows.
+    ``scoring_tasks`` merges page partitions (without a shuffle) into that
+    many broadcast scoring tasks; each task sends at most ``k`` candidates per
+    query to the merge, so fewer, larger tasks shrink that shuffle when the
+    query set is very large.
     """
 
     broadcast_bytes: int = 64 << 20
@@ -61,6 +65,7 @@ class BlockSizes:
     min_page_blocks: int | None = None
     strategy: str = "auto"
     max_pairs_per_block: int = 1 << 24
+    scoring_tasks: int | None = None
 
 
 def distinct_vectors(df: DataFrame, id_col: str, vec_col: str = "embedding") -> DataFrame:
@@ -265,7 +270,10 @@ def _broadcast_scores(queries: DataFrame, pages: DataFrame, mode: str, k, thresh
             if len(cat):
                 yield from _table(cat.query_id.values, cat.doc_id.values, cat.similarity.values).to_batches()
 
-    return pages.select("id", "embedding").mapInArrow(run, _OUT_SCHEMA)
+    scored_pages = pages.select("id", "embedding")
+    if sizes.scoring_tasks:
+        scored_pages = scored_pages.coalesce(sizes.scoring_tasks)
+    return scored_pages.mapInArrow(run, _OUT_SCHEMA)
 
 
 def _block_scores(

@@ -97,6 +97,7 @@ def _random_vectors(rng, n, prefix, dim=6):
         BlockSizes(strategy="blocks"),
         BlockSizes(strategy="blocks", query_block_bytes=64, page_block_bytes=160, query_chunk=3, page_chunk=5),
         BlockSizes(strategy="broadcast", query_chunk=2, page_chunk=3),
+        BlockSizes(strategy="broadcast", scoring_tasks=1),
     ],
 )
 def test_top_k_matches_brute_force(spark, sizes):
