@@ -52,4 +52,27 @@ def work_dir(spark: SparkSession, name: str) -> str:
         root = tempfile.mkdtemp(prefix="pagelens-")
         spark.sparkContext.setCheckpointDir(root)
         root = spark.sparkContext.getCheckpointDir() or root
-    return f"{root.rstrip('/')}/pagelens/{name}-{uuid.uuid4().hex[:12]}"
+    path = f"{root.rstrip('/')}/pagelens/{name}-{uuid.uuid4().hex[:12]}"
+    _made.append(path)
+    return path
+
+
+_made: list[str] = []
+
+
+def release_work_dirs(spark: SparkSession) -> int:
+    """Delete the stage folders this process created with :func:`work_dir`; returns how many.
+
+    Frames read from those folders cannot be used afterwards. Nothing else is
+    touched: only paths this process made are removed.
+    """
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    removed = 0
+    while _made:
+        path = jvm.org.apache.hadoop.fs.Path(_made.pop())
+        fs = path.getFileSystem(conf)
+        if fs.exists(path):
+            fs.delete(path, True)
+            removed += 1
+    return removed
