@@ -142,6 +142,24 @@ def engine_comparison(runs: DataFrame) -> DataFrame:
     )
 
 
+def _line_count(c) -> F.Column:
+    return F.size(F.filter(F.split(F.coalesce(c, F.lit("")), "\n"), lambda x: x != ""))
+
+
+def text_drift(runs: DataFrame) -> DataFrame:
+    """Per page run at least twice: character and non-empty line counts of the previous and latest text.
+
+    Null text counts as length 0 with no lines.
+    """
+    return _latest_and_previous(runs).select(
+        "doc_id",
+        F.coalesce(F.length("p.text_ocr"), F.lit(0)).alias("previous_length"),
+        F.coalesce(F.length("latest_text"), F.lit(0)).alias("latest_length"),
+        _line_count(F.col("p.text_ocr")).alias("previous_lines"),
+        _line_count(F.col("latest_text")).alias("latest_lines"),
+    ).withColumn("length_change", F.col("latest_length") - F.col("previous_length"))
+
+
 def merge_latest(current: DataFrame, batch: DataFrame) -> DataFrame:
     """Merge a batch of runs into a per-page latest-run table.
 

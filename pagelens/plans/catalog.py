@@ -200,6 +200,11 @@ def ocr_engine_comparison(spark: SparkSession, tables_dir: str) -> DataFrame:
     return O.engine_comparison(_runs(spark, tables_dir))
 
 
+def ocr_text_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Re-run pages: text length and line counts before and after the latest run."""
+    return O.text_drift(_runs(spark, tables_dir))
+
+
 def upsert_ocr_reruns(spark: SparkSession, tables_dir: str, batches: int = 4) -> DataFrame:
     """Merge the logged runs, in arrival batches, into a per-page latest-run table."""
     runs = _runs(spark, tables_dir).select(*O.RUN_COLUMNS)

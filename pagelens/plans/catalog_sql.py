@@ -310,6 +310,16 @@ SELECT count(*)::BIGINT AS queries, count(*) FILTER (WHERE relevant_retrieved >
        count(*) FILTER (WHERE relevant_retrieved > 0) / count(*) AS hit_rate, avg(precision_at_10) AS mean_precision_at_10
 FROM metrics"""
 SQL["stream_daily_ocr_runs"] = SQL["daily_ocr_runs"]
+SQL["ocr_text_drift"] = """WITH r AS (
+  SELECT *, row_number() OVER (PARTITION BY doc_id ORDER BY run_at DESC) AS n
+  FROM (SELECT DISTINCT doc_id, run_at, engine, text_ocr FROM ocr_runs)),
+p AS (SELECT a.doc_id, coalesce(length(b.text_ocr), 0) AS previous_length, coalesce(length(a.text_ocr), 0) AS latest_length,
+        len(list_filter(string_split(coalesce(b.text_ocr, ''), chr(10)), lambda x: x <> '')) AS previous_lines,
+        len(list_filter(string_split(coalesce(a.text_ocr, ''), chr(10)), lambda x: x <> '')) AS latest_lines
+      FROM r a JOIN r b ON a.doc_id = b.doc_id AND a.n = 1 AND b.n = 2)
+SELECT doc_id, previous_length::INTEGER AS previous_length, latest_length::INTEGER AS latest_length,
+       previous_lines::INTEGER AS previous_lines, latest_lines::INTEGER AS latest_lines,
+       (latest_length - previous_length)::INTEGER AS length_change FROM p"""
 SQL["ocr_engine_comparison"] = """WITH r AS (
   SELECT *, row_number() OVER (PARTITION BY doc_id ORDER BY run_at DESC) AS n
   FROM (SELECT DISTINCT doc_id, run_at, engine, text_ocr FROM ocr_runs)),
