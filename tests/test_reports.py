@@ -63,3 +63,25 @@ def test_row_counts(spark):
     a = spark.range(5)
     b = spark.range(0)
     assert {r.name: r.rows for r in R.row_counts({"a": a, "b": b}).collect()} == {"a": 5, "b": 0}
+
+
+def test_engine_comparison_and_text_drift(spark):
+    import datetime as dt
+
+    t = [dt.datetime(2026, 4, 1, h) for h in range(4)]
+    # Made-up OCR log rows for the test: p1 re-run with changed text, p2 re-run unchanged, p3 once.
+    runs = spark.createDataFrame(
+        [
+            ("p1", t[0], "old", "a\nb"),
+            ("p1", t[2], "new", "a\nb\n\nc d"),
+            ("p2", t[1], "old", None),
+            ("p2", t[3], "new", None),
+            ("p2", t[3], "new", None),
+            ("p3", t[0], "old", "x"),
+        ],
+        RUNS,
+    )
+    comp = [tuple(r) for r in O.engine_comparison(runs).collect()]
+    assert comp == [("old", "new", 2, 1, 2.5)]
+    drift = {r.doc_id: (r.previous_length, r.latest_length, r.previous_lines, r.latest_lines, r.length_change) for r in O.text_drift(runs).collect()}
+    assert drift == {"p1": (3, 8, 2, 3, 5), "p2": (0, 0, 0, 0, 0)}
