@@ -28,6 +28,7 @@ from typing import Any
 
 import numpy as np
 import pyarrow as pa
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -39,16 +40,18 @@ from pagelens.operators.pages import distinct_corpus
 from pagelens.operators.queries import drop_blank_texts
 
 DEFAULT_BATCH = 32
-_MODELS: dict[Any, Any] = {}
+#: Models this worker process has loaded, by their pickled factory.
+_MODELS: dict[bytes, Any] = {}
 
 
-def _model(factory: Callable[[], Any]) -> Any:
-    key = getattr(factory, "cache_key", None) or id(factory)
-    m = _MODELS.get(key)
-    if m is None:
-        m = factory()
-        _MODELS[key] = m
-    return m
+def _model(factory: bytes) -> Any:
+    """The model of a factory pickled on the driver, loaded once per worker process.
+
+    The pickled factory is the key: equal ones share a model, others never do.
+    """
+    if factory not in _MODELS:
+        _MODELS[factory] = cloudpickle.loads(factory)()
+    return _MODELS[factory]
 
 
 def _batches(n: int, size: int) -> Iterator[tuple[int, int]]:
@@ -87,6 +90,7 @@ def ocr_pages(
     only eligible pages' bytes go to Python, with their resize target.
     """
     ship_package()
+    packed = cloudpickle.dumps(recognizer_factory)
     pages = distinct_corpus(raw).withColumn("_size", I.image_size("image_bytes"))
     reason = I.gate_reason("image_bytes", F.col("_size"), min_side)
     fit = I.fit_within(F.col("_size.width"), F.col("_size.height"), max_side)
@@ -99,7 +103,7 @@ def ocr_pages(
     )
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        recognizer = _model(recognizer_factory)
+        recognizer = _model(packed)
         for rb in batches:
             ids = rb.column("doc_id").to_pylist()
             gate = rb.column("gate").to_pylist()
@@ -163,12 +167,13 @@ def embed_texts(
     characters; ``text_content`` keeps the full text.
     """
     ship_package()
+    packed = cloudpickle.dumps(encoder_factory)
     out_id = out_id or id_col
     kept = drop_blank_texts(df.select(F.col(id_col).alias("id"), F.col(text_col).alias("text_content")), "text_content")
     staged = kept.withColumn("_input", F.substring("text_content", 1, max_chars))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = _model(encoder_factory)
+        encoder = _model(packed)
         for rb in batches:
             texts = rb.column("_input").to_pylist()
             vecs: list[list[float]] = []
@@ -203,6 +208,7 @@ def embed_page_images(
     results read it, so no page is encoded twice.
     """
     ship_package()
+    packed = cloudpickle.dumps(encoder_factory)
     pairs = page_categories(flatten_regions(pages))
     distinct_paths = pairs.select("image_id", "image_path").distinct()
     with_path = distinct_paths.where(F.col("image_path").isNotNull() & (F.col("image_path") != ""))
@@ -211,7 +217,7 @@ def embed_page_images(
     )
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = _model(encoder_factory)
+        encoder = _model(packed)
         for rb in batches:
             ids = rb.column("image_id").to_pylist()
             paths = rb.column("image_path").to_pylist()
@@ -330,9 +336,10 @@ def token_vectors(
 ) -> DataFrame:
     """``(id, tokens, mask)``: the encoder's token vectors and attention mask per text."""
     ship_package()
+    packed = cloudpickle.dumps(encoder_factory)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = _model(encoder_factory)
+        encoder = _model(packed)
         for rb in batches:
             texts = rb.column(text_col).to_pylist()
             toks: list = []

@@ -60,14 +60,10 @@ def encoder_factory():
     return Encoder()
 
 
-encoder_factory.cache_key = "test-encoder"
-
-
 def recognizer_factory(fail_on=("BOOM",)):
     def make():
         return Recognizer(fail_on)
 
-    make.cache_key = f"recognizer-{'-'.join(fail_on)}"
     return make
 
 
@@ -75,9 +71,6 @@ def broken_factory():
     raise RuntimeError("cannot load model")
 
 
-broken_factory.cache_key = "broken-model"
-
-
 class PixelEncoder:
     def encode(self, images):
         return np.array([[img["width"], img["height"], len(img["lines"])] for img in images], dtype=np.float32)
@@ -87,4 +80,3 @@ def pixel_factory():
     return PixelEncoder()
 
 
-pixel_factory.cache_key = "test-pixels"

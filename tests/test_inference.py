@@ -1,5 +1,8 @@
 """Model stages with stand-in models: reasons, isolation, batching, load failure."""
 
+import os
+import uuid
+
 import numpy as np
 import pytest
 from pyspark import cloudpickle
@@ -78,3 +81,20 @@ def test_pooled_tokens_match_numpy(spark):
         m = mask[0].astype(float)
         want = (tok[0] * m[:, None]).sum(0) / max(m.sum(), 1e-9)
         assert got[key] == pytest.approx(want.tolist(), abs=1e-6)
+
+
+def test_workers_load_a_model_once_and_never_share_it(spark, scratch):
+    def factory(name):
+        def make():
+            with open(f"{scratch}/{name}-{os.getpid()}-{uuid.uuid4().hex}", "w"):
+                return doubles.encoder_factory()
+
+        return make
+
+    texts = spark.range(200).selectExpr("cast(id as string) id", "'made-up text' text").repartition(20)
+    for name in ("a", "a", "b"):
+        INF.embed_texts(texts, "id", "text", factory(name), max_tokens=8).count()
+        INF.embed_texts(texts, "id", "text", factory(name), max_tokens=8).collect()
+    loads = [f.split("-")[:2] for f in os.listdir(scratch)]
+    assert {name for name, _ in loads} == {"a", "b"}
+    assert len(loads) == len({tuple(x) for x in loads})
