@@ -16,13 +16,14 @@ from pagelens._workers import ship_package
 from pagelens.llm.common import stored
 
 #: Context lengths in bytes, one predictor each; a symbol and the longest context fit in one 64-bit gram.
-ORDERS = (1,2,3,5,7)
+ORDERS = (1, 2, 3, 4, 6)
 _GRAM = 1 + max(ORDERS)
 #: Slots of each predictor's table (a power of two), and slots that travel in one row.
 _SLOT_BITS, _ROW_SLOTS = 21, 1 << 16
 _FOLD = bytes.maketrans(b"ABCDEFGHIJKLMNOPQRSTUVWXYZ", b"abcdefghijklmnopqrstuvwxyz")
 _END, _PAD = b"\n", b"\n" * (_GRAM - 1)
 _CHUNK = 1 << 22
+_LN10 = np.log(10)
 
 
 def words_of(text: str | None) -> list[bytes]:
@@ -31,8 +32,8 @@ def words_of(text: str | None) -> list[bytes]:
 
 
 def grams(texts: list[list[bytes]]) -> tuple[np.ndarray, np.ndarray]:
-    """Each byte of the texts (words, single spaces, an end) with the bytes before it, and where each text starts."""
-    bodies = [b" ".join(w) + _END for w in texts]
+    """Each byte of the texts (words, each with a space after it, and an end) with the bytes before it, and where each text starts."""
+    bodies = [b" ".join([*w, _END]) for w in texts]
     raw = np.frombuffer(_PAD + _PAD.join(bodies) + b"\0\0", np.uint8)
     packed = np.ndarray((len(raw) - 7,), ">u8", raw.data, 0, (1,)).astype(np.uint64) >> np.uint64(8 * (8 - _GRAM))
     sizes = np.array([len(b) for b in bodies])
@@ -138,6 +139,11 @@ class GramCosts:
         return out
 
 
+def mixed_word(base: np.ndarray, spelt: np.ndarray, new: float) -> np.ndarray:
+    """Log10 probability of words that are drawn whole (``base``) or, with chance ``new``, spelt byte by byte (``spelt``)."""
+    return np.logaddexp(base * _LN10 + np.log(1 - new), spelt * _LN10 + np.log(new)) / _LN10
+
+
 def _chunks(texts: Iterable[str | None]) -> Iterator[list[list[bytes]]]:
     part: list[list[bytes]] = []
     size = 0
@@ -245,7 +251,9 @@ def score_texts(docs: DataFrame, learns: Column, tunes: Column, text: str = "tex
     """Log10 probability of every text under a model learnt from the rows that ``learns`` selects.
 
     ``tunes`` picks the part of them that sets the mixer's weights. A text is
-    its lower-cased words, single spaces and an end; a null text is an end only.
+    its lower-cased words, a space after each, and an end; a null text is an end only.
+    A word is either drawn by its smoothed frequency or, as often as words are
+    new, spelt byte by byte under :class:`Mixer`; both chances are added.
     Returns per row ``doc_id``, ``learnt``, ``n_tokens``, ``n_known``,
     ``train_tokens``, ``base_score``, ``score`` and ``bits_per_byte``.
     ``base_score`` is that of single words with smoothed frequencies.
@@ -263,7 +271,8 @@ def score_texts(docs: DataFrame, learns: Column, tunes: Column, text: str = "tex
     fitted = F.sum(F.when(F.col("tune"), 0).otherwise(F.col("n")))
     counts = stored(raw.groupBy("word", "gram").agg(F.sum("n").alias("n"), fitted.alias("fit")), "corpus_counts")
     words = counts.where("word is not null").select("word", "n")
-    n_train, distinct = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
+    n_train, distinct, once = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*"), F.count(F.when(F.col("n") == 1, 1))).first()
+    new = (once + 1) / (n_train + 2)  # the chance that the next word is new is that of having been seen once
     mixer = train_mixer(counts.where("word is null").select("gram", "fit", "n"))
     whole = n_train + 0.1 * (distinct + 1)
     frequent = {bytes(r.word): float(np.log10((r.n + 0.1) / whole)) for r in words.orderBy(F.desc("n"), "word").limit(common).toLocalIterator()}
@@ -276,39 +285,52 @@ def score_texts(docs: DataFrame, learns: Column, tunes: Column, text: str = "tex
             done = 0
             for part in _chunks(frame["text"]):
                 gram, starts = grams(part)
+                words = [w for text in part for w in (*text, _END)]
+                sizes = np.fromiter(map(len, words), np.int64, len(words)) + 1
+                ends = np.cumsum([len(text) + 1 for text in part])
+                sizes[ends - 1] = 1  # no space follows the end
+                spelt = np.add.reduceat(costs(gram), np.cumsum(sizes) - sizes)
+                base = np.array(list(map(frequent.get, words)), float)
+                rare = np.isnan(base)
+                both = mixed_word(np.where(rare, 0, base), spelt, new)
+                of = np.repeat(np.arange(len(part)), np.diff(ends, prepend=0))
+                total = lambda x: np.bincount(of, np.where(rare, 0, x), len(part))
+                where = np.flatnonzero(rare)
+                cuts = np.searchsorted(where, ends[:-1])
                 own = frame.iloc[done : done + len(part)]
                 done += len(part)
-                known = [[frequent.get(w) for w in [*words, _END]] for words in part]
-                found = [[x for x in k if x is not None] for k in known]
-                rare = [[w for w, x in zip([*words, _END], k) if x is None] for words, k in zip(part, known)]
                 yield pd.DataFrame(
                     {
                         "row": np.arange(row, row + len(part)),
                         "doc_id": own["doc_id"].to_numpy(),
                         "learnt": own["learnt"].to_numpy(),
-                        "n_tokens": [len(k) for k in known],
-                        "n_known": [len(f) for f in found],
-                        "base": [sum(f) for f in found],
-                        "score": np.add.reduceat(costs(gram), starts),
+                        "n_tokens": np.diff(ends, prepend=0),
+                        "n_known": total(np.ones(len(words))).astype(np.int64),
+                        "base": total(base),
+                        "score": total(both),
                         "n_bytes": np.diff(starts, append=len(gram)),
-                        "rare": rare,
+                        "rare": [[words[i] for i in x] for x in np.split(where, cuts)],
+                        "spelt": np.split(spelt[where], cuts),
                     }
                 )
                 row += len(part)
 
     kind = docs.schema[doc_id].dataType.simpleString()
     scored = rows.select("doc_id", "text", "learnt").mapInPandas(
-        score, f"row long, doc_id {kind}, learnt boolean, n_tokens long, n_known long, base double, score double, n_bytes long, rare array<binary>"
+        score, f"row long, doc_id {kind}, learnt boolean, n_tokens long, n_known long, base double, score double, n_bytes long, rare array<binary>, spelt array<double>"
     )
     own = ["doc_id", "learnt", "n_tokens", "n_known", "base", "score", "n_bytes"]
     # The row itself travels along its rare words, under a word that no text has.
-    one = F.struct(F.concat(F.lit(" ").cast("binary"), F.col("row").cast("string").cast("binary")).alias("word"), F.struct(*own).alias("own"))
-    others = F.transform("rare", lambda w: F.struct(w.alias("word"), F.lit(None).cast(scored.select(F.struct(*own)).schema[0].dataType).alias("own")))
-    spread = scored.select("row", F.inline(F.concat(F.array(one), others)))
-    joined = spread.join(words, "word", "left")
-    base = F.when(F.col("own").isNull(), F.log10((F.coalesce("n", F.lit(0)) + 0.1) / F.lit(whole)))
+    one = F.struct(F.concat(F.lit(" "), F.col("row").cast("string")).cast("binary").alias("word"), F.lit(0.0).alias("spelt"), F.struct(*own).alias("own"))
+    nothing = F.lit(None).cast(scored.select(F.struct(*own)).schema[0].dataType).alias("own")
+    others = F.transform(F.arrays_zip("rare", "spelt"), lambda w: F.struct(w["rare"].alias("word"), w["spelt"].alias("spelt"), nothing))
+    joined = scored.select("row", F.inline(F.concat(F.array(one), others))).join(words, "word", "left")
+    chance = (F.coalesce("n", F.lit(0)) + 0.1) / F.lit(whole)
+    is_word = F.col("own").isNull()
+    base = F.when(is_word, F.log10(chance))
+    both = F.when(is_word, F.log10(F.lit(1 - new) * chance + F.lit(new) * F.pow(F.lit(10.0), "spelt")))
     total = joined.groupBy("row").agg(
-        F.max("own").alias("own"), F.coalesce(F.sum(base), F.lit(0.0)).alias("more"), F.sum(F.when(F.col("own").isNull() & F.col("n").isNotNull(), 1).otherwise(0)).alias("known")
+        F.max("own").alias("own"), F.coalesce(F.sum(base), F.lit(0.0)).alias("more"), F.coalesce(F.sum(both), F.lit(0.0)).alias("rest"), F.sum(F.when(is_word & F.col("n").isNotNull(), 1).otherwise(0)).alias("known")
     )
     return total.select(
         "own.doc_id",
@@ -317,6 +339,6 @@ def score_texts(docs: DataFrame, learns: Column, tunes: Column, text: str = "tex
         (F.col("own.n_known") + F.col("known")).alias("n_known"),
         F.lit(n_train).cast("long").alias("train_tokens"),
         (F.col("own.base") + F.col("more")).alias("base_score"),
-        "own.score",
-        (-F.col("own.score") / F.log10(F.lit(2.0)) / F.col("own.n_bytes")).alias("bits_per_byte"),
+        (F.col("own.score") + F.col("rest")).alias("score"),
+        (-(F.col("own.score") + F.col("rest")) / F.log10(F.lit(2.0)) / F.col("own.n_bytes")).alias("bits_per_byte"),
     )
