@@ -265,8 +265,8 @@ def pack_documents(docs: DataFrame, tokenizer_file: str, size: int = 1024, end_i
     def placed(frames: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         starts = steps[:, 0] << 48 | steps[:, 1]
         for frame in frames:
-            number = frame["base"] + frame["place"]
-            at = np.searchsorted(starts, (frame["length"] << 48 | number).to_numpy(), side="right") - 1
+            number = (frame["base"] + frame["place"]).to_numpy()
+            at = np.searchsorted(starts, frame["length"].to_numpy() << 48 | number, side="right") - 1
             frame["sequence_id"] = steps[at, 3] + number - steps[at, 1]
             frame["offset"] = steps[at, 4]
             yield frame[["doc_id", "piece", "start", "length", "ids_crc32", "sequence_id", "offset"]].astype({"doc_id": "Int64"})
