@@ -99,7 +99,8 @@ def train(texts: list[str], labels: list[str], width: int = 16, steps: int = 24_
     temperature = float(choices[int(np.argmin(loss))])
     sure = softmax(scores / temperature)
     best = sure.max(axis=1)[sure.argmax(axis=1) == right]
-    least = min(0.5, float(np.quantile(best, rejected))) if len(best) else 0.0
+    # Never above one and a half times an even guess, however sure the model is of most texts.
+    least = min(1.5 / len(languages), float(np.quantile(best, rejected))) if len(best) else 0.0
     return LanguageModel(languages, table, bias, temperature, least)
 
 
