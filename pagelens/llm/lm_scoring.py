@@ -16,7 +16,7 @@ from pagelens._workers import ship_package
 from pagelens.llm.common import stored
 
 #: Context lengths in bytes, one predictor each; a symbol and the longest context fit in one 64-bit gram.
-ORDERS = (1, 2, 3, 4, 6)
+ORDERS = (1, 2, 3, 4, 5)
 _GRAM = 1 + max(ORDERS)
 #: Slots of each predictor's table (a power of two), and slots that travel in one row.
 _SLOT_BITS, _ROW_SLOTS = 21, 1 << 16
@@ -157,20 +157,37 @@ def _chunks(texts: Iterable[str | None]) -> Iterator[list[list[bytes]]]:
         yield part
 
 
+def _summed(parts: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
+    """Distinct keys of all parts with their summed counts."""
+    keys, which = np.unique(np.concatenate([k for k, _ in parts]), return_inverse=True)
+    return keys, np.bincount(which, np.concatenate([n for _, n in parts]), len(keys)).astype(np.int64)
+
+
 def _corpus_counts(frames: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     """Counts of words and of grams; grams of the texts that tune the mixer are counted apart."""
     words: Counter[bytes] = Counter()
+    found: dict[bool, list[tuple[np.ndarray, np.ndarray]]] = {False: [], True: []}
+
+    def grams_so_far(least: int) -> Iterator[pd.DataFrame]:
+        for tune, parts in found.items():
+            if len(parts) > 1:
+                parts[:] = [_summed(parts)]
+            if parts and len(parts[0][0]) >= least:
+                gram, n = parts.pop()
+                yield pd.DataFrame({"gram": gram.view(np.int64), "word": None, "tune": tune, "n": n})
+
     for frame in frames:
         for tune, rows in frame.groupby("tune"):
             for part in _chunks(rows["text"]):
                 for w in part:
                     words.update(w)
                 words[_END] += len(part)
-                gram, n = np.unique(grams(part)[0], return_counts=True)
-                yield pd.DataFrame({"gram": gram.view(np.int64), "word": None, "tune": bool(tune), "n": n})
-        if len(words) > 300_000:
+                found[bool(tune)].append(np.unique(grams(part)[0], return_counts=True))
+        yield from grams_so_far(4_000_000)
+        if len(words) > 600_000:
             yield _word_rows(words)
             words.clear()
+    yield from grams_so_far(0)
     yield _word_rows(words)
 
 
@@ -180,17 +197,27 @@ def _word_rows(words: Counter) -> pd.DataFrame:
 
 def _slot_counts(frames: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     """Zeros and ones seen per predictor and slot, in the counting texts and in all."""
+    waiting: list[pd.DataFrame] = []
+
+    def counted() -> Iterator[pd.DataFrame]:
+        rows = pd.concat(waiting)
+        waiting.clear()
+        gram, fit, all_ = rows["gram"].to_numpy().view(np.uint64), rows["fit"].to_numpy(), rows["n"].to_numpy()
+        levels = [slots(gram, level) for level in range(8)]
+        bits = [gram >> np.uint64(7 - level) & np.uint64(1) for level in range(8)]
+        for k in range(len(ORDERS)):
+            places = np.concatenate([found[k] << np.uint64(1) | bit for found, bit in zip(levels, bits)]).astype(np.int64)
+            sums = [np.bincount(places, np.tile(x, 8), 2 << _SLOT_BITS).reshape(-1, 2) for x in (fit, all_)]
+            slot = np.flatnonzero(sums[1].any(axis=1))
+            (fit0, fit1), (n0, n1) = (x[slot].astype(np.int64).T for x in sums)
+            yield pd.DataFrame({"slot": slot + (k << _SLOT_BITS), "fit0": fit0, "fit1": fit1, "n0": n0, "n1": n1})
+
     for frame in frames:
-        gram, fit, all_ = frame["gram"].to_numpy().view(np.uint64), frame["fit"].to_numpy(), frame["n"].to_numpy()
-        found: list[list[np.ndarray]] = [[] for _ in ORDERS]
-        for level in range(8):
-            bit = gram >> np.uint64(7 - level) & np.uint64(1)
-            for k, slot in enumerate(slots(gram, level)):
-                found[k].append(slot << np.uint64(1) | bit)
-        for k, keys in enumerate(found):
-            key, which = np.unique(np.concatenate(keys), return_inverse=True)
-            sums = [np.bincount(which, np.tile(x, 8), len(key)).astype(np.int64) for x in (fit, all_)]
-            yield pd.DataFrame({"slot": (key >> np.uint64(1)).astype(np.int64) + (k << _SLOT_BITS), "bit": (key & np.uint64(1)).astype(np.int8), "fit": sums[0], "n": sums[1]})
+        waiting.append(frame)
+        if sum(map(len, waiting)) > 1_000_000:
+            yield from counted()
+    if waiting:
+        yield from counted()
 
 
 def _log_odds(key: tuple, rows: pd.DataFrame) -> pd.DataFrame:
@@ -215,9 +242,8 @@ def train_mixer(counts: DataFrame) -> Mixer:
     size, so what reaches the driver and the workers doesn't grow.
     """
     spark = counts.sparkSession
-    sums = counts.mapInPandas(_slot_counts, "slot long, bit byte, fit long, n long").groupBy("slot").agg(
-        *[F.sum(F.when(F.col("bit") == b, F.col(c)).otherwise(0)).alias(f"{c}{b}") for c in ("fit", "n") for b in (0, 1)]
-    )
+    names = ["fit0", "fit1", "n0", "n1"]
+    sums = counts.mapInPandas(_slot_counts, "slot long, " + ", ".join(f"{n} long" for n in names)).groupBy("slot").agg(*[F.sum(n).alias(n) for n in names])
     parts = sums.groupBy(F.floor(F.col("slot") / _ROW_SLOTS).alias("part")).applyInPandas(_log_odds, "part long, fit binary, n binary").toPandas()
     tables = np.zeros((2, len(ORDERS) << _SLOT_BITS), np.int8)
     for part, *both in parts.itertuples(index=False):
