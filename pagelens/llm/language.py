@@ -130,5 +130,5 @@ def identify_languages(docs: DataFrame, model: LanguageModel, text: str = "text"
     def of(texts: pd.Series) -> pd.DataFrame:
         return pd.DataFrame([shared.value.predict(t) for t in texts], columns=["lang_pred", "score", "rejected"])
 
-    found = docs.drop("lang_pred", "score", "rejected").withColumn("_language", of(F.col(text)))
-    return found.select(*[F.col(f"`{c}`") for c in found.columns if c != "_language"], "_language.*")
+    others = [F.col(f"`{c}`") for c in docs.columns if c not in ("lang_pred", "score", "rejected")]
+    return docs.select(F.struct(*others).alias("row"), of(F.col(text)).alias("found")).select("row.*", "found.*")

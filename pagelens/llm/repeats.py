@@ -289,9 +289,11 @@ def _kept(text: str | None, starts: list | None, length: int) -> tuple[bytes, li
 
 
 def _with_starts(docs: DataFrame, text: str, length: int) -> DataFrame:
-    found = repeated_starts(docs, text, length).groupBy("key").agg(F.collect_set(F.struct("start", "count")).alias("_starts"))
-    keyed = docs.withColumn("_key", F.xxhash64(F.coalesce(F.col(text), F.lit(""))))
-    return keyed.join(found.withColumnRenamed("key", "_key"), "_key", "left")
+    """The rows as ``row``, their text as ``text`` and its repeated ``starts``."""
+    found = repeated_starts(docs, text, length).groupBy("key").agg(F.collect_set(F.struct("start", "count")).alias("starts"))
+    row = F.struct(*[F.col(f"`{c}`") for c in docs.columns if c != text] or [F.lit(None).alias("_")])
+    keyed = docs.select(row.alias("row"), F.col(text).alias("text"), F.xxhash64(F.coalesce(F.col(text), F.lit(""))).alias("key"))
+    return keyed.join(found, "key", "left")
 
 
 def remove_repeats(docs: DataFrame, text: str = "text", length: int = 200) -> DataFrame:
@@ -307,8 +309,8 @@ def remove_repeats(docs: DataFrame, text: str = "text", length: int = 200) -> Da
     def cut(texts: pd.Series, found: pd.Series) -> pd.Series:
         return pd.Series([_kept(t, s, length)[2].decode("utf-8", "ignore") for t, s in zip(texts, found)], dtype=object)
 
-    kept = _with_starts(docs, text, length).withColumn(text, cut(F.col(text), F.col("_starts")))
-    return kept.select(*[F.col(f"`{c}`") for c in docs.columns])
+    kept = _with_starts(docs, text, length).select("row", cut("text", "starts").alias("kept"))
+    return kept.select(*[F.col("kept").alias(c) if c == text else F.col(f"row.`{c}`") for c in docs.columns])
 
 
 def repeat_digests(docs: DataFrame, text: str = "text", doc_id: str = "doc_id", length: int = 200) -> DataFrame:
@@ -325,4 +327,4 @@ def repeat_digests(docs: DataFrame, text: str = "text", doc_id: str = "doc_id",
         return pd.DataFrame(rows, columns=["n_bytes", "n_removed", "n_spans", "kept_sha256"])
 
     rows = docs.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text"))
-    return _with_starts(rows, "text", length).select("doc_id", of("text", "_starts").alias("d")).select("doc_id", "d.*")
+    return _with_starts(rows, "text", length).select("row.doc_id", of("text", "starts").alias("d")).select("doc_id", "d.*")
