@@ -13,36 +13,22 @@ from pyspark.sql import functions as F
 MIN_SIDE = 300
 MAX_SIDE = 1000
 
-# First eight bytes of every PNG file, as hex.
-PNG_SIGNATURE = "89504E470D0A1A0A"
-# Header line of a text payload, matched on the hex of its bytes: ASCII digits, a space, digits, newline.
-_HEADER_HEX = r"^((?:3[0-9])+)20((?:3[0-9])+)0A"
-_HEADER_BYTES = 48
-
-
 def _col(c) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-def _hex_digits_to_int(g: Column) -> Column:
-    return F.when(g != "", F.decode(F.unhex(g), "US-ASCII").try_cast("bigint"))
-
-
 def image_size(b) -> Column:
-    """``struct<width:int, height:int>`` from the bytes, null when undecodable.
+    """``struct<width:int, height:int>`` from a payload's first line, null when undecodable.
 
-    Sides must be positive integers that fit an int.
+    The line is ``<width> <height>``, positive integers that fit an int, and
+    ends in a newline. Bytes after it are never decoded.
     """
     b = _col(b)
-    head = F.hex(F.substring(b, 1, _HEADER_BYTES))
-    is_png = head.startswith(PNG_SIGNATURE)
-    png_w = F.conv(F.hex(F.substring(b, 17, 4)), 16, 10).try_cast("bigint")
-    png_h = F.conv(F.hex(F.substring(b, 21, 4)), 16, 10).try_cast("bigint")
-    txt_w = _hex_digits_to_int(F.regexp_extract(head, _HEADER_HEX, 1))
-    txt_h = _hex_digits_to_int(F.regexp_extract(head, _HEADER_HEX, 2))
-    w = F.when(is_png, png_w).otherwise(txt_w)
-    h = F.when(is_png, png_h).otherwise(txt_h)
-    ok = (w > 0) & (h > 0) & (w <= 2147483647) & (h <= 2147483647)
+    line = F.substring_index(b.cast("string"), "\n", 1)
+    side = lambda i: F.regexp_extract(line, r"\A([0-9]+) ([0-9]+)\z", i).try_cast("bigint")
+    w, h = side(1), side(2)
+    ended = F.length(line.cast("binary")) < F.length(b)
+    ok = ended & (w > 0) & (h > 0) & (w <= 2147483647) & (h <= 2147483647)
     return F.when(ok, F.struct(w.cast("int").alias("width"), h.cast("int").alias("height")))
 
 
@@ -70,11 +56,11 @@ def fit_within(width, height, max_side: int = MAX_SIDE) -> Column:
 def payload_body_lines(b) -> Column:
     """Non-empty lines of a text payload's body after the size header, in order.
 
-    Missing or undecodable bytes give an empty array.
+    Missing or undecodable bytes give an empty array; bytes of the body that are
+    not UTF-8 become U+FFFD.
     """
     b = _col(b)
-    text = F.decode(b, "UTF-8")
-    first_nl = F.instr(text, "\n")
-    body = F.substring(text, first_nl + 1, 1 << 30)
+    text = F.make_valid_utf8(b.cast("string"))
+    body = F.substring(text, F.instr(text, "\n") + 1, F.length(text))
     lines = F.filter(F.split(body, "\n"), lambda x: x != "")
     return F.when(image_size(b).isNotNull(), lines).otherwise(F.array().cast("array<string>"))

@@ -25,15 +25,16 @@ def distinct_corpus(raw: DataFrame) -> DataFrame:
 
 def gate_pages(raw: DataFrame, min_side: int = I.MIN_SIDE) -> DataFrame:
     """Per page: header size, whether it can be read, and why not."""
-    d = distinct_corpus(raw).withColumn("_size", I.image_size("image_bytes"))
+    d = select_corpus(raw).withColumn("_size", I.image_size("image_bytes"))
     reason = I.gate_reason("image_bytes", F.col("_size"), min_side)
-    return d.select(
+    sizes = d.select(
         "doc_id",
         F.col("_size.width").alias("width"),
         F.col("_size.height").alias("height"),
         reason.isNull().alias("eligible"),
         reason.alias("reason"),
     )
+    return one_per_key(sizes, ["doc_id"])  # after the images are reduced to sizes, so none is shuffled
 
 
 def fit_pages(raw: DataFrame, min_side: int = I.MIN_SIDE, max_side: int = I.MAX_SIDE) -> DataFrame:
@@ -60,5 +61,5 @@ def payload_text(raw: DataFrame) -> DataFrame:
     For corpora stored as text payloads this is the page's recognised text
     without any model.
     """
-    d = distinct_corpus(raw)
-    return d.select("doc_id", T.join_lines(I.payload_body_lines("image_bytes")).alias("text"))
+    texts = select_corpus(raw).select("doc_id", T.join_lines(I.payload_body_lines("image_bytes")).alias("text"))
+    return one_per_key(texts, ["doc_id"])

@@ -13,16 +13,17 @@ def test_fit_within(spark):
 
 def test_gate(spark):
     png = bytes.fromhex("89504E470D0A1A0A0000000D49484452") + (640).to_bytes(4, "big") + (480).to_bytes(4, "big")
-    rows = [(None,), (b"",), (b"\xff\xfe garbage",), (b"299 1000\nx",), (b"300 300\nx",), (b"0 500\nx",), (png,)]
+    long = b"0" * 60 + b"640 480\nx"
+    rows = [(None,), (b"",), (b"\xff\xfe garbage",), (b"299 1000\nx",), (b"300 300\nx",), (b"0 500\nx",), (png,), (long,), (b"640 480",)]
     df = spark.createDataFrame(rows, "b binary")
     got = [r[0] for r in df.select(I.gate_reason("b")).collect()]
-    assert got == ["no_bytes", "no_bytes", "undecodable", "too_small", None, "undecodable", None]
+    assert got == ["no_bytes", "no_bytes", "undecodable", "too_small", None, "undecodable", "undecodable", None, "undecodable"]
     sizes = [r[0] for r in df.select(I.image_size("b")).collect()]
-    assert (sizes[6]["width"], sizes[6]["height"]) == (640, 480)
+    assert (sizes[7]["width"], sizes[7]["height"]) == (640, 480)
 
 
 def test_payload_lines(spark):
-    df = spark.createDataFrame([(b"400 400\nline one\n\nline two",), (b"no header",)], "b binary")
+    df = spark.createDataFrame([(b"400 400\nline one\n\nline two",), (b"no header",), (b"9 9\na\xff\nb",), (b"\x89PNG\xff",)], "b binary")
     got = [r[0] for r in df.select(I.payload_body_lines("b")).collect()]
-    assert got == [["line one", "line two"], []]
-    assert df.select(F.lit(1)).count() == 2
+    assert got == [["line one", "line two"], [], ["a\ufffd", "b"], []]
+    assert df.select(F.lit(1)).count() == 4
