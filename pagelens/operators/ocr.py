@@ -6,7 +6,7 @@ arrive in any order, and rows equal in ``(doc_id, run_at)`` are copies.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pagelens.functions import text as T
@@ -37,6 +37,19 @@ def latest_runs(runs: DataFrame) -> DataFrame:
     return latest.select("doc_id", "r.run_at", "r.engine", "r.text_ocr")
 
 
+def run_value(runs: DataFrame, value: Column, name: str) -> DataFrame:
+    """A value of each distinct run, computed before copies are dropped, so only it is shuffled."""
+    require_columns(runs, ["doc_id", "run_at"], "ocr runs")
+    return one_per_key(runs.select("doc_id", "run_at", value.alias(name)), ["doc_id", "run_at"])
+
+
+def page_value(runs: DataFrame, value: Column, name: str) -> DataFrame:
+    """A value of each page's latest run, computed before the latest is found, so only it is shuffled."""
+    require_columns(runs, RUN_COLUMNS, "ocr runs")
+    latest = runs.groupBy("doc_id").agg(F.max(F.struct("run_at", "engine", value.alias(name))).alias("r"))
+    return latest.select("doc_id", f"r.{name}")
+
+
 def page_texts(runs: DataFrame) -> DataFrame:
     """``doc_id, text_ocr`` of each page's latest run."""
     return latest_runs(runs).select("doc_id", "text_ocr")
@@ -44,32 +57,32 @@ def page_texts(runs: DataFrame) -> DataFrame:
 
 def clean_run_texts(runs: DataFrame) -> DataFrame:
     """Every distinct run with its cleaned text (trim, collapse, blank short, cut long)."""
-    return distinct_runs(runs).select("doc_id", "run_at", T.clean_ocr_text("text_ocr").alias("text_clean"))
+    return run_value(runs, T.clean_ocr_text("text_ocr"), "text_clean")
 
 
 def run_error_flags(runs: DataFrame) -> DataFrame:
     """Every distinct run flagged when its text is an engine error marker."""
-    return distinct_runs(runs).select("doc_id", "run_at", T.has_ocr_error("text_ocr").alias("is_error"))
+    return run_value(runs, T.has_ocr_error("text_ocr"), "is_error")
 
 
 def run_status(runs: DataFrame) -> DataFrame:
     """Every distinct run classified as ``Error``, ``Empty`` or ``OK``."""
-    return distinct_runs(runs).select("doc_id", "run_at", T.ocr_status("text_ocr").alias("status"))
+    return run_value(runs, T.ocr_status("text_ocr"), "status")
 
 
 def page_snippets(runs: DataFrame) -> DataFrame:
     """A display snippet of each page's OCR text."""
-    return page_texts(runs).select("doc_id", T.snippet("text_ocr").alias("snippet"))
+    return page_value(runs, T.snippet("text_ocr"), "snippet")
 
 
 def embedding_inputs(runs: DataFrame) -> DataFrame:
     """The text an encoder sees for each page: null when blank, else the first 512 characters."""
-    return page_texts(runs).select("doc_id", T.embedding_input("text_ocr").alias("embed_text"))
+    return page_value(runs, T.embedding_input("text_ocr"), "embed_text")
 
 
 def quality_counts(runs: DataFrame) -> DataFrame:
     """Pages by the status of their latest OCR text: always ``OK``, ``Empty``, ``Error``."""
-    status = page_texts(runs).select(T.ocr_status("text_ocr").alias("status"))
+    status = page_value(runs, T.ocr_status("text_ocr"), "status")
     counts = status.agg(*[F.count_if(F.col("status") == s).alias(s) for s in STATUSES])
     return fixed_rows(counts, STATUSES, "status", "pages")
 
@@ -85,7 +98,7 @@ def length_profile(runs: DataFrame) -> DataFrame:
         .when(n <= 20000, "801-20000")
         .otherwise("20001+")
     )
-    b = page_texts(runs).select(bucket.alias("bucket"))
+    b = page_value(runs, bucket, "bucket")
     counts = b.agg(*[F.count_if(F.col("bucket") == lab).alias(lab) for lab in LENGTH_BUCKETS])
     return fixed_rows(counts, LENGTH_BUCKETS, "bucket", "pages")
 
