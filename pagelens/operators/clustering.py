@@ -177,7 +177,8 @@ def cluster_page_vectors(pages: DataFrame, k: int = 60, max_rounds: int = 20) ->
     return assign_clusters(v, centres).select("doc_id", "cluster")
 
 
-def _probes(queries: DataFrame, centres: np.ndarray, nprobe: int) -> DataFrame:
+def _probes(queries: DataFrame, centres: np.ndarray, nprobe: int, sizes: np.ndarray, least: int) -> DataFrame:
+    """The lists each query is scored against: its nearest ``nprobe``, and more until they hold ``least`` pages."""
     ship_package()
     k, width = centres.shape
     unit = centres / np.maximum(np.linalg.norm(centres, axis=1, keepdims=True), 1e-12)
@@ -188,10 +189,11 @@ def _probes(queries: DataFrame, centres: np.ndarray, nprobe: int) -> DataFrame:
             valid = rb.column("valid").to_numpy(zero_copy_only=False)
             scores = x @ unit.T
             order = np.argsort(-scores, axis=1, kind="stable")
+            enough = (np.cumsum(sizes[order], axis=1) < least).sum(axis=1) + 1
             ids, cl = [], []
             qid = rb.column("id").to_pylist()
             for i in range(len(qid)):
-                picks = order[i, :nprobe] if valid[i] else np.arange(k)
+                picks = order[i, : max(nprobe, enough[i])] if valid[i] else np.arange(k)
                 ids.extend([qid[i]] * (len(picks) + 1))
                 cl.extend(picks.tolist() + [-1])
             yield pa.RecordBatch.from_arrays(
@@ -220,7 +222,7 @@ def approx_top_k_pages(
     about the square root of the page count, at most ``max_lists``); each
     query is scored exactly, by the same kernel as the exact search, against
     the pages of its nearest lists only: at least ``n_probe`` lists (default 8)
-    and enough lists to hold about ``min_candidates`` pages (default ``24 k``).
+    and enough lists to hold ``min_candidates`` pages by their real sizes (default ``24 k``).
     Pages without a valid vector sit in a list every query probes, and a
     query without a valid vector probes every list, so their exact scores are
     never missed. Returned similarities are exact scores of returned pairs.
@@ -239,17 +241,20 @@ def approx_top_k_pages(
     if n_lists is None:
         n_lists = max(1, min(max_lists, math.ceil(math.sqrt(n_valid))))
     min_candidates = 24 * k if min_candidates is None else min_candidates
-    by_size = math.ceil(min_candidates * n_lists / max(1, n_valid))
-    n_probe = min(n_lists, max(8 if n_probe is None else n_probe, by_size))
+    n_probe = min(n_lists, 8 if n_probe is None else n_probe)
     centres = fit_kmeans(train, n_lists, train_rounds)
     listed = assign_clusters(valid, centres, "id").unionByName(
         pv.where(~V.is_valid("embedding")).withColumn("cluster", F.lit(-1))
     )
-    probed = qv.join(_probes(qv, centres, n_probe), "id")
+    listed = listed.persist()
+    sizes_of = np.zeros(n_lists, np.int64)
+    for row in listed.where("cluster >= 0").groupBy("cluster").agg(F.countDistinct("id").alias("n")).collect():
+        sizes_of[row["cluster"]] = row["n"]
+    probed = qv.join(_probes(qv, centres, n_probe, sizes_of[: len(centres)], min_candidates), "id")
     # A valid query probes n_probe lists plus the shared one, any other query every list.
     q_valid = int(q_stats["v"] or 0)
     stats = (
-        q_valid * (n_probe + 1) + (int(q_stats["n"] or 0) - q_valid) * (n_lists + 1),
+        q_valid * (min(n_lists, n_probe + math.ceil(min_candidates * n_lists / max(1, n_valid))) + 1) + (int(q_stats["n"] or 0) - q_valid) * (n_lists + 1),
         max(1, int(q_stats["w"] or 0)),
         int(p_stats["n"] or 0),
         max(1, int(p_stats["w"] or 0)),

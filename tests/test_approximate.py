@@ -108,3 +108,14 @@ def test_approx_distinct_within_bound(spark):
     got = VQ.approx_distinct_ids({"x": df}).first().approx_distinct
     assert abs(got - 7919) <= 0.05 * 7919
     assert math.isfinite(got)
+
+
+def test_small_lists_near_a_query_still_fill_the_answer(spark):
+    # One far list holds nearly all pages; the lists near the query hold one page each.
+    rng = np.random.default_rng(2)
+    far = [(f"f{i}", "m", [1.0, *(rng.normal(size=2) * 0.001).tolist()]) for i in range(300)]
+    near = [(f"n{i}", "m", [-0.2, float(np.cos(i)), float(np.sin(i))]) for i in range(9)]
+    schema = "doc_id string, model string, embedding array<float>"
+    pages = spark.createDataFrame(far + near, schema)
+    queries = spark.createDataFrame([("q", "m", [-0.5, 0.8, 0.1])], schema.replace("doc_id", "query_id"))
+    assert K.approx_top_k_pages(queries, pages, k=10, n_lists=10, n_probe=2).count() == 10
