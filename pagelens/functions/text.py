@@ -101,6 +101,8 @@ def split_label(c) -> Column:
 
 
 def to_number(c) -> Column:
-    """Lenient number: trimmed text to double; null, blank, junk and NaN give null."""
-    parsed = trim_ws(_col(c).cast("string")).try_cast("double")
+    """Lenient number: trimmed decimal text to double; null, blank, junk and NaN give null."""
+    text = trim_ws(_col(c).cast("string"))
+    decimal = text.rlike(r"(?i)\A[+-]?(([0-9]+\.?[0-9]*|\.[0-9]+)(e[+-]?[0-9]+)?|inf(inity)?)\z")
+    parsed = F.when(decimal, text.try_cast("double"))
     return F.when(F.isnan(parsed), F.lit(None).cast("double")).otherwise(parsed)

@@ -47,9 +47,12 @@ def norm(v) -> Column:
 
 
 def l2_normalize(v) -> Column:
-    """Scale to unit length; zero vectors stay zero, NaN spreads to every value."""
+    """Scale to unit length; zero vectors stay zero, NaN spreads to every value.
+
+    Null values stay null and don't count towards the length.
+    """
     v = _col(v)
-    n = F.greatest(norm(v), F.lit(NORM_FLOOR))
+    n = F.greatest(norm(F.filter(v, lambda x: x.isNotNull())), F.lit(NORM_FLOOR))
     return F.transform(v, lambda x: (x.cast("double") / n).cast("float"))
 
 

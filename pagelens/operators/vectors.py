@@ -89,7 +89,7 @@ def unreachable_judgements(raw_judgements: DataFrame, corpus: DataFrame, pages:
     return j.select("query_id", "doc_id", reason.alias("reason")).where(F.col("reason").isNotNull())
 
 
-def approx_distinct_ids(sources: dict[str, DataFrame], rsd: float = 0.02) -> DataFrame:
+def approx_distinct_ids(sources: dict[str, DataFrame], rsd: float = 0.01) -> DataFrame:
     """HyperLogLog++ estimate of distinct values per named single-column frame."""
     parts = [
         df.agg(F.approx_count_distinct(df.columns[0], rsd).alias("approx_distinct")).select(
