@@ -12,18 +12,6 @@ _WORDS, _PAIR = 32, (1 << 32) | 1
 _LOW = (1 << 32) - 1
 
 
-def paragraph_features(text: Column) -> Column:
-    """Per paragraph (line): its hash, and the hashes of its neighbouring word pairs."""
-
-    def of(paragraph: Column) -> Column:
-        words = F.split(paragraph, " ")
-        after = F.slice(words, 2, F.greatest(F.size(words), F.lit(1)))
-        pairs = F.zip_with(words, after, lambda a, b: F.xxhash64(a, b))
-        return F.struct(F.xxhash64(paragraph, F.lit(1)).alias("one"), F.xxhash64(paragraph, F.lit(2)).alias("two"), pairs.alias("pairs"))
-
-    return F.transform(F.split(text, "\n"), of)
-
-
 def fingerprint_sums(rows: DataFrame, keys: list[str], text: str) -> DataFrame:
     """One row per key: ``fingerprint``, an array of longs, each the sum over all paragraphs modulo a power of two.
 
@@ -32,10 +20,15 @@ def fingerprint_sums(rows: DataFrame, keys: list[str], text: str) -> DataFrame:
     their order doesn't matter, and the fingerprint of a text with a paragraph
     more or less is the old one plus or minus that paragraph's own.
     """
-    paragraphs = rows.select(*keys, F.explode(paragraph_features(F.col(text))).alias("p"))
+    paragraphs = rows.select(*keys, F.explode(F.split(text, "\n")).alias("p"))
+    words = F.split("p", " ")
+    neighbours = F.arrays_zip(words.alias("a"), F.slice(words, 2, F.size(words)).alias("b"))
+    hashes = [F.xxhash64("p", F.lit(1)).alias("one"), F.xxhash64("p", F.lit(2)).alias("two")]
+    pairs = paragraphs.select(*keys, *hashes, F.posexplode(neighbours).alias("at", "w")).select(
+        *keys, "at", "one", "two", F.xxhash64("w.a", "w.b").alias("h")
+    )
     exact = [F.when(F.col("at") == 0, x) for x in _halves("one") + _halves("two")]
     lanes = [F.shiftrightunsigned("h", k).bitwiseAND(F.lit(_PAIR)) for k in range(_WORDS)]
-    pairs = paragraphs.select(*keys, "p.one", "p.two", F.posexplode("p.pairs").alias("at", "h"))
     sums = [F.sum(x) for x in exact + lanes] + [F.count("*")]
     return pairs.groupBy(*keys).agg(F.array(*[F.coalesce(s, F.lit(0)) for s in sums[:4]], *sums[4:]).alias("fingerprint")).select(
         *keys, F.transform("fingerprint", lambda x, i: F.when(i < 4, x.bitwiseAND(F.lit(_LOW))).otherwise(x)).alias("fingerprint")
