@@ -173,6 +173,37 @@ def text_drift(runs: DataFrame) -> DataFrame:
     ).withColumn("length_change", F.col("latest_length") - F.col("previous_length"))
 
 
+def edit_distances(runs: DataFrame) -> DataFrame:
+    """Per page run at least twice: the character edit distance between its previous and latest text.
+
+    Null text counts as empty. Close texts need only a narrow band of the
+    distance table, so the bound is widened step by step until it holds.
+    """
+    pairs = _latest_and_previous(runs).select(
+        "doc_id", F.coalesce("p.text_ocr", F.lit("")).alias("a"), F.coalesce("latest_text", F.lit("")).alias("b")
+    )
+    bounds = "array(16, 256, 4096, 65536, 2147483647)"
+    return pairs.selectExpr("doc_id", f"aggregate({bounds}, -1, (d, most) -> if(d >= 0, d, levenshtein(a, b, most))) AS edit_distance")
+
+
+def recover_texts(corpus: DataFrame, runs: DataFrame) -> DataFrame:
+    """Every corpus page with its latest good run, so that a failed rerun never hides an earlier text.
+
+    ``state`` is ``current`` if the latest run is good, ``recovered`` if only
+    an earlier one is, ``failed`` if none is and ``never_run`` without runs.
+    """
+    good = F.when(T.ocr_status("text_ocr") == "OK", F.struct("run_at", "engine", "text_ocr"))
+    pages = runs.groupBy("doc_id").agg(F.max(good).alias("good"), F.max("run_at").alias("latest"), F.lit(True).alias("was_run"))
+    state = (
+        F.when(F.col("was_run").isNull(), "never_run")
+        .when(F.col("good").isNull(), "failed")
+        .when(F.col("good.run_at").eqNullSafe(F.col("latest")), "current")
+        .otherwise("recovered")
+    )
+    ids = corpus.select(F.col("id").alias("doc_id")).distinct()
+    return ids.join(pages, "doc_id", "left").select("doc_id", "good.run_at", "good.engine", "good.text_ocr", state.alias("state"))
+
+
 def merge_latest(current: DataFrame, batch: DataFrame) -> DataFrame:
     """Merge a batch of runs into a per-page latest-run table.
 

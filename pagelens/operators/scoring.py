@@ -172,6 +172,25 @@ class _Side:
         return side
 
 
+def _products(qm: np.ndarray, pm: np.ndarray, q_lens: np.ndarray, p_lens: np.ndarray) -> np.ndarray:
+    """Dot products over the shorter length of each pair.
+
+    Padding with zeros gives just that, except for rows with infinite values,
+    which are multiplied again without their padding.
+    """
+    with np.errstate(invalid="ignore"):
+        s = qm @ pm.T
+        for i in np.flatnonzero(np.isinf(qm).any(axis=1)):
+            for n in np.unique(p_lens):
+                short = min(n, q_lens[i])
+                s[i, p_lens == n] = pm[p_lens == n, :short] @ qm[i, :short]
+        for j in np.flatnonzero(np.isinf(pm).any(axis=1)):
+            for n in np.unique(q_lens):
+                short = min(n, p_lens[j])
+                s[q_lens == n, j] = qm[q_lens == n, :short] @ pm[j, :short]
+    return s
+
+
 def _score_chunks(q: _Side, p: _Side, mode: str, k, threshold, q_chunk: int, p_chunk: int):
     """Per query id and page id, the best score, filtered by mode; one triple of arrays per chunk."""
     if len(q.ids) == 0 or len(p.ids) == 0:
@@ -184,7 +203,9 @@ def _score_chunks(q: _Side, p: _Side, mode: str, k, threshold, q_chunk: int, p_c
         p_loc = p.starts[(p.starts >= a) & (p.starts < b)] - a
         ud = p.ids[a:b][p_loc]
         for c, d in zip(qb[:-1], qb[1:]):
-            s = (qm[c:d] @ pm[a:b].T).astype(np.float32)
+            s = _products(qm[c:d], pm[a:b], q.lens[c:d], p.lens[a:b])
+            if mode != "threshold":  # a threshold is compared before rounding
+                s = s.astype(np.float32)
             invalid = (q.bad[c:d, None] < p.lens[None, a:b]) | (p.bad[None, a:b] < q.lens[c:d, None])
             if invalid.any():
                 s[invalid] = np.nan

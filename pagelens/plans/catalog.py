@@ -205,6 +205,22 @@ def ocr_text_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
     return O.text_drift(_runs(spark, tables_dir))
 
 
+def ocr_text_edit_distance(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Re-run pages: character edit distance between the previous and the latest text."""
+    return O.edit_distances(_runs(spark, tables_dir))
+
+
+def recover_ocr_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every corpus page's latest good text; also writes the good texts and the pages to run again."""
+    out = work_dir(spark, "recovered_texts")
+    S.write_table(O.recover_texts(table(spark, tables_dir, "corpus_pages"), _runs(spark, tables_dir)), f"{out}/pages")
+    pages = spark.read.parquet(f"{out}/pages")
+    good = F.col("state").isin("current", "recovered")
+    S.write_table(pages.where(good).select("doc_id", "text_ocr"), f"{out}/ocr")
+    S.write_table(pages.where(~good).select("doc_id", "state"), f"{out}/queue")
+    return pages
+
+
 def upsert_ocr_reruns(spark: SparkSession, tables_dir: str, batches: int = 4) -> DataFrame:
     """Merge the logged runs, in arrival batches, into a per-page latest-run table."""
     runs = _runs(spark, tables_dir).select(*O.RUN_COLUMNS)
@@ -454,6 +470,26 @@ def retrieve_top10_and_evaluate(spark: SparkSession, tables_dir: str) -> DataFra
     return J.retrieval_job(_qv(spark, tables_dir), _pv(spark, tables_dir), table(spark, tables_dir, "judgements"), out).frame
 
 
+def keyword_search_and_evaluate(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Keyword search over whole page texts: results and metrics written, results returned."""
+    return J.keyword_job(
+        _runs(spark, tables_dir), table(spark, tables_dir, "search_queries"), table(spark, tables_dir, "judgements"), work_dir(spark, "keyword_search"), TOP_K
+    ).frame
+
+
+def fused_search_and_evaluate(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Vector and keyword search fused into one top 10 per query, and compared with both."""
+    return J.fused_job(
+        _qv(spark, tables_dir),
+        _pv(spark, tables_dir),
+        _runs(spark, tables_dir),
+        table(spark, tables_dir, "search_queries"),
+        table(spark, tables_dir, "judgements"),
+        work_dir(spark, "fused_search"),
+        TOP_K,
+    ).frame
+
+
 # Reports --------------------------------------------------------------------
 
 

@@ -347,9 +347,34 @@ SQL["duplicate_page_pairs"] = """WITH v AS (
     AND list_bool_and(list_transform(embedding, lambda x: x IS NOT NULL AND isfinite(x)))
     AND sqrt(list_sum(list_transform(embedding, lambda x: x::DOUBLE * x::DOUBLE))) > 0),
 s AS (SELECT a.doc_id AS doc_a, b.doc_id AS doc_b,
-        list_sum(list_transform(range(1, least(len(a.e), len(b.e)) + 1), lambda i: a.e[i]::DOUBLE * b.e[i]::DOUBLE))::FLOAT AS sim
+        list_sum(list_transform(range(1, least(len(a.e), len(b.e)) + 1), lambda i: a.e[i]::DOUBLE * b.e[i]::DOUBLE)) AS sim
       FROM v a JOIN v b ON a.doc_id < b.doc_id)
-SELECT doc_a, doc_b, max(sim) AS similarity FROM s WHERE sim >= 0.95 GROUP BY 1, 2"""
+SELECT doc_a, doc_b, max(sim)::FLOAT AS similarity FROM s WHERE sim >= 0.95 GROUP BY 1, 2"""
 SQL["resume_ocr_after_stop"] = SQL["ocr_corpus_pages"]
 SQL["stream_ocr_quality_counts"] = SQL["ocr_quality_counts"]
 SQL["stream_ocr_new_pages"] = SQL["ocr_corpus_pages"]
+SQL["recover_ocr_texts"] = f"""WITH runs AS (SELECT *, {_status('text_ocr')} = 'OK' AS good FROM (SELECT DISTINCT doc_id, run_at, engine, text_ocr FROM ocr_runs)),
+best AS (SELECT * FROM runs WHERE good QUALIFY row_number() OVER (PARTITION BY doc_id ORDER BY run_at DESC) = 1),
+last AS (SELECT doc_id, max(run_at) AS latest FROM runs GROUP BY doc_id)
+SELECT c.doc_id, b.run_at, b.engine, b.text_ocr,
+       CASE WHEN l.doc_id IS NULL THEN 'never_run' WHEN b.doc_id IS NULL THEN 'failed' WHEN b.run_at = l.latest THEN 'current' ELSE 'recovered' END AS state
+FROM (SELECT DISTINCT id AS doc_id FROM corpus_pages) c LEFT JOIN best b ON b.doc_id = c.doc_id LEFT JOIN last l ON l.doc_id = c.doc_id"""
+
+
+def _terms(c: str) -> str:
+    return f"list_transform(regexp_extract_all(coalesce({c}, ''), '[\\pL\\p{{Nd}}]+'), lambda x: lower(x))"
+
+
+SQL["keyword_search_and_evaluate"] = f"""WITH {LATEST},
+pages AS (SELECT * FROM (SELECT doc_id, {_terms('text_ocr')} AS terms FROM latest) WHERE len(terms) > 0),
+tf AS (SELECT doc_id, length, term, count(*) AS f FROM (SELECT doc_id, len(terms) AS length, unnest(terms) AS term FROM pages) GROUP BY ALL),
+df AS (SELECT term, count(*) AS n FROM tf GROUP BY term),
+total AS (SELECT count(*) AS pages, avg(len(terms)) AS mean_length FROM pages),
+asked AS (SELECT DISTINCT id AS query_id, unnest({_terms('text')}) AS term FROM search_queries),
+scored AS (
+  SELECT query_id, doc_id, sum(ln(1 + (pages - n + 0.5) / (n + 0.5)) * 2.2 * f / (f + 1.2 * (0.25 + 0.75 * length / mean_length)))::FLOAT AS score
+  FROM asked JOIN tf USING (term) JOIN df USING (term), total GROUP BY ALL),
+top AS (SELECT *, row_number() OVER (PARTITION BY query_id ORDER BY score DESC, doc_id) AS rank FROM scored QUALIFY rank <= 10),
+relevant AS (SELECT DISTINCT query_id, corpus_id AS doc_id FROM judgements WHERE score > 0)
+SELECT t.query_id, t.rank::INTEGER AS rank, t.doc_id, t.score, (r.doc_id IS NOT NULL)::INTEGER AS is_relevant
+FROM top t LEFT JOIN relevant r ON r.query_id = t.query_id AND r.doc_id = t.doc_id"""

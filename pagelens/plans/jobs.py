@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from pagelens.operators import evaluation as E
 from pagelens.operators import inference as INF
+from pagelens.operators import keywords as KW
 from pagelens.operators import layout as L
 from pagelens.operators import ocr as O
 from pagelens.operators import reports as R
@@ -108,6 +109,59 @@ def retrieval_job(
     return JobResult(metrics, counts, {f"mean_precision_at_{k}": mean})
 
 
+def _write_metrics(hits: DataFrame, path: str, k: int) -> float | None:
+    """Write Precision@k of judged hits; returns the unweighted mean."""
+    obs = Observation(f"precision_{uuid.uuid4().hex[:8]}")
+    S.write_table(E.precision_at_k(hits, k).observe(obs, F.avg(f"precision_at_{k}").alias("mean")), path)
+    return obs.get["mean"]
+
+
+def _marked(results: DataFrame, judgements: DataFrame) -> DataFrame:
+    relevant = E.relevant_pairs(judgements).select("query_id", "doc_id", F.lit(1).alias("is_relevant"))
+    return results.join(relevant, ["query_id", "doc_id"], "left").fillna(0, ["is_relevant"])
+
+
+def keyword_job(runs: DataFrame, queries: DataFrame, judgements: DataFrame, out_dir: str, k: int = 10, depth: int | None = None) -> JobResult:
+    """Keyword search over every page's latest text: best ``k`` pages per query, judged, with Precision@k.
+
+    Writes ``page_terms``, ``ranking`` (down to ``depth``, by default ``k``),
+    ``results`` and ``metrics`` under ``out_dir``.
+    """
+    spark = runs.sparkSession
+    S.write_table(O.page_value(runs, KW.terms("text_ocr"), "terms"), f"{out_dir}/page_terms")
+    ranking = KW.keyword_top_k(queries, spark.read.parquet(f"{out_dir}/page_terms"), max(k, depth or k))
+    S.write_table(ranking, f"{out_dir}/ranking")
+    top = spark.read.parquet(f"{out_dir}/ranking").where(F.col("rank") <= k)
+    S.write_table(_marked(top, judgements).select("query_id", "rank", "doc_id", "score", "is_relevant"), f"{out_dir}/results")
+    results = spark.read.parquet(f"{out_dir}/results")
+    mean = _write_metrics(results, f"{out_dir}/metrics", k)
+    log.info("mean precision@%d by keywords: %s", k, mean)
+    return JobResult(results, figures={f"mean_precision_at_{k}": mean})
+
+
+def fused_job(
+    query_vectors: DataFrame, page_vectors: DataFrame, runs: DataFrame, queries: DataFrame, judgements: DataFrame, out_dir: str, k: int = 10, depth: int = 100
+) -> JobResult:
+    """Vector and keyword search fused into one top ``k`` per query, with the mean Precision@k of all three.
+
+    Each ranking enters with its best ``depth`` pages. Writes ``results``,
+    ``metrics`` and the three means as ``comparison`` under ``out_dir``.
+    """
+    spark = runs.sparkSession
+    means = {"keyword": keyword_job(runs, queries, judgements, f"{out_dir}/keyword", k, depth).figures[f"mean_precision_at_{k}"]}
+    S.write_table(RT.top_k_pages(query_vectors, page_vectors, depth), f"{out_dir}/vector/ranking")
+    vector = spark.read.parquet(f"{out_dir}/vector/ranking")
+    means["vector"] = _write_metrics(_marked(vector.where(F.col("rank") <= k), judgements), f"{out_dir}/vector/metrics", k)
+    fused = KW.fuse_rankings(vector, spark.read.parquet(f"{out_dir}/keyword/ranking"), k)
+    columns = ["query_id", "rank", "doc_id", "score", "vector_rank", "keyword_rank", "is_relevant"]
+    S.write_table(_marked(fused, judgements).select(*columns), f"{out_dir}/results")
+    results = spark.read.parquet(f"{out_dir}/results")
+    means["fused"] = _write_metrics(results, f"{out_dir}/metrics", k)
+    S.write_table(spark.createDataFrame(list(means.items()), "ranking string, mean_precision double"), f"{out_dir}/comparison", 1)
+    log.info("mean precision@%d: %s", k, means)
+    return JobResult(results, figures=means)
+
+
 def _fingerprint_cols(df: DataFrame) -> list:
     row_hash = F.xxhash64(*[F.col(c) for c in df.columns]).cast("decimal(20,0)")
     return [F.count(F.lit(1)).alias("rows"), F.sum(row_hash).alias("hash")]
@@ -222,18 +276,19 @@ def resume_ocr(
     most the batch in flight and no page is ever written twice.
     """
     spark = corpus.sparkSession
+    schema = INF.ocr_pages(corpus, decoder, recognizer_factory, **kw).schema
     added = 0
     for b in range(batches):
         todo = corpus
-        if _exists(spark, out_path):
-            done = spark.read.parquet(out_path).select(F.col("doc_id").alias("id"))
+        if _exists(spark, out_path):  # a stopped first write leaves a folder without files
+            done = spark.read.schema(schema).parquet(out_path).select(F.col("doc_id").alias("id"))
             todo = corpus.join(done, "id", "left_anti")
         part = todo.where(F.pmod(F.xxhash64("id"), F.lit(batches)) == b)
         out = INF.ocr_pages(part, decoder, recognizer_factory, **kw)
         obs = Observation(f"ocr_batch_{b}_{uuid.uuid4().hex[:8]}")
         out.observe(obs, F.count(F.lit(1)).alias("rows")).write.mode("append").parquet(out_path)
         added += int(obs.get["rows"])
-    return JobResult(spark.read.parquet(out_path), {"added": added})
+    return JobResult(spark.read.schema(schema).parquet(out_path), {"added": added})
 
 
 def embed_texts_job(df: DataFrame, id_col: str, text_col: str, encoder_factory, out_path: str, out_id: str, **kw) -> JobResult:
