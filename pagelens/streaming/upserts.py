@@ -130,10 +130,13 @@ def append_new_pages(
     """Process each key once: a stateful dedupe drops keys seen in earlier batches.
 
     ``process`` turns a micro-batch of new rows into output rows (an OCR or
-    retrieval stage); its output is written per batch.
+    retrieval stage); its output is written per batch. The rows are dealt to
+    as many tasks as the session runs at once, however few partitions hold
+    the stream's state.
     """
+    tasks = stream.sparkSession.sparkContext.defaultParallelism
     fresh = stream.dropDuplicates([key])
-    return _start(fresh, table, checkpoint, "append", transform=process, **kw)
+    return _start(fresh, table, checkpoint, "append", transform=lambda batch: process(batch.repartition(tasks, key)), **kw)
 
 
 def read_appended(spark: SparkSession, table: str) -> DataFrame:
