@@ -168,8 +168,10 @@ def extract_main_text(pages: DataFrame, html: str = "html", url: str = "url", pa
     elements = runs.select("row", host, F.explode(F.array_distinct(F.flatten("within"))).alias("element"))
     sizes = runs.groupBy(host).agg(F.count("*").alias("pages"))
     seen = elements.groupBy("host", "element").agg(F.count("*").alias("n")).where(F.col("n") >= least)
-    template = seen.join(sizes, "host").where(F.col("n") >= share * F.col("pages")).select("host", "element")
-    gone = elements.join(template, ["host", "element"]).groupBy("row").agg(F.collect_set("element").alias("gone"))
+    template = seen.join(sizes, "host").where(F.col("n") >= share * F.col("pages"))
+    # At most 1 / share times a page's elements for each host. As a stored table its size is known
+    # before the join, so Spark leaves the texts where they are if it can broadcast the templates.
+    gone = stored(template.groupBy("host").agg(F.collect_set("element").alias("gone")), "page_templates")
     kept = F.transform(
         F.filter(
             F.arrays_zip("texts", "within"),
@@ -178,4 +180,4 @@ def extract_main_text(pages: DataFrame, html: str = "html", url: str = "url", pa
         lambda r: r["texts"],
     )
     text = F.trim(F.regexp_replace(F.array_join(kept, " "), r"(?U)\s+", " ")).alias("text")
-    return runs.join(gone, "row", "left").select("page_id", "url", text).withColumn("n_chars", F.length("text").cast("long"))
+    return runs.withColumn("host", host).join(gone, "host", "left").select("page_id", "url", text).withColumn("n_chars", F.length("text").cast("long"))
