@@ -41,8 +41,8 @@ class Ids:
     """Ids of texts under a byte-level BPE file of the ``tokenizers`` library, as little-endian 32-bit bytes.
 
     The file's vocabulary runs in ``tiktoken``, which merges in the order of
-    the ids and is several times as fast. The strings of special tokens are
-    ordinary text.
+    the ids and is several times as fast. Texts are first split at the file's
+    added tokens, which have one id each, as that library does by default.
     """
 
     def __init__(self, file: str):
@@ -50,15 +50,23 @@ class Ids:
 
         with open(file, encoding="utf-8") as f:
             spec = json.load(f)
-        special = {t["content"] for t in spec["added_tokens"]}
+        if any(t["lstrip"] or t["rstrip"] or t["single_word"] for t in spec["added_tokens"]):
+            raise ValueError(f"{file}: added tokens that depend on the text around them are not supported")
+        self.added = {t["content"]: np.array([t["id"]], "<u4").tobytes() for t in spec["added_tokens"]}
+        longest_first = sorted(self.added, key=len, reverse=True)
+        self.split = re.compile(f"({'|'.join(map(re.escape, longest_first)) or '(?!)'})").split
         letters = byte_letters()
-        ranks = {bytes(map(letters.__getitem__, t)): i for t, i in spec["model"]["vocab"].items() if t not in special}
+        ranks = {bytes(map(letters.__getitem__, t)): i for t, i in spec["model"]["vocab"].items() if t not in self.added}
         self.any, self.single = (
             tiktoken.Encoding(name, pat_str=split, mergeable_ranks=ranks, special_tokens={})
             for name, split in (("any", _SPLIT), ("single", _SPLIT_SINGLE))
         )
 
     def __call__(self, text: str) -> bytes:
+        parts = self.split(text)
+        return b"".join(self.added[part] if i % 2 else self._ordinary(part) for i, part in enumerate(parts))
+
+    def _ordinary(self, text: str) -> bytes:
         coder = self.any if _several_spaces(text) else self.single
         return np.array(coder.encode_ordinary(text), "<u4").tobytes()
 

@@ -114,9 +114,9 @@ def test_ids_equal_the_tokenizers_library():
     from tokenizers import Tokenizer
 
     library = Tokenizer.from_file(tokenizer_file("byte_bpe_50k.json"))
-    library.encode_special_tokens = True
     ids = ids_of(tokenizer_file("byte_bpe_50k.json"))
-    for t in [t for t in ODD if t] + [prose(random.Random(2), 200, "de")]:
+    marked = ["a<|endoftext|>b", "a  <|endoftext|>  b <|endoftext|><|endoftext|>", "<|endoftext|", "<|<|endoftext|>"]
+    for t in [t for t in ODD if t] + marked + [prose(random.Random(2), 200, "de")]:
         assert np.frombuffer(ids(t), "<u4").tolist() == library.encode(t, add_special_tokens=False).ids
 
 
