@@ -18,6 +18,8 @@ from pagelens.llm.common import joined_groups, stored
 _ANCHOR = 48
 #: Bytes hashed at a time, and bytes indexed at a time.
 _CHUNK, _BLOCK = 1 << 22, 1 << 20
+#: Bits that hold a position beside its hash.
+_PLACE_BITS = 24
 _PRIME = np.uint64(0x9E3779B97F4A7C15)
 _SEPARATOR = 0xFF  # not a byte of UTF-8
 
@@ -33,6 +35,27 @@ def _joined(a: np.ndarray, b: np.ndarray) -> np.ndarray:
     return mixed ^ mixed >> np.uint64(32)
 
 
+def _anchors(hashed: np.ndarray, width: int) -> np.ndarray:
+    """From every position on, where the smallest of ``width`` hashes is, the first of equals.
+
+    Position and hash share 64 bits, so this goes in windows of less than
+    2^24 hashes that overlap by what a passage spans.
+    """
+    found, step = [], (1 << _PLACE_BITS) - width
+    low = np.uint64(_PLACE_BITS)
+    for first in range(0, len(hashed), step):
+        part = hashed[first : first + step + width - 1]
+        least = part >> low << low | np.arange(len(part), dtype=np.uint64)
+        span = 1
+        while 2 * span <= width:
+            least[:-span] = np.minimum(least[:-span], least[span:])
+            span *= 2
+        if width > span:
+            least[: span - width] = np.minimum(least[: span - width], least[width - span :])
+        found.append((least[:step] & np.uint64((1 << _PLACE_BITS) - 1)).astype(np.int64) + first)
+    return np.concatenate(found)
+
+
 def segments(texts: list[bytes], length: int) -> tuple[np.ndarray, ...]:
     """Cuts the starts of all ``length``-byte passages into segments by the anchor that a passage holds.
 
@@ -50,15 +73,7 @@ def segments(texts: list[bytes], length: int) -> tuple[np.ndarray, ...]:
     shift = lambda x, n: np.append(x[n:], np.zeros(min(n, len(x)), x.dtype))
     sixteen = _joined(eight, shift(eight, 8))
     hashed = _joined(_joined(sixteen, shift(sixteen, 16)), shift(sixteen, 32))
-    place = np.arange(len(raw), dtype=np.uint64)
-    least = hashed >> np.uint64(24) << np.uint64(24) | place
-    span, width = 1, length - _ANCHOR + 1
-    while 2 * span <= width:
-        least[:-span] = np.minimum(least[:-span], least[span:])
-        span *= 2
-    if width > span:
-        least[: span - width] = np.minimum(least[: span - width], least[width - span :])
-    anchor = (least & np.uint64((1 << 24) - 1)).astype(np.int64)
+    anchor = _anchors(hashed, length - _ANCHOR + 1)
     text = np.repeat(np.arange(len(texts)), sizes)
     valid = np.arange(len(raw)) + length <= ends[text]
     change = np.ones(len(raw), bool)

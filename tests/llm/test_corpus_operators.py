@@ -96,6 +96,15 @@ def test_repeats_go_byte_by_byte(docs):
     assert left.columns == docs.columns and left.count() == docs.count()
 
 
+def test_repeats_are_found_far_into_a_long_text(spark):
+    rng = np.random.default_rng(8)
+    letters = lambda n: rng.bytes(n // 2).hex()
+    passage = letters(600)
+    texts = [letters((1 << 24) + 4000) + passage + letters(1000), letters(300) + passage + letters(300)]
+    rows = repeat_digests(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
+    assert all(600 <= r.n_removed <= 604 and r.n_spans == 1 for r in rows)
+
+
 def test_pieces_equal_the_library(docs):
     model = tokenizer_file("piece_bpe_32k.model")
     library = piece_coder(model).library
