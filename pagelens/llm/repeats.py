@@ -18,6 +18,8 @@ from pagelens.llm.common import joined_groups, stored
 _ANCHOR = 48
 #: Bytes hashed at a time, and bytes indexed at a time.
 _CHUNK, _BLOCK = 1 << 22, 1 << 20
+#: Segments under one anchor from which on their passages are compared by hash, not in one index.
+_CROWD = 4096
 #: Bits that hold a position beside its hash.
 _PLACE_BITS = 24
 _PRIME = np.uint64(0x9E3779B97F4A7C15)
@@ -225,7 +227,9 @@ def repeated_starts(docs: DataFrame, text: str = "text", length: int = 200) -> D
     Passages meet by anchor (:func:`segments`). Equal segments are found by
     hash; of copies within a task, only the first two go on. Only
     segments that differ under one anchor, at the edges of copied passages and
-    around edits, are fetched as text and indexed.
+    around edits, are fetched as text and indexed. Under the anchor of a line
+    that very many texts hold in different surroundings, these are too many for
+    one index; there, each passage is hashed and the hashes are counted.
     """
     ship_package()
     body = F.coalesce(F.col(text), F.lit(""))
@@ -234,14 +238,14 @@ def repeated_starts(docs: DataFrame, text: str = "text", length: int = 200) -> D
     found = stored(texts.mapInPandas(_segment_rows(length), schema), "segments")
     order = Window.partitionBy("anchor").orderBy("content")
     before, after = F.lag("content").over(order), F.lead("content").over(order)
-    beside = found.where("not again").select("*", before.alias("c1"), after.alias("c2"))
+    size = F.count("*").over(order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
+    beside = found.where("not again").select("*", before.alias("c1"), after.alias("c2"), (size > _CROWD).alias("crowded"))
     same = F.coalesce(F.col("c1") == F.col("content"), F.lit(False)) | F.coalesce(F.col("c2") == F.col("content"), F.lit(False))
     other = F.coalesce(F.col("c1") != F.col("content"), F.lit(False)) | F.coalesce(F.col("c2") != F.col("content"), F.lit(False))
     judged = stored(
-        beside.select("key", "start", "count", "anchor", same.alias("whole"), other.alias("compare")).where("whole or compare"), "judged"
+        beside.select("key", "start", "count", "anchor", "crowded", same.alias("whole"), other.alias("compare")).where("whole or compare"), "judged"
     )
     whole = judged.where("whole").select("key", "start", "count").union(found.where("again").select("key", "start", "count"))
-    wanted = judged.where("compare").groupBy("key").agg(F.collect_set(F.struct("start", "count", "anchor", "whole")).alias("s"))
 
     def cut(frames: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         done: set[int] = set()  # copies of a text come to the same task and are cut once
@@ -264,9 +268,42 @@ def repeated_starts(docs: DataFrame, text: str = "text", length: int = 200) -> D
             for _, part in frame.groupby(block.to_numpy()):
                 yield _edges(part.reset_index(drop=True), length)
 
-    one = texts.join(wanted, "key").mapInPandas(cut, "key long, start int, count int, anchor long, whole boolean, bytes binary")
-    edges = one.repartition("anchor").sortWithinPartitions("anchor").mapInPandas(compare, "key long, start int, count int")
-    return whole.union(edges)
+    def fetched(rows: DataFrame) -> DataFrame:
+        wanted = rows.groupBy("key").agg(F.collect_set(F.struct("start", "count", "anchor", "whole")).alias("s"))
+        return texts.join(wanted, "key").mapInPandas(cut, "key long, start int, count int, anchor long, whole boolean, bytes binary")
+
+    few = fetched(judged.where("compare and not crowded"))
+    edges = few.repartition("anchor").sortWithinPartitions("anchor").mapInPandas(compare, "key long, start int, count int")
+    crowds = judged.where("compare and crowded")
+    if crowds.isEmpty():
+        return whole.union(edges)
+    schema = "key long, start int, whole boolean, passage long"
+    passages = stored(fetched(crowds).mapInPandas(_passage_rows(length), schema), "passages")
+    repeated = passages.groupBy("passage").agg(F.count("*").alias("n")).where("n > 1").select("passage")
+    one_by_one = passages.where("not whole").join(repeated, "passage", "left_semi").select("key", "start", F.lit(1).alias("count"))
+    return whole.union(edges).union(one_by_one)
+
+
+def _passage_rows(length: int):
+    """The hash of every passage of the segments, one row each."""
+
+    def rows(frames: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for frame in frames:
+            for i in range(0, len(frame), 4096):
+                part = frame.iloc[i : i + 4096]
+                counts = part["count"].to_numpy()
+                hashes = (xxhash.xxh3_64_intdigest(raw[k : k + length]) for raw, n in zip(part["bytes"], counts) for k in range(n))
+                total = int(counts.sum())
+                yield pd.DataFrame(
+                    {
+                        "key": part["key"].to_numpy().repeat(counts),
+                        "start": part["start"].to_numpy().repeat(counts) + np.arange(total) - (counts.cumsum() - counts).repeat(counts),
+                        "whole": part["whole"].to_numpy().repeat(counts),
+                        "passage": np.fromiter(hashes, np.uint64, total).view(np.int64),
+                    }
+                )
+
+    return rows
 
 
 def _edges(rows: pd.DataFrame, length: int) -> pd.DataFrame:

@@ -11,6 +11,7 @@ import pytest
 import xxhash
 from pyspark.sql import functions as F
 
+from pagelens.llm import repeats
 from pagelens.llm.common import remainder_of_id, tokenizer_file
 from pagelens.llm.components import connected_components
 from pagelens.llm.dialogue import rotate_perspectives
@@ -79,7 +80,13 @@ def test_run_length_index_finds_longest_matches():
         assert length == max((common(s[i:], o) for o in others), default=0) or strings.count(s) > 1
 
 
-def test_repeats_go_byte_by_byte(docs):
+@pytest.mark.parametrize("crowd", [4096, 8])
+def test_repeats_go_byte_by_byte(docs, monkeypatch, crowd):
+    monkeypatch.setattr(repeats, "_CROWD", crowd)
+    line = prose(random.Random(9), 20)[:90]  # shorter than a passage, in different surroundings
+    rng = random.Random(10)
+    rows = [(1000 + i, prose(rng, 40) + line + (" the same end" if i % 3 else "") + prose(rng, 40), "k", 1, None) for i in range(40)]
+    docs = docs.union(docs.sparkSession.createDataFrame(rows, DOCS))
     n = 100
     texts = [(r.doc_id, (r.text or "").encode()) for r in docs.collect()]
     seen = Counter(t[i : i + n] for _, t in texts for i in range(len(t) - n + 1))
