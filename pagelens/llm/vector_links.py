@@ -136,11 +136,22 @@ def links_in_shard(graph: Graph, exact: np.ndarray, queries: np.ndarray, least:
 
 
 def audited_beam(graph: Graph, exact: np.ndarray, least: float, recall: float, beam: int = 24, sample: int = 256) -> int:
-    """A beam width that finds a share ``recall`` of the links of sampled rows, doubled until it does."""
-    rows = np.random.default_rng(3).permutation(len(exact))[:sample]
-    truth = int((exact[rows] @ exact.T >= least).sum())
+    """A beam width that finds a share ``recall`` of the links of sampled rows, doubled until it does.
+
+    Rows are drawn until ``sample`` of them have links to other rows, or none is left.
+    """
+    order = np.random.default_rng(3).permutation(len(exact))
+    rows, truth, step = np.empty(0, np.int64), 0, max(1, min(_BATCH, 20_000_000 // len(exact)))
+    for i in range(0, len(order), step):
+        part = order[i : i + step]
+        part = part[(graph.vectors[part] @ graph.vectors.T >= least - 1e-5).sum(axis=1) > 1]
+        linked = exact[part] @ exact.T >= least
+        linked[np.arange(len(part)), part] = False
+        rows, truth = np.append(rows, part[linked.any(axis=1)]), truth + int(linked.sum())
+        if len(rows) >= sample:
+            break
     while beam < len(exact):
-        if sum(len(a) for a, _ in links_in_shard(graph, exact, exact[rows], least, beam)) >= recall * truth:
+        if sum(int((rows[q] != other).sum()) for q, other in links_in_shard(graph, exact, exact[rows], least, beam)) >= recall * truth:
             break
         beam *= 2
     return beam

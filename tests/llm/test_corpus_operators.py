@@ -22,7 +22,7 @@ from pagelens.llm.packing import Plan, cut, ids_of, pack_documents, plan
 from pagelens.llm.pieces import decode_pieces, encode_pieces, piece_coder, piece_digests
 from pagelens.llm.repeats import RunLengthIndex, remove_repeats, repeat_digests
 from pagelens.llm.simhash import fingerprint, simhash_components
-from pagelens.llm.vector_links import link_vectors
+from pagelens.llm.vector_links import Graph, audited_beam, link_vectors
 from pagelens.llm.web_text import extract_main_text
 
 # All texts here are made up for the tests.
@@ -183,6 +183,26 @@ def test_vector_links_equal_brute_force(spark):
     assert all(linked[i, [j for j in got if j < len(vectors) and got[j].component_id == got[i].component_id]].any() for i in range(0, 700, 50))
 
 
+def test_beams_widen_for_rare_links():
+    rng = np.random.default_rng(6)
+    vectors = rng.normal(size=(1000, 32))
+    vectors[:10] = vectors[10:20] + 0.01 * rng.normal(size=(10, 32))
+    unit = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+
+    class Narrow(Graph):
+        """Finds nothing but the vector itself with a beam under 96."""
+
+        def search(self, queries, beam):
+            close = queries @ self.vectors.T
+            by = np.argsort(-close, axis=1)[:, :beam]
+            close = np.take_along_axis(close, by, 1)
+            if beam < 96:
+                close[:, 1:] = -9
+            return by, close
+
+    assert audited_beam(Narrow(unit), unit, 0.9, 0.99) == 96
+
+
 def test_languages_are_recognised_and_odd_texts_rejected(spark):
     rng = random.Random(3)
     rows = [(i, prose(rng, 60, lang), lang, 0.5) for i, lang in enumerate(["en", "de"] * 150)]
