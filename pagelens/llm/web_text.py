@@ -8,7 +8,6 @@ from html import unescape
 
 import pandas as pd
 import xxhash
-from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -130,48 +129,49 @@ def parse_page(html: str) -> list[tuple[str, list[int]]]:
     return [(text, hashes) for text, main, hashes in runs if main or not only_main]
 
 
-def extract_main_text(pages: DataFrame, html: str = "html", url: str = "url", page_id: str = "page_id", least: int = 3, share: float = 0.02) -> DataFrame:
+def extract_main_text(pages: DataFrame, html: str = "html", url: str = "url", page_id: str = "page_id", least: int = 3) -> DataFrame:
     """``page_id``, ``url``, ``text`` and ``n_chars`` of every page.
 
     Menus, headers, footers, sidebars, notices, adverts, forms, scripts, styles
     and comments go by their tags, classes and roles. Elements are hashed with
-    all they hold, and one found on at least ``least`` pages of a host and
-    ``share`` of them is template and goes too, except for the article itself
-    and its flowing text, which sites quote and syndicate. White space becomes
-    single spaces; character references are decoded.
+    all they hold, and one found on at least ``least`` pages of a host is
+    template and goes too, except for the article itself and its flowing text,
+    which sites quote and syndicate. Pages with the same text count as one, so
+    copies of a page don't make a template of its story.
+    White space becomes single spaces; character references are decoded.
 
     A null or empty page has an empty text. Pages without a host in their
-    address count as one host. Repeated rows stay, and count as pages.
+    address count as one host. Repeated rows stay.
     """
     ship_package()
 
     def parsed(frames: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        row = TaskContext.get().partitionId() << 40
         for frame in frames:
             runs = [parse_page(h or "") for h in frame["html"]]
             yield pd.DataFrame(
                 {
-                    "row": range(row, row + len(frame)),
                     "page_id": frame["page_id"],
                     "url": frame["url"],
+                    "page": [_digest(h or "") for h in frame["html"]],
+                    "body": [_digest(" ".join("".join(t for t, _ in r).split())) for r in runs],
                     "texts": [[t for t, _ in r] for r in runs],
                     "within": [[h for _, h in r] for r in runs],
                 }
             )
-            row += len(frame)
 
     kind = pages.schema[page_id].dataType.simpleString()
     source = pages.select(F.col(page_id).alias("page_id"), F.col(url).alias("url"), F.col(html).alias("html"))
-    schema = f"row long, page_id {kind}, url string, texts array<string>, within array<array<long>>"
-    runs = stored(source.mapInPandas(parsed, schema), "page_runs")
+    schema = f"page_id {kind}, url string, page long, body long, texts array<string>, within array<array<long>>"
     host = F.lower(F.regexp_extract(F.coalesce("url", F.lit("")), r"^[a-zA-Z][a-zA-Z0-9+.-]*://([^/?#]*)", 1)).alias("host")
-    elements = runs.select("row", host, F.explode(F.array_distinct(F.flatten("within"))).alias("element"))
-    sizes = runs.groupBy(host).agg(F.count("*").alias("pages"))
-    seen = elements.groupBy("host", "element").agg(F.count("*").alias("n")).where(F.col("n") >= least)
-    template = seen.join(sizes, "host").where(F.col("n") >= share * F.col("pages"))
-    # At most 1 / share times a page's elements for each host. As a stored table its size is known
-    # before the join, so Spark leaves the texts where they are if it can broadcast the templates.
-    gone = stored(template.groupBy("host").agg(F.collect_set("element").alias("gone")), "page_templates")
+    # Pages are parsed once for their elements and again for their texts, which takes less than storing the texts between.
+    runs = source.mapInPandas(parsed, schema).withColumn("host", host)
+    held = stored(runs.select("host", "page", "body", F.array_distinct(F.flatten("within")).alias("elements")), "page_elements")
+    elements = held.select("host", "page", "body", F.explode("elements").alias("element"))
+    seen = elements.groupBy("host", "element").agg(F.count_distinct("body").alias("n")).where(F.col("n") >= least)
+    # As stored tables their sizes are known before the joins, so Spark leaves the larger side where it is if it can.
+    template = stored(seen.select("host", "element"), "page_templates")
+    found = elements.join(template, ["host", "element"], "left_semi")
+    gone = stored(found.groupBy("host", "page").agg(F.collect_set("element").alias("gone")), "page_template_elements")
     kept = F.transform(
         F.filter(
             F.arrays_zip("texts", "within"),
@@ -180,4 +180,8 @@ def extract_main_text(pages: DataFrame, html: str = "html", url: str = "url", pa
         lambda r: r["texts"],
     )
     text = F.trim(F.regexp_replace(F.array_join(kept, " "), r"(?U)\s+", " ")).alias("text")
-    return runs.withColumn("host", host).join(gone, "host", "left").select("page_id", "url", text).withColumn("n_chars", F.length("text").cast("long"))
+    return runs.join(gone, ["host", "page"], "left").select("page_id", "url", text).withColumn("n_chars", F.length("text").cast("long"))
+
+
+def _digest(text: str) -> int:
+    return xxhash.xxh3_64_intdigest(text.encode("utf-8", "replace")) - (1 << 63)

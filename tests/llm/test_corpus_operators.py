@@ -261,6 +261,16 @@ def test_main_text_leaves_page_furniture_and_templates(spark):
     assert all(text.startswith(f"Story {i} & more") and "our other site" not in text and "Share" not in text for i, text in sorted(got)[:6])
 
 
+def test_copies_of_a_page_keep_their_text_and_rare_templates_go(spark):
+    inside = "<article><h1>Head</h1><div>The story</div><ul><li>One</li></ul></article>"
+    without = "<div>Another story<table><tr><td>cell</td></tr></table></div>"
+    promo = "<section>Read our other site</section>"
+    rows = [(1, inside)] * 5 + [(2, without)] * 5 + [(3, f"{promo}<p>Story {i}</p>") for i in range(4)] + [(4, f"<p>Page {i}</p>") for i in range(300)]
+    pages = spark.createDataFrame([(i, "http://a.org/x", h) for i, h in rows], "page_id long, url string, html string")
+    got = sorted((r.page_id, r.text) for r in extract_main_text(pages).where("page_id < 4").collect())
+    assert got == [(1, "Head The story One")] * 5 + [(2, "Another story cell")] * 5 + [(3, f"Story {i}") for i in range(4)]
+
+
 def test_empty_tables(spark, docs):
     none = docs.where("false")
     part = remainder_of_id("doc_id", 10)
