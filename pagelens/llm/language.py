@@ -14,6 +14,8 @@ from pagelens._workers import ship_package
 
 _BUCKETS = 1 << 16
 _PAD = b"\x20" * 4
+#: What the mean log frequency of a text's subwords may lack by chance, times the root of their number.
+_LEEWAY = 6.0
 
 
 def subwords(text: str) -> np.ndarray:
@@ -32,27 +34,63 @@ class LanguageModel:
     ``table`` holds each bucket's embedding already multiplied by the output
     layer, which gives the same scores. ``temperature`` calibrates the
     probabilities and ``least`` is the confidence under which a text is rejected.
+
+    ``usual`` holds each bucket's log frequency per language. A text whose
+    subwords have a mean under ``familiar`` in every language is in none of
+    them and rejected too, however clearly it is nearest to one; short texts
+    have leeway for chance.
     """
 
     languages: list[str]
     table: np.ndarray
     bias: np.ndarray
+    usual: np.ndarray
+    familiar: float = -np.inf
     temperature: float = 1.0
     least: float = 0.0
 
-    def scores(self, text: str) -> np.ndarray:
-        found, total = subwords(text), np.zeros(len(self.languages))
+    def __post_init__(self):
+        self.both = np.concatenate([self.table, self.usual], axis=1)
+
+    def scores(self, text: str) -> tuple[np.ndarray, bool]:
+        """Class scores, and whether the text looks like one in a known language."""
+        found, total = subwords(text), np.zeros(2 * len(self.languages))
         for i in range(0, len(found), 1 << 18):
-            total += self.table[found[i : i + (1 << 18)]].sum(axis=0, dtype=np.float64)
-        return total / len(found) + self.bias
+            total += self.both[found[i : i + (1 << 18)]].sum(axis=0, dtype=np.float64)
+        score, usual = np.split(total / len(found), 2)
+        return score + self.bias, bool(usual.max() + _LEEWAY / len(found) ** 0.5 >= self.familiar)
 
     def predict(self, text: str | None) -> tuple[str, float, bool]:
         """Language, confidence and whether to reject the text; ``und`` for a text without letters."""
         if not text or not any(map(str.isalpha, text)):
             return "und", 0.0, True
-        p = softmax(self.scores(text) / self.temperature)
+        scores, familiar = self.scores(text)
+        p = softmax(scores / self.temperature)
         best = int(p.argmax())
-        return self.languages[best], float(p[best]), bool(p[best] < self.least)
+        return self.languages[best], float(p[best]), bool(p[best] < self.least) or not familiar
+
+
+def familiarity(counted: list[tuple[np.ndarray, np.ndarray]], labels: np.ndarray, languages: int, held: np.ndarray, rejected: float) -> tuple[np.ndarray, float]:
+    """Log frequencies of subwords per language, and the mean under which a text is in none of them.
+
+    Each held text stands for its own language, and against all others for one
+    that was never learnt. The limit lies between the two kinds, nearer to the
+    known ones as other languages may be closer relatives, and never where more
+    than a share ``rejected`` of held texts in a known language is under it.
+    """
+    seen = np.full((_BUCKETS, languages), 0.5)
+    for (bucket, n), label in zip((counted[i] for i in np.flatnonzero(~held)), labels[~held]):
+        seen[bucket, label] += n
+    usual = np.log(seen / seen.sum(axis=0)).astype(np.float32)
+    if not held.any():
+        return usual, -np.inf
+    means = np.array([n @ usual[bucket] / n.sum() for bucket, n in (counted[i] for i in np.flatnonzero(held))])
+    own = np.arange(languages) == labels[held][:, None]
+    clean = float(np.quantile(means[own], rejected))
+    if languages < 2:
+        return usual, clean
+    foreign = float(np.quantile(np.where(own, -np.inf, means).max(axis=1), 0.99))
+    return usual, min(clean, (3 * clean + foreign) / 4)
 
 
 def softmax(scores: np.ndarray) -> np.ndarray:
@@ -65,17 +103,20 @@ def train(texts: list[str], labels: list[str], width: int = 16, steps: int = 24_
 
     Every fifth text is held back: on those, the temperature with the best
     likelihood is chosen, and the confidence that only a share ``rejected`` of
-    rightly recognised texts stay under.
+    rightly recognised texts stay under. :func:`familiarity` sets the limit for
+    texts in other languages.
     """
-    languages = sorted(set(labels))
+    languages = sorted(set(labels)) or ["und"]
+    counted = [np.unique(subwords(t), return_counts=True) for t in texts]
+    numbers = np.array([languages.index(y) for y in labels], np.int64)
+    usual, familiar = familiarity(counted, numbers, len(languages), np.arange(len(texts)) % 5 == 4, rejected)
     if len(languages) < 2:
-        return LanguageModel(languages or ["und"], np.zeros((_BUCKETS, max(1, len(languages))), np.float32), np.zeros(max(1, len(languages))))
+        return LanguageModel(languages, np.zeros((_BUCKETS, 1), np.float32), np.zeros(1), usual, familiar)
     rng = np.random.default_rng(seed)
     embedding = rng.uniform(-1, 1, (_BUCKETS, width)).astype(np.float32) / width
     output = rng.normal(0, width**-0.5, (width, len(languages))).astype(np.float32)
     bias = np.zeros(len(languages), np.float32)
-    counted = [np.unique(subwords(t), return_counts=True) for t in texts]
-    rows = [(b, (n / n.sum()).astype(np.float32), languages.index(y)) for (b, n), y in zip(counted, labels)]
+    rows = [(b, (n / n.sum()).astype(np.float32), y) for (b, n), y in zip(counted, numbers)]
     held = [r for i, r in enumerate(rows) if i % 5 == 4] or rows
     learnt = [r for i, r in enumerate(rows) if i % 5 != 4]
     epochs = -(-steps // max(1, len(learnt)))
@@ -101,7 +142,7 @@ def train(texts: list[str], labels: list[str], width: int = 16, steps: int = 24_
     best = sure.max(axis=1)[sure.argmax(axis=1) == right]
     # Never above one and a half times an even guess, however sure the model is of most texts.
     least = min(1.5 / len(languages), float(np.quantile(best, rejected))) if len(best) else 0.0
-    return LanguageModel(languages, table, bias, temperature, least)
+    return LanguageModel(languages, table, bias, usual, familiar, temperature, least)
 
 
 def fit_languages(docs: DataFrame, labelled: Column, text: str = "text", lang: str = "lang", doc_id: str = "doc_id", most: int = 4000, characters: int = 2000) -> LanguageModel:

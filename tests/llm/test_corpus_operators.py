@@ -214,6 +214,17 @@ def test_languages_are_recognised_and_odd_texts_rejected(spark):
     assert all((found[i].lang_pred, found[i].score, found[i].rejected) == ("und", 0.0, True) for i in (900, 901))
 
 
+def test_texts_in_a_language_never_learnt_are_rejected(spark):
+    rng = random.Random(5)
+    known = [(i, prose(rng, 60, lang), lang) for i, lang in enumerate(["en", "de"] * 150)]
+    other = ["".join(rng.choices(["kka", "ssa", "yö", "tta", "nen", " "], k=150)) for _ in range(20)]
+    junk = ["".join(rng.choices("abcdefghijklmnopqrstuvwxyz ", k=400)) for _ in range(20)]
+    docs = spark.createDataFrame(known + [(1000 + i, t, None) for i, t in enumerate(other + junk)], "doc_id long, text string, lang string")
+    found = identify_languages(docs, fit_languages(docs, F.lit(True))).collect()
+    assert all(r.rejected for r in found if r.doc_id >= 1000)
+    assert sum(r.rejected for r in found if r.doc_id < 1000) <= 3
+
+
 def test_scores_add_up_and_beat_single_words(docs):
     part = remainder_of_id("doc_id", 10)
     rows = score_texts(docs, part != 0, part == 1).collect()
