@@ -4,10 +4,14 @@ from __future__ import annotations
 
 import os
 from collections.abc import Callable, Iterable, Iterator
+from itertools import islice
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from pagelens.session import work_dir
 
@@ -41,6 +45,19 @@ def tokenizer_file(name: str, folder: str | None = None) -> str:
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
 
 
+def text_runs(texts: list[str], most: int = 1 << 20) -> Iterator[list[str]]:
+    """The texts in order, in runs of about ``most`` characters, so that what is made of a run at once stays small."""
+    run, size = [], 0
+    for text in texts:
+        run.append(text)
+        size += len(text)
+        if size >= most:
+            yield run
+            run, size = [], 0
+    if run:
+        yield run
+
+
 class Remembered:
     """Answers of a function on strings, kept for strings seen before.
 
@@ -48,7 +65,7 @@ class Remembered:
     emptied once it holds ``most`` strings, which bounds it and changes no answer.
     """
 
-    def __init__(self, answer: Callable[[list[str]], list], most: int = 600_000):
+    def __init__(self, answer: Callable[[list[str]], list], most: int = 300_000):
         self.answer, self.most, self.known = answer, most, {}
 
     def __call__(self, groups: list[list[str]]) -> Iterator[list]:
@@ -60,6 +77,26 @@ class Remembered:
         return (list(map(self.known.__getitem__, group)) for group in groups)
 
 
+def row_type(longs: str, strings: str = "") -> StructType:
+    """A schema of long and then string columns; modules can make it without a session."""
+    fields = [StructField(name, LongType()) for name in longs.split()]
+    return StructType(fields + [StructField(name, StringType()) for name in strings.split()])
+
+
+def streamed_rows(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple]:
+    """The rows of Arrow batches one by one, with None for null."""
+    for batch in batches:
+        yield from zip(*(column.to_pylist() for column in batch.columns))
+
+
+def row_batches(rows: Iterable[tuple], schema: StructType, most: int = 4096) -> Iterator[pa.RecordBatch]:
+    """Rows gathered into Arrow batches of a Spark schema, ``most`` rows each."""
+    fields = to_arrow_schema(schema)
+    rows = iter(rows)
+    while run := list(islice(rows, most)):
+        yield pa.RecordBatch.from_arrays([pa.array(column, field.type) for column, field in zip(zip(*run), fields)], schema=fields)
+
+
 def joined_groups(frames: Iterable, key: str) -> Iterator:
     """Frames of rows sorted by ``key``, dealt anew so that no key is split between two frames."""
     import pandas as pd

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pagelens._workers import ship_package
-from pagelens.llm.common import Remembered
+from pagelens.llm.common import Remembered, text_runs
 
 _NORMAL, _UNKNOWN, _USER_DEFINED, _UNUSED, _BYTE = 1, 2, 4, 5, 6
 _SPACE = "▁"
@@ -173,8 +173,9 @@ class PieceCoder:
 
     def encode_written(self, texts: list[str]) -> Iterator[str]:
         """The ids of each text, joined by commas."""
-        coded = self.known([self.parts(_SPACE + t.replace(" ", _SPACE)) if t else [] for t in texts])
-        return map(",".join, coded)
+        for run in text_runs(texts):
+            coded = self.known([self.parts(_SPACE + t.replace(" ", _SPACE)) if t else [] for t in run])
+            yield from map(",".join, coded)
 
     def encode(self, text: str) -> list[int]:
         """The ids of a text."""

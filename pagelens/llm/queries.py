@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pagelens.llm.byte_pairs import byte_pair_digests
 from pagelens.llm.common import read_table, remainder_of_id, tokenizer_file
 from pagelens.llm.dialogue import rotate_perspectives
 from pagelens.llm.language import fit_languages, identify_languages
@@ -71,3 +72,8 @@ def page_main_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
 def piece_round_trip(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Digests of every document's SentencePiece ids and of the text decoded from them."""
     return piece_digests(read_table(spark, tables_dir, "documents"), tokenizer_file("piece_bpe_32k.model"))
+
+
+def byte_pair_round_trip(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Digests of every document's byte-level BPE ids and of the bytes decoded from them."""
+    return byte_pair_digests(read_table(spark, tables_dir, "documents"), tokenizer_file("byte_bpe_50k.tiktoken"))
