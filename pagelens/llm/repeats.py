@@ -17,7 +17,7 @@ from pagelens.llm.common import joined_groups, stored
 #: Bytes of the strings whose smallest hash in a passage decides where passages meet.
 _ANCHOR = 48
 #: Bytes hashed at a time, and bytes indexed at a time.
-_CHUNK, _BLOCK = 1 << 22, 1 << 20
+_CHUNK, _BLOCK = 1 << 20, 1 << 20
 #: Segments under one anchor from which on their passages are compared by hash, not in one index.
 _CROWD = 4096
 #: Bits that hold a position beside its hash.
@@ -201,7 +201,7 @@ def _segment_rows(length: int):
                 yield pd.DataFrame(
                     {"key": keys[part][text], "start": start, "count": count, "anchor": anchor, "content": content, "again": again}
                 )
-                if len(once) > 1_000_000:  # forgetting only leaves more rows to the shuffle
+                if len(once) > 200_000:  # forgetting only leaves more rows to the shuffle
                     once.clear()
                     twice.clear()
 
