@@ -45,7 +45,7 @@ def tokenizer_file(name: str, folder: str | None = None) -> str:
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
 
 
-def text_runs(texts: list[str], most: int = 1 << 20) -> Iterator[list[str]]:
+def text_runs(texts: list[str], most: int = 1 << 21) -> Iterator[list[str]]:
     """The texts in order, in runs of about ``most`` characters, so that what is made of a run at once stays small."""
     run, size = [], 0
     for text in texts:
@@ -65,7 +65,7 @@ class Remembered:
     emptied once it holds ``most`` strings, which bounds it and changes no answer.
     """
 
-    def __init__(self, answer: Callable[[list[str]], list], most: int = 300_000):
+    def __init__(self, answer: Callable[[list[str]], list], most: int = 600_000):
         self.answer, self.most, self.known = answer, most, {}
 
     def __call__(self, groups: list[list[str]]) -> Iterator[list]:

@@ -190,7 +190,7 @@ def prefix_trie(turns: DataFrame, conversations: DataFrame | None = None, conv:
     nodes = stored(dealt.sortWithinPartitions("path", "conv_id").select("path", "conv_id", "words").mapInArrow(finish, _SHARD), "prefix_nodes")
     top = _skeleton_nodes(nodes, shared).join(_skeleton_ends(nodes), "node", "left")
     least = top.select(F.col("node").alias("parent"), F.col("conv_id").alias("of_parent"))
-    rest = nodes.where("node is null").join(least, "parent", "left").withColumn("parent_conv_id", F.coalesce("parent_conv_id", "of_parent"))
+    rest = nodes.where("node is null").join(F.broadcast(least), "parent", "left").withColumn("parent_conv_id", F.coalesce("parent_conv_id", "of_parent"))
     columns = _NODE.split()
     nothing = F.sha2(F.lit("").cast("binary"), 256)
     return rest.select(*columns, F.col("ends").alias("ends_sha256")).unionByName(top.select(*columns, F.coalesce("ends_sha256", nothing).alias("ends_sha256")))
