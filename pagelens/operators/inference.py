@@ -2,8 +2,9 @@
 
 The caller passes small picklable objects; they run on the executors:
 
-* decoder: ``decode(data: bytes) -> image`` and ``resize(image, width, height) -> image``.
-  It may raise on bytes it cannot read.
+* decoder: ``decode(data: bytes) -> image``, ``size(image) -> (width, height)`` and
+  ``resize(image, width, height) -> image``. It may raise on bytes it cannot read.
+  :class:`pagelens.functions.png.PngDecoder` is one for PNG files.
 * recogniser factory: a callable returning an object with
   ``recognize(images: list) -> list[list[str]]``, one list of lines per image in
   reading order.
@@ -15,9 +16,14 @@ The caller passes small picklable objects; they run on the executors:
 
 Factories are called once per Python worker and the model is cached there. A
 model that fails to load fails the job; a batch that fails is retried row by
-row so one bad page never blanks the others. Gating and text cleaning stay
-native Spark expressions around the Python stage, and only the columns a
-model needs cross into Python, in Arrow batches that Spark bounds by bytes
+row so one bad page never blanks the others.
+
+All image models share one step (:func:`_with_images`): it decodes a page,
+gates it by size, shrinks it and hands the image to the model in the same
+task. Pixels never leave the task, and pages are not shuffled before it.
+Payloads that start with their size are gated natively before that, so small
+and unreadable ones never reach Python. Only the columns a model needs do, in
+Arrow batches that Spark bounds by bytes
 (``spark.sql.execution.arrow.maxBytesPerBatch``) as well as by rows.
 """
 
@@ -31,12 +37,15 @@ import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import IntegerType, StructField, StructType
 
 from pagelens._workers import ship_package
 from pagelens.functions import images as I
 from pagelens.functions import text as T
+from pagelens.operators.common import one_per_key
 from pagelens.operators.layout import flatten_regions, page_categories
-from pagelens.operators.pages import distinct_corpus
+from pagelens.operators.pages import select_corpus
 from pagelens.operators.queries import drop_blank_texts
 
 DEFAULT_BATCH = 32
@@ -59,19 +68,101 @@ def _batches(n: int, size: int) -> Iterator[tuple[int, int]]:
         yield a, min(n, a + size)
 
 
-def _recognize_all(recognizer, images: list) -> list[list[str] | None]:
-    """Recognise a batch; on failure retry one by one, marking failures None."""
+def _each(model: Callable[[list], Any], inputs: list) -> list:
+    """What the model gives for each input; after a failed batch they go one by one, and those that fail give None."""
     try:
-        out = recognizer.recognize(images)
-        return [list(x) if x is not None else [] for x in out]
+        return list(model(inputs))
     except Exception:
-        res: list[list[str] | None] = []
-        for img in images:
-            try:
-                res.append([str(x) for x in (recognizer.recognize([img])[0] or [])])
-            except Exception:
-                res.append(None)
-        return res
+        return [_each(model, [one])[0] if len(inputs) > 1 else None for one in inputs]
+
+
+def _prepared(decoder: Any, data: bytes, min_side: int, max_side: int | None) -> tuple[Any, list[int | None], str | None]:
+    """The decoded and shrunk image, its old and new sizes, and why there is none."""
+    try:
+        image = decoder.decode(data)
+        width, height = decoder.size(image)
+        if min(width, height) < min_side:
+            return None, [width, height, None, None], "too_small"
+        scale = 1.0 if max_side is None else min(max_side / max(width, height), 1.0)
+        new = int(width * scale), int(height * scale)
+        return image if new == (width, height) else decoder.resize(image, *new), [width, height, *new], None
+    except Exception:
+        return None, [None] * 4, "undecodable"
+
+
+def _with_images(
+    pages: DataFrame,
+    decoder: Any,
+    model_factory: Callable[[], Any],
+    use: Callable[[Any, list], Any],
+    found: str,
+    failed: str,
+    batch_size: int,
+    min_side: int = 1,
+    max_side: int | None = None,
+) -> DataFrame:
+    """``pages`` with what a model finds in each page's image, and why it finds nothing.
+
+    ``pages`` has ``image_bytes`` and ``reason``; rows that have a reason already
+    pass untouched. ``use(model, images)`` gives one answer per image, of the SQL
+    type ``found``. The other columns stay, and ``width``, ``height``,
+    ``new_width``, ``new_height``, ``found`` and ``reason`` are added. Pages whose
+    rows are copies are handled once per task if they have a ``doc_id``; later
+    copies leave no row.
+    """
+    ship_package()
+    packed = cloudpickle.dumps(model_factory)
+    kept = [f for f in pages.schema if f.name not in ("image_bytes", "reason")]
+    sides = ["width", "height", "new_width", "new_height"]
+    schema = StructType([*kept, *(StructField(c, IntegerType()) for c in sides), *StructType.fromDDL(f"found {found}, reason string")])
+    fields = to_arrow_schema(schema)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        model, seen = _model(packed), set()
+        for rb in batches:
+            if "doc_id" in rb.schema.names:
+                new = []
+                for i, doc in enumerate(rb.column("doc_id").to_pylist()):
+                    if doc not in seen:
+                        seen.add(doc)
+                        new.append(i)
+                rb = rb.take(pa.array(new, pa.int64()))
+            data, why = rb.column("image_bytes"), rb.column("reason").to_pylist()
+            sizes: list[list[int | None]] = [[None] * 4 for _ in why]
+            answers: list[Any] = [None] * len(why)
+            todo = [i for i, reason in enumerate(why) if reason is None]
+            for a, b in _batches(len(todo), batch_size):
+                images = {}
+                for i in todo[a:b]:
+                    image, sizes[i], why[i] = _prepared(decoder, data[i].as_py(), min_side, max_side)
+                    if why[i] is None:
+                        images[i] = image
+                for i, answer in zip(images, _each(lambda part: use(model, part), list(images.values())) if images else []):
+                    answers[i], why[i] = answer, failed if answer is None else None
+            made = [*([size[side] for size in sizes] for side in range(4)), answers, why]
+            columns = [*(rb.column(f.name) for f in kept), *(pa.array(c, fields.field(len(kept) + i).type) for i, c in enumerate(made))]
+            yield pa.RecordBatch.from_arrays(columns, schema=fields)
+
+    return pages.mapInArrow(run, schema)
+
+
+def _gated(raw: DataFrame, min_side: int, headers: bool) -> DataFrame:
+    """``doc_id``, ``image_bytes``, the ``header`` size and the ``reason`` that is plain before decoding.
+
+    Bytes of pages with a reason are left out.
+    """
+    pages = select_corpus(raw).withColumn("header", I.image_size("image_bytes") if headers else F.lit(None).cast("struct<width:int,height:int>"))
+    missing = F.when(F.col("image_bytes").isNull() | (F.length("image_bytes") == 0), F.lit("no_bytes"))
+    reason = I.gate_reason("image_bytes", F.col("header"), min_side) if headers else missing
+    return pages.select("doc_id", "header", F.when(reason.isNull(), F.col("image_bytes")).alias("image_bytes"), reason.alias("reason"))
+
+
+def _lines(recognizer: Any, images: list) -> list[list[str]]:
+    return [[str(line) for line in lines or []] for lines in recognizer.recognize(images)]
+
+
+def _vectors(encoder: Any, images: list) -> list[list[float]]:
+    return np.asarray(encoder.encode(images)).tolist()
 
 
 def ocr_pages(
@@ -81,63 +172,48 @@ def ocr_pages(
     batch_size: int = DEFAULT_BATCH,
     min_side: int = I.MIN_SIDE,
     max_side: int = I.MAX_SIDE,
+    headers: bool = True,
 ) -> DataFrame:
     """One cleaned OCR text row per distinct corpus page: ``doc_id, text_ocr, reason``.
 
     Reasons: ``no_bytes``, ``undecodable``, ``too_small``, ``ocr_failed`` and
     ``too_short`` (cleaning left nothing), each with text ``""``; null when
-    text was recognised. Pages are gated on their header size natively, and
-    only eligible pages' bytes go to Python, with their resize target.
+    text was recognised. With ``headers`` the images are payloads that start
+    with their size; without, they are image files, and the decoder tells it.
     """
-    ship_package()
-    packed = cloudpickle.dumps(recognizer_factory)
-    pages = distinct_corpus(raw).withColumn("_size", I.image_size("image_bytes"))
-    reason = I.gate_reason("image_bytes", F.col("_size"), min_side)
-    fit = I.fit_within(F.col("_size.width"), F.col("_size.height"), max_side)
-    staged = pages.select(
-        "doc_id",
-        reason.alias("gate"),
-        F.when(reason.isNull(), F.col("image_bytes")).alias("image_bytes"),
-        F.when(reason.isNull(), fit["width"]).alias("new_width"),
-        F.when(reason.isNull(), fit["height"]).alias("new_height"),
-    )
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        recognizer = _model(packed)
-        for rb in batches:
-            ids = rb.column("doc_id").to_pylist()
-            gate = rb.column("gate").to_pylist()
-            data = rb.column("image_bytes").to_pylist()
-            ws = rb.column("new_width").to_pylist()
-            hs = rb.column("new_height").to_pylist()
-            lines: list[list[str] | None] = [[] for _ in ids]
-            why: list[str | None] = list(gate)
-            todo = [i for i, g in enumerate(gate) if g is None]
-            for a, b in _batches(len(todo), batch_size):
-                idx, imgs = [], []
-                for i in todo[a:b]:
-                    try:
-                        imgs.append(decoder.resize(decoder.decode(data[i]), ws[i], hs[i]))
-                        idx.append(i)
-                    except Exception:
-                        why[i] = "undecodable"
-                for i, res in zip(idx, _recognize_all(recognizer, imgs) if imgs else []):
-                    if res is None:
-                        why[i] = "ocr_failed"
-                    else:
-                        lines[i] = res
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(ids, pa.string()), pa.array(lines, pa.list_(pa.string())), pa.array(why, pa.string())],
-                names=["doc_id", "lines", "reason"],
-            )
-
-    recognised = staged.mapInArrow(run, "doc_id string, lines array<string>, reason string")
-    text = T.clean_ocr_text(T.join_lines("lines"))
-    return recognised.select(
+    pages = _gated(raw, min_side, headers).drop("header")
+    read = _with_images(pages, decoder, recognizer_factory, _lines, "array<string>", "ocr_failed", batch_size, min_side, max_side)
+    text = T.clean_ocr_text(T.join_lines("found"))
+    texts = read.select(
         "doc_id",
         F.when(F.col("reason").isNull(), text).otherwise(F.lit("")).alias("text_ocr"),
         F.when(F.col("reason").isNull() & (text == ""), F.lit("too_short")).otherwise(F.col("reason")).alias("reason"),
     )
+    return one_per_key(texts, ["doc_id"])  # after the images are reduced to texts, so none is shuffled
+
+
+def prepare_images(
+    raw: DataFrame,
+    decoder: Any,
+    encoder_factory: Callable[[], Any] | None = None,
+    batch_size: int = DEFAULT_BATCH,
+    min_side: int = I.MIN_SIDE,
+    max_side: int = I.MAX_SIDE,
+    headers: bool = True,
+) -> DataFrame:
+    """Every page image decoded, gated, shrunk and handed to an encoder, one row per distinct page.
+
+    Returns ``doc_id, width, height, new_width, new_height, reason`` and, with an
+    encoder, ``features``: its vector for the prepared image. Reasons are
+    ``no_bytes``, ``undecodable``, ``too_small`` and ``encode_failed``. ``headers``
+    is as in :func:`ocr_pages`.
+    """
+    use = _vectors if encoder_factory else lambda _, images: [[]] * len(images)
+    pages = _gated(raw, min_side, headers)
+    done = _with_images(pages, decoder, encoder_factory or dict, use, "array<double>", "encode_failed", batch_size, min_side, max_side)
+    features = [F.col("found").alias("features")] if encoder_factory else []
+    old = [F.coalesce(side, f"header.{side}").alias(side) for side in ("width", "height")]
+    return one_per_key(done.select("doc_id", *old, "new_width", "new_height", "reason", *features), ["doc_id"])
 
 
 def pool_and_normalize(tokens: np.ndarray, mask: np.ndarray) -> np.ndarray:
@@ -207,62 +283,17 @@ def embed_page_images(
     With ``stage_path`` the encoder output is written there once and both
     results read it, so no page is encoded twice.
     """
-    ship_package()
-    packed = cloudpickle.dumps(encoder_factory)
     pairs = page_categories(flatten_regions(pages))
     distinct_paths = pairs.select("image_id", "image_path").distinct()
     with_path = distinct_paths.where(F.col("image_path").isNotNull() & (F.col("image_path") != ""))
     located = with_path.withColumn("path", F.concat(F.lit(root), F.col("image_path"))).join(
-        files.select("path", "content"), "path", "left"
+        files.select("path", F.col("content").alias("image_bytes")), "path", "left"
     )
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = _model(packed)
-        for rb in batches:
-            ids = rb.column("image_id").to_pylist()
-            paths = rb.column("image_path").to_pylist()
-            data = rb.column("content").to_pylist()
-            vecs: list[list[float] | None] = [None] * len(ids)
-            why: list[str | None] = [None] * len(ids)
-            todo = []
-            for i, d in enumerate(data):
-                if d is None:
-                    why[i] = "no_file"
-                else:
-                    todo.append(i)
-            for a, b in _batches(len(todo), batch_size):
-                idx, imgs = [], []
-                for i in todo[a:b]:
-                    try:
-                        imgs.append(decoder.decode(data[i]))
-                        idx.append(i)
-                    except Exception:
-                        why[i] = "undecodable"
-                if not imgs:
-                    continue
-                try:
-                    out = np.asarray(encoder.encode(imgs), dtype=np.float32)
-                    for i, v in zip(idx, out):
-                        vecs[i] = v.tolist()
-                except Exception:
-                    for i, img in zip(idx, imgs):
-                        try:
-                            vecs[i] = np.asarray(encoder.encode([img]), dtype=np.float32)[0].tolist()
-                        except Exception:
-                            why[i] = "encode_failed"
-            yield pa.RecordBatch.from_arrays(
-                [
-                    pa.array(ids, pa.int64()),
-                    pa.array(paths, pa.string()),
-                    pa.array(vecs, pa.list_(pa.float32())),
-                    pa.array(why, pa.string()),
-                ],
-                names=["image_id", "image_path", "image_embedding", "reason"],
-            )
-
-    encoded = located.select("image_id", "image_path", "content").mapInArrow(
-        run, "image_id bigint, image_path string, image_embedding array<float>, reason string"
+    reason = F.when(F.col("image_bytes").isNull(), F.lit("no_file"))
+    found = _with_images(
+        located.select("image_id", "image_path", "image_bytes", reason.alias("reason")), decoder, encoder_factory, _vectors, "array<float>", "encode_failed", batch_size
     )
+    encoded = found.select("image_id", "image_path", F.col("found").alias("image_embedding"), "reason")
     if stage_path is not None:
         encoded.write.mode("overwrite").parquet(stage_path)
         encoded = pages.sparkSession.read.parquet(stage_path)
@@ -283,54 +314,6 @@ def embed_page_images(
     return vectors, rejects
 
 
-def prepare_images(
-    raw: DataFrame,
-    decoder: Any,
-    min_side: int = I.MIN_SIDE,
-    max_side: int = I.MAX_SIDE,
-) -> DataFrame:
-    """Decode and resize every eligible page once, reporting sizes and failures.
-
-    Returns ``doc_id, width, height, new_width, new_height, reason``; the
-    reason is the gate's, or ``undecodable`` when the decoder rejects bytes
-    whose header looked fine. Only eligible pages' bytes reach Python.
-    """
-    ship_package()
-    pages = distinct_corpus(raw).withColumn("_size", I.image_size("image_bytes"))
-    reason = I.gate_reason("image_bytes", F.col("_size"), min_side)
-    fit = I.fit_within(F.col("_size.width"), F.col("_size.height"), max_side)
-    staged = pages.select(
-        "doc_id",
-        F.col("_size.width").alias("width"),
-        F.col("_size.height").alias("height"),
-        F.when(reason.isNull(), fit["width"]).alias("new_width"),
-        F.when(reason.isNull(), fit["height"]).alias("new_height"),
-        reason.alias("reason"),
-        F.when(reason.isNull(), F.col("image_bytes")).alias("image_bytes"),
-    )
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rb in batches:
-            data = rb.column("image_bytes").to_pylist()
-            ws, hs = rb.column("new_width").to_pylist(), rb.column("new_height").to_pylist()
-            why = rb.column("reason").to_pylist()
-            for i, d in enumerate(data):
-                if why[i] is None:
-                    try:
-                        decoder.resize(decoder.decode(d), ws[i], hs[i])
-                    except Exception:
-                        why[i] = "undecodable"
-            cols = [rb.column(c) for c in ["doc_id", "width", "height", "new_width", "new_height"]]
-            yield pa.RecordBatch.from_arrays(
-                [*cols, pa.array(why, pa.string())],
-                names=["doc_id", "width", "height", "new_width", "new_height", "reason"],
-            )
-
-    return staged.mapInArrow(
-        run, "doc_id string, width int, height int, new_width int, new_height int, reason string"
-    )
-
-
 def token_vectors(
     df: DataFrame, id_col: str, text_col: str, encoder_factory: Callable[[], Any], max_tokens: int = 128, batch_size: int = DEFAULT_BATCH
 ) -> DataFrame:

@@ -18,11 +18,6 @@ def select_corpus(raw: DataFrame) -> DataFrame:
     return raw.select(F.col("id").alias("doc_id"), F.col("image.bytes").alias("image_bytes"))
 
 
-def distinct_corpus(raw: DataFrame) -> DataFrame:
-    """One ``doc_id, image_bytes`` row per page id (rows equal in id are copies)."""
-    return one_per_key(select_corpus(raw), ["doc_id"])
-
-
 def gate_pages(raw: DataFrame, min_side: int = I.MIN_SIDE) -> DataFrame:
     """Per page: header size, whether it can be read, and why not."""
     d = select_corpus(raw).withColumn("_size", I.image_size("image_bytes"))

@@ -774,6 +774,17 @@ def prepare_page_images(spark: SparkSession, tables_dir: str, decoder) -> DataFr
     return INF.prepare_images(table(spark, tables_dir, "corpus_pages"), decoder)
 
 
+def prepare_scanned_pages(spark: SparkSession, tables_dir: str, decoder=None) -> DataFrame:
+    """Decode every page scan to RGB, gate it, shrink it and hand it on; returns sizes and mean colours, or why not. (takes `decoder`)"""
+    from pagelens.functions.png import ChannelMeans, PngDecoder
+    from pagelens.operators import inference as INF
+
+    scans = table(spark, tables_dir, "scanned_pages").withColumnRenamed("scan_id", "id")
+    pages = INF.prepare_images(scans, decoder or PngDecoder(), ChannelMeans, headers=False)
+    colours = [F.col("features")[i].alias(c) for i, c in enumerate(["red", "green", "blue"])]
+    return pages.select(F.col("doc_id").alias("scan_id"), "width", "height", "new_width", "new_height", *colours, "reason")
+
+
 def masked_mean_pool(spark: SparkSession, tables_dir: str, encoder_factory) -> DataFrame:
     """One pooled vector per non-blank query: the masked mean of the encoder's token vectors."""
     from pagelens.operators import inference as INF

@@ -23,6 +23,9 @@ class Decoder:
             lines = []  # a pixel body, not printed text
         return {"width": int(m.group(1)), "height": int(m.group(2)), "lines": lines, "body": raw}
 
+    def size(self, image):
+        return image["width"], image["height"]
+
     def resize(self, image, width, height):
         return {**image, "width": width, "height": height}
 
