@@ -28,8 +28,14 @@ def score_all_pairs(queries: DataFrame, pages: DataFrame, sizes: BlockSizes = Bl
 
 
 def top_k_pages(queries: DataFrame, pages: DataFrame, k: int = 10, sizes: BlockSizes = BlockSizes()) -> DataFrame:
-    """Each query's best ``k`` pages by exact score, ranked from 1, ties by ``doc_id``."""
-    cands = block_scores(query_vectors(queries), page_vectors(pages), mode="top_k", k=k, sizes=sizes)
+    """Each query's best ``k`` pages by exact score, ranked from 1, ties by ``doc_id``.
+
+    Repeated page rows need no removal first, since a pair counts once, with its
+    best score. So pages are scored where they lie if the queries can be broadcast.
+    """
+    require_columns(pages, ["doc_id", "embedding"], "page vectors")
+    rows = pages.select(F.col("doc_id").alias("id"), F.col("embedding").cast("array<float>").alias("embedding"))
+    cands = block_scores(query_vectors(queries), rows, mode="top_k", k=k, sizes=sizes)
     return merge_top_k(cands, k)
 
 

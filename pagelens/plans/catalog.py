@@ -767,6 +767,13 @@ def stream_ocr_new_pages(spark: SparkSession, tables_dir: str, decoder, recogniz
     return U.read_appended(spark, f"{out}/table")
 
 
+def refresh_results_after_page_changes(spark: SparkSession, tables_dir: str, previous: str, before: DataFrame) -> DataFrame:
+    """Stored top-10 results and metrics brought up to date with the current page vectors. (takes `previous`, the folder they are in, and `before`, the page vectors they were made from)"""
+    old = {name: spark.read.parquet(f"{previous}/{name}") for name in ("results", "metrics")}
+    now, queries, judgements = (table(spark, tables_dir, name) for name in ("page_vectors", "query_vectors", "judgements"))
+    return J.refresh_results(old["results"], old["metrics"], before, now, queries, judgements, work_dir(spark, "refreshed_results"), TOP_K).frame
+
+
 def prepare_page_images(spark: SparkSession, tables_dir: str, decoder) -> DataFrame:
     """Decode, gate and resize every corpus page image, reporting sizes and failures."""
     from pagelens.operators import inference as INF

@@ -22,6 +22,7 @@ from pagelens.operators import inference as INF
 from pagelens.operators import keywords as KW
 from pagelens.operators import layout as L
 from pagelens.operators import ocr as O
+from pagelens.operators import refresh as RF
 from pagelens.operators import reports as R
 from pagelens.operators import retrieval as RT
 from pagelens.sources import csv as C
@@ -109,6 +110,49 @@ def retrieval_job(
     return JobResult(metrics, counts, {f"mean_precision_at_{k}": mean})
 
 
+def refresh_results(
+    results: DataFrame,
+    metrics: DataFrame,
+    before: DataFrame,
+    now: DataFrame,
+    query_vectors: DataFrame,
+    judgements: DataFrame,
+    out_dir: str,
+    k: int = 10,
+) -> JobResult:
+    """Bring stored results and metrics up to date with the current page vectors.
+
+    ``results`` and ``metrics`` are what :func:`retrieval_job` or this job wrote
+    for the page vectors ``before``, with the same queries and judgements. All
+    queries are scored against the changed pages only; those that
+    :func:`pagelens.operators.refresh.merge_changes` leaves open are then ranked
+    over all pages. Precision@k is worked out again where the ranked pages
+    changed. Writes ``results`` and ``metrics`` under ``out_dir``, which must be
+    another folder than the old tables', and returns the results with the number
+    of queries ranked anew and changed.
+    """
+    spark = now.sparkSession
+    S.write_table(RF.changed_pages(before, now), f"{out_dir}/_changed_pages")
+    changed = spark.read.parquet(f"{out_dir}/_changed_pages")
+    fresh = RT.top_k_pages(query_vectors, now.join(changed, "doc_id", "left_semi"), k)
+    S.write_table(RF.merge_changes(results, changed, fresh, k), f"{out_dir}/_merged")
+    merged = spark.read.parquet(f"{out_dir}/_merged")
+    open_ = merged.where("not settled").select("query_id").distinct()
+    counts = {"changed_pages": changed.count(), "ranked_queries": open_.count()}
+    done = merged.where("settled and doc_id is not null").select("query_id", "doc_id", "similarity", "rank")
+    if counts["ranked_queries"]:
+        done = done.unionByName(RT.top_k_pages(query_vectors.join(open_, "query_id", "left_semi"), now, k))
+    counts["results"] = _write_counted(done, f"{out_dir}/results", "results")
+    current = spark.read.parquet(f"{out_dir}/results")
+    S.write_table(RF.changed_queries(results, current), f"{out_dir}/_changed_queries")
+    moved = spark.read.parquet(f"{out_dir}/_changed_queries")
+    counts["changed_queries"] = moved.count()
+    anew = E.precision_at_k(E.judge_results(current.join(moved, "query_id", "left_semi"), judgements), k)
+    counts["metrics"] = _write_counted(metrics.join(moved, "query_id", "left_anti").unionByName(anew), f"{out_dir}/metrics", "metrics")
+    log.info("refreshed results: %s", counts)
+    return JobResult(current, counts)
+
+
 def _write_metrics(hits: DataFrame, path: str, k: int) -> float | None:
     """Write Precision@k of judged hits; returns the unweighted mean."""
     obs = Observation(f"precision_{uuid.uuid4().hex[:8]}")
