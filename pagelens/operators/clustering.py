@@ -13,14 +13,13 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pagelens._workers import ship_package
 from pagelens.functions import vectors as V
 from pagelens.operators.retrieval import page_vectors, query_vectors
-from pagelens.operators.scoring import BlockSizes, block_scores, merge_top_k
+from pagelens.operators.scoring import BlockSizes, block_scores, merge_top_k, padded
 
 ROW_CHUNK = 512
 ROWS_PER_PARTITION = 65536
@@ -33,21 +32,6 @@ def single_vector_pages(pages: DataFrame) -> DataFrame:
     return g.where(F.col("n") == 1).select("doc_id", "embedding")
 
 
-def _padded(arr: pa.Array, width: int) -> np.ndarray:
-    lens = pc.fill_null(pc.list_value_length(arr), 0).to_numpy(zero_copy_only=False).astype(np.int64)
-    n = len(arr)
-    mat = np.zeros((n, width), dtype=np.float64)
-    total = int(lens.sum())
-    if total:
-        vals = pc.list_flatten(arr).to_numpy(zero_copy_only=False).astype(np.float64)
-        rows = np.repeat(np.arange(n), lens)
-        starts = np.cumsum(lens) - lens
-        cols = np.arange(total) - np.repeat(starts, lens)
-        keep = cols < width
-        mat[rows[keep], cols[keep]] = vals[keep]
-    return mat
-
-
 def nearest(x: np.ndarray, centres: np.ndarray) -> np.ndarray:
     """Index of the nearest centre by squared Euclidean distance; ties to the lower index.
 
@@ -77,7 +61,7 @@ def _round_pass(data: DataFrame, centres: np.ndarray, previous: np.ndarray | Non
         counts = np.zeros(k, dtype=np.int64)
         changed = 0
         for rb in batches:
-            x = _padded(rb.column("embedding"), width)
+            x = padded(rb.column("embedding"), width)
             a = nearest(x, centres)
             np.add.at(sums, a, x)
             counts += np.bincount(a, minlength=k)
@@ -159,7 +143,7 @@ def assign_clusters(vectors: DataFrame, centres: np.ndarray, id_col: str = "doc_
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rb in batches:
-            x = _padded(rb.column("embedding"), width)
+            x = padded(rb.column("embedding"), width)
             yield pa.RecordBatch.from_arrays(
                 [rb.column(id_col), rb.column("embedding"), pa.array(nearest(x, centres).astype(np.int32), pa.int32())],
                 names=[id_col, "embedding", "cluster"],
@@ -185,7 +169,7 @@ def _probes(queries: DataFrame, centres: np.ndarray, nprobe: int, sizes: np.ndar
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rb in batches:
-            x = _padded(rb.column("embedding"), width)
+            x = padded(rb.column("embedding"), width)
             valid = rb.column("valid").to_numpy(zero_copy_only=False)
             scores = x @ unit.T
             order = np.argsort(-scores, axis=1, kind="stable")

@@ -143,6 +143,9 @@ def _with_images(
             columns = [*(rb.column(f.name) for f in kept), *(pa.array(c, fields.field(len(kept) + i).type) for i, c in enumerate(made))]
             yield pa.RecordBatch.from_arrays(columns, schema=fields)
 
+    cores = pages.sparkSession.sparkContext.defaultParallelism
+    if pages.rdd.getNumPartitions() < cores:  # a small table in few files, which all cores should share
+        pages = pages.repartition(cores)
     return pages.mapInArrow(run, schema)
 
 

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from pagelens.functions import vectors as V
 from pagelens.operators.common import require_columns
+from pagelens.operators.near_pairs import near_pairs
 from pagelens.operators.scoring import BlockSizes, all_pair_scores, best_per_pair, block_scores, distinct_vectors, merge_top_k
 
 
@@ -66,13 +67,9 @@ def valid_page_vectors(pages: DataFrame) -> DataFrame:
 def duplicate_page_pairs(pages: DataFrame, threshold: float = 0.95, sizes: BlockSizes = BlockSizes()) -> DataFrame:
     """Pairs of different pages whose vectors score at least ``threshold``.
 
-    The page set is scored against itself blockwise and only pairs at or above
-    the threshold leave a task, so the output grows with the duplicates, not
-    with the square of the corpus.
+    Pages meet only where :func:`pagelens.operators.near_pairs.near_pairs` can't
+    rule out such a score; of ``sizes``, only ``page_chunk`` matters.
     """
-    v = valid_page_vectors(pages)
-    hits = block_scores(v, v, mode="threshold", threshold=threshold, sizes=sizes)
-    pairs = hits.where(F.col("query_id") < F.col("doc_id"))
-    return best_per_pair(pairs).select(
+    return near_pairs(valid_page_vectors(pages), threshold, sizes.page_chunk).select(
         F.col("query_id").alias("doc_a"), F.col("doc_id").alias("doc_b"), "similarity"
     )

@@ -106,6 +106,22 @@ def _to_matrix(ids, vecs, width: int):
     return ids_np, mat, lens, bad
 
 
+def padded(arr: pa.Array, width: int) -> np.ndarray:
+    """The vectors as rows of ``width`` doubles, filled up with zeros."""
+    lens = pc.fill_null(pc.list_value_length(arr), 0).to_numpy(zero_copy_only=False).astype(np.int64)
+    n = len(arr)
+    mat = np.zeros((n, width), dtype=np.float64)
+    total = int(lens.sum())
+    if total:
+        vals = pc.list_flatten(arr).to_numpy(zero_copy_only=False).astype(np.float64)
+        rows = np.repeat(np.arange(n), lens)
+        starts = np.cumsum(lens) - lens
+        cols = np.arange(total) - np.repeat(starts, lens)
+        keep = cols < width
+        mat[rows[keep], cols[keep]] = vals[keep]
+    return mat
+
+
 def _group_starts(sorted_ids: np.ndarray) -> np.ndarray:
     if len(sorted_ids) == 0:
         return np.zeros(0, dtype=np.int64)
