@@ -229,6 +229,32 @@ def pool_and_normalize(tokens: np.ndarray, mask: np.ndarray) -> np.ndarray:
     return (pooled / np.maximum(norms, 1e-12)).astype(np.float32)
 
 
+def _with_vectors(df: DataFrame, text_col: str, encoder_factory: Callable[[], Any], max_tokens: int, batch_size: int) -> DataFrame:
+    """``df`` with the ``embedding`` of a text column, which is dropped.
+
+    Within an Arrow batch, texts of like length are encoded together, so that
+    little of what the encoder works on is padding; rows keep their order.
+    """
+    ship_package()
+    packed = cloudpickle.dumps(encoder_factory)
+    schema = StructType([*(f for f in df.schema if f.name != text_col), *StructType.fromDDL("embedding array<float>")])
+    fields = to_arrow_schema(schema)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        encoder = _model(packed)
+        for rb in batches:
+            texts = rb.column(text_col).to_pylist()
+            order = sorted(range(len(texts)), key=lambda i: len(texts[i]))
+            vectors: list[list[float]] = [[]] * len(texts)
+            for a, b in _batches(len(texts), batch_size):
+                tokens, mask = encoder.encode([texts[i] for i in order[a:b]], max_tokens)
+                for i, vector in zip(order[a:b], pool_and_normalize(tokens, mask).tolist()):
+                    vectors[i] = vector
+            yield pa.RecordBatch.from_arrays([*(rb.column(f.name) for f in schema[:-1]), pa.array(vectors, fields.field(-1).type)], schema=fields)
+
+    return df.mapInArrow(run, schema)
+
+
 def embed_texts(
     df: DataFrame,
     id_col: str,
@@ -245,27 +271,30 @@ def embed_texts(
     once per kept row. The encoder sees the untrimmed first ``max_chars``
     characters; ``text_content`` keeps the full text.
     """
-    ship_package()
-    packed = cloudpickle.dumps(encoder_factory)
-    out_id = out_id or id_col
-    kept = drop_blank_texts(df.select(F.col(id_col).alias("id"), F.col(text_col).alias("text_content")), "text_content")
+    kept = drop_blank_texts(df.select(F.col(id_col).alias(out_id or id_col), F.col(text_col).alias("text_content")), "text_content")
     staged = kept.withColumn("_input", F.substring("text_content", 1, max_chars))
+    return _with_vectors(staged, "_input", encoder_factory, max_tokens, batch_size)
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = _model(packed)
-        for rb in batches:
-            texts = rb.column("_input").to_pylist()
-            vecs: list[list[float]] = []
-            for a, b in _batches(len(texts), batch_size):
-                tokens, mask = encoder.encode(texts[a:b], max_tokens)
-                vecs.extend(pool_and_normalize(tokens, mask).tolist())
-            yield pa.RecordBatch.from_arrays(
-                [rb.column("id"), rb.column("text_content"), pa.array(vecs, pa.list_(pa.float32()))],
-                names=["id", "text_content", "embedding"],
-            )
 
-    out = staged.mapInArrow(run, "id string, text_content string, embedding array<float>")
-    return out.withColumnRenamed("id", out_id)
+def embed_passages(
+    df: DataFrame,
+    id_col: str,
+    text_col: str,
+    encoder_factory: Callable[[], Any],
+    passage_chars: int = T.EMBED_MAX_CHARS,
+    max_tokens: int = 128,
+    batch_size: int = DEFAULT_BATCH,
+) -> DataFrame:
+    """``(id, passage, passage_text, embedding)``: whole texts in passages of ``passage_chars`` characters.
+
+    Passages are numbered from 1 and cover the text without overlap. Blank ones
+    keep their number but have no row. In vector search a page with several
+    vectors counts with its best one, so the result can serve as page vectors.
+    """
+    passages = F.regexp_extract_all(text_col, F.lit(f"(?s).{{1,{passage_chars}}}"), F.lit(0))
+    rows = df.select(id_col, F.posexplode(passages).alias("passage", "passage_text")).withColumn("passage", F.col("passage") + 1)
+    staged = drop_blank_texts(rows, "passage_text").withColumn("_input", F.col("passage_text"))
+    return _with_vectors(staged, "_input", encoder_factory, max_tokens, batch_size)
 
 
 def embed_page_images(

@@ -682,6 +682,16 @@ def embed_page_texts(spark: SparkSession, tables_dir: str, encoder_factory) -> D
     return J.embed_texts_job(texts, "doc_id", "text_ocr", encoder_factory, out, "doc_id").frame
 
 
+def embed_page_passages(spark: SparkSession, tables_dir: str, encoder_factory) -> DataFrame:
+    """Embed each page's whole latest OCR text in passages of 512 characters and write the passage vector table. (takes `encoder_factory`)"""
+    from pagelens.operators import inference as INF
+
+    out = work_dir(spark, "passage_vectors")
+    n = J._write_counted(INF.embed_passages(O.page_texts(table(spark, tables_dir, "ocr_runs")), "doc_id", "text_ocr", encoder_factory), out, "passages")
+    J.log.info("passages embedded: %d", n)
+    return spark.read.parquet(out)
+
+
 def embed_query_texts(spark: SparkSession, tables_dir: str, encoder_factory) -> DataFrame:
     """Embed each distinct query text (blank texts skipped) and write the query vector table."""
     qs = table(spark, tables_dir, "search_queries").select("id", "text").distinct()

@@ -6,9 +6,11 @@ import uuid
 import numpy as np
 import pytest
 from pyspark import cloudpickle
+from pyspark.sql import functions as F
 
 import doubles
 from pagelens.operators import inference as INF
+from pagelens.operators.retrieval import top_k_pages
 
 cloudpickle.register_pickle_by_value(doubles)
 
@@ -98,3 +100,30 @@ def test_workers_load_a_model_once_and_never_share_it(spark, scratch):
     loads = [f.split("-")[:2] for f in os.listdir(scratch)]
     assert {name for name, _ in loads} == {"a", "b"}
     assert len(loads) == len({tuple(x) for x in loads})
+
+
+def test_passages_cover_the_whole_text_and_are_found(spark):
+    texts = {"long": "alpha " * 90 + " \t" * 260 + "needle 😀 haystack\nend " * 30, "short": "alpha beta", "blank": "\u3000 ", "none": None}
+    df = spark.createDataFrame(list(texts.items()), "doc_id string, text string")
+    rows = INF.embed_passages(df, "doc_id", "text", doubles.encoder_factory, batch_size=2).cache()
+    for doc, text in texts.items():
+        got = {r.passage: r.passage_text for r in rows.where(F.col("doc_id") == doc).collect()}
+        cuts = [(text or "")[i : i + 512] for i in range(0, len(text or ""), 512)]
+        assert got == {i: t for i, t in enumerate(cuts, 1) if t.strip()}
+    query = INF.embed_texts(spark.createDataFrame([("q", "needle haystack end")], "query_id string, t string"), "query_id", "t", doubles.encoder_factory)
+    best = lambda pages: top_k_pages(query, pages, 1).first()
+    assert best(rows).doc_id == "long" and best(rows).similarity > best(INF.embed_texts(df, "doc_id", "text", doubles.encoder_factory)).similarity
+
+
+def test_texts_of_like_length_share_a_batch(spark, scratch):
+    class Counting(doubles.Encoder):
+        def encode(self, texts, max_tokens):
+            tokens, mask = super().encode(texts, max_tokens)
+            with open(f"{scratch}/{uuid.uuid4().hex}", "w") as f:
+                f.write(str(mask.size))
+            return tokens, mask
+
+    texts = [(str(i), "w " * (1 if i % 2 else 100)) for i in range(64)]
+    INF.embed_texts(spark.createDataFrame(texts, "id string, text string").coalesce(1), "id", "text", Counting, batch_size=8).collect()
+    cells = sum(int(open(f"{scratch}/{name}").read()) for name in os.listdir(scratch))
+    assert cells == 32 * 1 + 32 * 100
