@@ -22,6 +22,7 @@ from pagelens.operators import pages as PG
 from pagelens.operators import queries as Q
 from pagelens.operators import reports as R
 from pagelens.operators import retrieval as RT
+from pagelens.operators import text_search as TS
 from pagelens.operators import vectors as VQ
 from pagelens.plans import jobs as J
 from pagelens.session import work_dir
@@ -32,6 +33,7 @@ from pagelens.streaming import upserts as U
 LAYOUT_ROOT = "file:/mnt/layout/"
 TOP_K = 10
 SLICE_ROWS = 1000
+SEARCH_PATTERNS = ["RÉSUMÉ", "(cla|pla)iph?[aeiou]r", "from (the|an?) pl", "error_load_model", "ph[^ ]{9,}ct"]
 
 
 def table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -257,6 +259,13 @@ def _first_value(df: DataFrame, col: str) -> str | None:
     return df.agg(F.min(col).alias("v")).first()["v"]
 
 
+def search_page_texts(spark: SparkSession, tables_dir: str, patterns: list[str] | None = None) -> DataFrame:
+    """Pages whose latest OCR text holds a pattern, found through a trigram index that is written first. (takes `patterns`)"""
+    index = work_dir(spark, "text_index")
+    TS.build_text_index(O.page_texts(table(spark, tables_dir, "ocr_runs")), index)
+    return TS.search_texts(spark, index, patterns or SEARCH_PATTERNS)
+
+
 def lookup_document(spark: SparkSession, tables_dir: str, doc_id: str | None = None) -> DataFrame:
     """One page's OCR text and status (by default the smallest logged page id)."""
     runs = _runs(spark, tables_dir)
