@@ -19,7 +19,9 @@ from pagelens.operators import evaluation as E
 from pagelens.operators import layout as L
 from pagelens.operators import ocr as O
 from pagelens.operators import pages as PG
+from pagelens.operators import periods as PD
 from pagelens.operators import queries as Q
+from pagelens.operators import reading_order as RO
 from pagelens.operators import reports as R
 from pagelens.operators import retrieval as RT
 from pagelens.operators import text_search as TS
@@ -124,6 +126,11 @@ def category_cooccurrence(spark: SparkSession, tables_dir: str) -> DataFrame:
     return L.category_cooccurrence(table(spark, tables_dir, "layout_pages"))
 
 
+def order_page_regions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every page's regions in reading order, column by column."""
+    return RO.order_regions(table(spark, tables_dir, "layout_pages"))
+
+
 def regions_per_page_histogram(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Pages per region count."""
     return L.regions_per_page(table(spark, tables_dir, "layout_pages"))
@@ -266,6 +273,13 @@ def search_page_texts(spark: SparkSession, tables_dir: str, patterns: list[str]
     return TS.search_texts(spark, index, patterns or SEARCH_PATTERNS)
 
 
+def distinct_pages_over_periods(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Estimated pages with an OCR run in the 1, 7, 28 and 91 days up to each day, from daily sketches that are written first."""
+    out = work_dir(spark, "daily_sketches")
+    PD.update_daily_sketches(table(spark, tables_dir, "ocr_runs"), out)
+    return PD.distinct_pages(spark.read.schema("sketch binary, day date").parquet(out))
+
+
 def lookup_document(spark: SparkSession, tables_dir: str, doc_id: str | None = None) -> DataFrame:
     """One page's OCR text and status (by default the smallest logged page id)."""
     runs = _runs(spark, tables_dir)

@@ -51,7 +51,7 @@ PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "MapInArrow", "MapInPandas
 # Queries that score vectors, cluster them or run models use Python on purpose.
 PYTHON_ALLOWED = {
     "score_all_pairs", "top_k_pages", "judge_results", "precision_at_k", "mean_precision", "recall_at_k",
-    "reciprocal_rank", "ndcg_at_k", "precision_histogram", "lenient_precision_values", "cluster_page_vectors", "prepare_scanned_pages",
+    "reciprocal_rank", "ndcg_at_k", "precision_histogram", "lenient_precision_values", "cluster_page_vectors", "prepare_scanned_pages", "order_page_regions",
     "approx_top_k_pages", "duplicate_page_pairs", "retrieve_top10_and_evaluate", "result_slice",
     "retrieved_documents", "retrieved_queries", "metrics_export", "results_for_query", "lookup_query_metric",
     "hit_details", "overview_kpis", "export_report_bundle", "load_report_bundle", "precision_value_counts",
