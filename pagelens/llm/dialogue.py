@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 START, END = "<|im_start|>", "<|im_end|>\n"
@@ -15,7 +15,8 @@ def rotate_perspectives(turns: DataFrame, conv: str = "conv_id", turn: str = "tu
     instruction and no speaker. Returns ``conv_id``, ``speaker``, ``part``,
     ``n_turns``, ``dialogue`` and ``trained``: the spans (``start`` from 0 and
     ``length``, in characters) that are the speaker's own words and end marks.
-    A loss mask covers all else.
+    A loss mask covers all else. Turn marks that a text or name holds itself get
+    a space inside, so that it can't forge a turn.
 
     Turns run by number, then role and text. A conversation is rendered in
     parts of at most ``part_turns`` turns, so that one with very many turns
@@ -27,8 +28,8 @@ def rotate_perspectives(turns: DataFrame, conv: str = "conv_id", turn: str = "tu
     rows = turns.select(
         F.col(conv).alias("conv_id"),
         F.col(turn).alias("turn"),
-        F.coalesce(role, F.lit("unknown")).alias("role"),
-        F.coalesce(text, F.lit("")).alias("text"),
+        _plain(F.coalesce(role, F.lit("unknown"))).alias("role"),
+        _plain(F.coalesce(text, F.lit(""))).alias("text"),
     )
     numbered = _numbered(rows, part_turns)
     speakers = rows.where("role <> 'system'").select("conv_id", F.col("role").alias("speaker")).distinct()
@@ -57,6 +58,11 @@ def rotate_perspectives(turns: DataFrame, conv: str = "conv_id", turn: str = "tu
     )
 
 
+def _plain(text: Column) -> Column:
+    """A text in which turn marks are broken by a space, so that it can't start or end a turn."""
+    return F.regexp_replace(text, r"<\|(im_start|im_end)\|>", "<|$1 |>")
+
+
 def _numbered(rows: DataFrame, part_turns: int) -> DataFrame:
     """Turns with ``part`` and ``place``: their rank in the conversation, split into parts.
 

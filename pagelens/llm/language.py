@@ -98,18 +98,18 @@ def softmax(scores: np.ndarray) -> np.ndarray:
     return e / e.sum(axis=-1, keepdims=True)
 
 
-def train(texts: list[str], labels: list[str], width: int = 16, steps: int = 24_000, rate: float = 0.5, rejected: float = 0.001, seed: int = 7) -> LanguageModel:
+def train(counted: list[tuple[np.ndarray, np.ndarray]], labels: list[str], width: int = 16, steps: int = 24_000, rate: float = 0.5, rejected: float = 0.001, seed: int = 7) -> LanguageModel:
     """Learns embeddings and the output layer by stochastic gradient descent, one text at a time.
 
+    A text is its distinct :func:`subwords` and how often each occurs.
     Every fifth text is held back: on those, the temperature with the best
     likelihood is chosen, and the confidence that only a share ``rejected`` of
     rightly recognised texts stay under. :func:`familiarity` sets the limit for
     texts in other languages.
     """
     languages = sorted(set(labels)) or ["und"]
-    counted = [np.unique(subwords(t), return_counts=True) for t in texts]
     numbers = np.array([languages.index(y) for y in labels], np.int64)
-    usual, familiar = familiarity(counted, numbers, len(languages), np.arange(len(texts)) % 5 == 4, rejected)
+    usual, familiar = familiarity(counted, numbers, len(languages), np.arange(len(counted)) % 5 == 4, rejected)
     if len(languages) < 2:
         return LanguageModel(languages, np.zeros((_BUCKETS, 1), np.float32), np.zeros(1), usual, familiar)
     rng = np.random.default_rng(seed)
@@ -145,17 +145,29 @@ def train(texts: list[str], labels: list[str], width: int = 16, steps: int = 24_
     return LanguageModel(languages, table, bias, usual, familiar, temperature, least)
 
 
-def fit_languages(docs: DataFrame, labelled: Column, text: str = "text", lang: str = "lang", doc_id: str = "doc_id", most: int = 4000, characters: int = 2000) -> LanguageModel:
+def fit_languages(docs: DataFrame, labelled: Column, text: str = "text", lang: str = "lang", doc_id: str = "doc_id", most: int = 4000) -> LanguageModel:
     """A model of the rows that ``labelled`` selects and that have a text and a language.
 
-    Learns from at most ``most`` rows, those with the smallest hashes of their
-    ids and texts, and from the first ``characters`` of each; this bounds what
-    reaches the driver. Prediction has no such bounds.
+    Learns from whole texts of about ``most`` rows, picked by the hash of id and
+    text, as many for each language as far as there are, so rare ones are learnt
+    too. Tasks count the subwords; only the picked rows' counts reach the driver,
+    at most one for each of the 65,536 buckets a row. Prediction has no such bounds.
     """
+    ship_package()
+
+    @F.pandas_udf("binary")
+    def counted(texts: pd.Series) -> pd.Series:
+        return pd.Series([np.array(np.unique(subwords(t), return_counts=True), np.uint32).tobytes() for t in texts], dtype=object)
+
     known = docs.where(labelled & F.col(text).isNotNull() & F.col(lang).isNotNull())
-    rows = known.select(F.substring(text, 1, characters).alias("t"), F.col(lang).alias("l"), F.xxhash64(doc_id, text).alias("h"))
-    sample = rows.orderBy("h", "t", "l").limit(most).toPandas()
-    return train(sample["t"].tolist(), sample["l"].tolist())
+    sizes = {r[0]: r[1] for r in known.groupBy(F.col(lang).alias("l")).count().collect()}
+    share = F.lit(0.0)
+    for name, n in sizes.items():
+        share = F.when(F.col(lang) == name, min(1.0, most / len(sizes) / n)).otherwise(share)
+    picked = F.pmod(F.xxhash64(doc_id, text), F.lit(1 << 30)) < share * (1 << 30)
+    rows = known.where(picked).select(F.xxhash64(doc_id, text).alias("h"), F.col(lang).alias("l"), counted(F.col(text)).alias("c")).collect()
+    rows.sort(key=lambda r: (r.h, r.l))
+    return train([tuple(np.frombuffer(r.c, np.uint32).reshape(2, -1).astype(np.int64)) for r in rows], [r.l for r in rows])
 
 
 def identify_languages(docs: DataFrame, model: LanguageModel, text: str = "text") -> DataFrame:

@@ -243,6 +243,7 @@ def grouped_plan(counts: np.ndarray, room: int, groups: int, share: float, small
 def plan(counts: np.ndarray, room: int) -> Plan:
     """The plan with the fewest bins among a few numbers of groups and shares of the fillings."""
     plans = [grouped_plan(counts, room, groups, share) for groups in (16, 32, 48) for share in (1, 0.5)]
+    plans.append(grouped_plan(counts, room, 1, 0))  # no planned fillings: best fit alone
     return min(plans, key=lambda p: p.bins - sum(n for _, n in p.open.get(room, [])))
 
 

@@ -193,7 +193,7 @@ def link_vectors(vectors: DataFrame, embedding: str = "embedding", vec_id: str =
                     ready = [_indexed(x, least, recall) for _, x in whole.groupby(whole["v"].str.len())]
                 yield from (x for index in ready for x in _answers(index, part, least))
 
-    both = own.union(asked).repartition(shards, "shard").sortWithinPartitions("shard", "asks")
+    both = own.union(asked).repartitionById(shards, F.col("shard")).sortWithinPartitions("shard", "asks")
     found = stored(both.mapInPandas(search, "id long, n long, other long"), "vector_links")
     counts = found.where("n > 0").groupBy("id").agg(F.sum("n").alias("n"))
     groups = connected_components(found.where("other is not null").select(F.col("id").alias("u"), F.col("other").alias("v")))

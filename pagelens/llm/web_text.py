@@ -16,17 +16,23 @@ from pagelens.llm.common import stored
 
 #: Elements whose text is never part of the article.
 _DROPPED = set("head script style noscript template iframe svg object canvas nav footer aside form button select textarea dialog menu".split())
-#: Words in an element's class, id or role that mark it as page furniture.
+#: Whole names in an element's class, id or role that mark it as page furniture.
 _FURNITURE = set(
     "ad ads advert adverts advertisement banner sponsor sponsored promo sidebar complementary menu nav navbar navigation breadcrumb"
     " breadcrumbs footer contentinfo cookie cookies consent notice notices alert popup modal newsletter subscribe share sharing"
     " social related comment comments disqus search".split()
 )
+#: Last parts of names that mark furniture outside articles, as in ``site-footer``.
+_PARTS = set("ad ads banner sidebar menu nav navbar navigation breadcrumb breadcrumbs footer popup modal newsletter".split())
+#: Names of readers' comments, such as ``reader-reactions`` and ``comment-list``.
+_REMARKS = re.compile(r"(?:^|[-_])(?:comments?|reactions|replies)(?:[-_](?:area|box|container|form|list|section|thread|wrap|wrapper))?$")
 _VOID = set("area base br col embed hr img input link meta param source track wbr".split())
 _INLINE = set("a abbr b bdi bdo cite code data del dfn em font i img ins kbd label mark q s samp small span strike strong sub sup time tt u var wbr".split())
-#: Flowing text: inside an article, the same quote or heading on many pages is still content.
+#: Flowing text: the same quote, heading or list item on many pages is still content.
 _PROSE = set("p h1 h2 h3 h4 h5 h6 blockquote pre li dt dd td th tr tbody thead figure figcaption".split())
 _MAIN = {"article", "main"}
+#: Inside an article, blocks of fewer words are labels such as "Summary", which articles share.
+_LABEL = 4
 #: What an open element ends when the key's tag starts.
 _ENDED = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr"}, "td": {"td", "th"}, "th": {"td", "th"}, "option": {"option"}}
 _TOKEN = re.compile(
@@ -37,7 +43,13 @@ _TOKEN = re.compile(
     re.S | re.I,
 )
 _MARKS = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s\"'>]+))", re.I)
-_WORD = re.compile(r"[a-z]+")
+
+
+def _is_furniture(names: set[str], main: bool) -> bool:
+    """Whether an element with these class names, id or role is no content; inside an article only whole names tell."""
+    if names & _FURNITURE or any(map(_REMARKS.search, names)):
+        return True
+    return not main and any(re.split("[-_]", name)[-1] in _PARTS for name in names)
 
 
 class _Element:
@@ -75,7 +87,8 @@ def parse_page(html: str) -> list[tuple[str, list[int]]]:
         if e.dropped:
             return
         stack[-1].hash.update(e.hash.digest())
-        if e.tag not in _INLINE | _MAIN | {"html", "body"} and not (e.main and e.tag in _PROSE):
+        few = e.main and sum(len(run[0].split()) for run in runs[e.start :]) < _LABEL
+        if e.tag not in _INLINE | _MAIN | _PROSE | {"html", "body"} and not few:
             value = e.hash.intdigest() - (1 << 63)
             for run in runs[e.start :]:
                 run[2].append(value)
@@ -84,10 +97,11 @@ def parse_page(html: str) -> list[tuple[str, list[int]]]:
     def open_(tag: str, attributes: str) -> None:
         nonlocal fresh
         up = stack[-1]
-        marks = {w for m in _MARKS.findall(attributes) for w in _WORD.findall("".join(m).lower())} if attributes else set()
+        names = {name for m in _MARKS.findall(attributes) for name in "".join(m).lower().split()} if attributes else set()
         main = up.main or tag in _MAIN
-        dropped = up.dropped or tag in _DROPPED or bool(marks & _FURNITURE and tag not in {"html", "body"}) or (tag == "header" and not main)
-        if tag not in _INLINE and not (main and tag in _PROSE) or main != up.main:
+        marked = bool(names) and tag not in _MAIN | {"html", "body"} and _is_furniture(names, main)
+        dropped = up.dropped or tag in _DROPPED or marked or (tag == "header" and not main)
+        if tag not in _INLINE | _PROSE or main != up.main or dropped != up.dropped:
             fresh = True
         stack.append(_Element(tag, dropped, main, len(runs)))
 
@@ -129,15 +143,16 @@ def parse_page(html: str) -> list[tuple[str, list[int]]]:
     return [(text, hashes) for text, main, hashes in runs if main or not only_main]
 
 
-def extract_main_text(pages: DataFrame, html: str = "html", url: str = "url", page_id: str = "page_id", least: int = 3) -> DataFrame:
+def extract_main_text(pages: DataFrame, html: str = "html", url: str = "url", page_id: str = "page_id", least: int = 10) -> DataFrame:
     """``page_id``, ``url``, ``text`` and ``n_chars`` of every page.
 
     Menus, headers, footers, sidebars, notices, adverts, forms, scripts, styles
-    and comments go by their tags, classes and roles. Elements are hashed with
-    all they hold, and one found on at least ``least`` pages of a host is
-    template and goes too, except for the article itself and its flowing text,
-    which sites quote and syndicate. Pages with the same text count as one, so
-    copies of a page don't make a template of its story.
+    and comments go by their tags, and by the names in their class, id and role.
+    Blocks are hashed with all they hold, and one found on at least ``least``
+    pages of a host is template and goes too. Articles, flowing text (which
+    sites quote and syndicate) and short labels inside an article are never
+    template. Pages with the same text count as one, so copies of a page don't
+    make a template of its story.
     White space becomes single spaces; character references are decoded.
 
     A null or empty page has an empty text. Pages without a host in their
