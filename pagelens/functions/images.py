@@ -1,8 +1,8 @@
 """Image-header expressions: size, gate and resize, all native.
 
-A page image is either a PNG (size read from its IHDR chunk) or a text page
-payload: UTF-8 ``"<width> <height>\\n"`` followed by the page body, one printed
-line per text line. Both are read from the bytes without decoding pixels.
+The images are text page payloads: UTF-8 ``"<width> <height>\\n"`` followed by
+the page body, one printed line per text line. Sizes are read from the bytes
+without decoding pixels.
 """
 
 from __future__ import annotations
