@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from itertools import combinations
+
+import numpy as np
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -145,3 +148,37 @@ def precision_histogram(metrics: DataFrame, col: str = "precision_at_10", bins:
     return grid.join(counted, "bin", "left").select(
         F.col("bin").cast("int").alias("bin"), "lo", "hi", F.coalesce(F.col("count"), F.lit(0)).cast("bigint").alias("count")
     )
+
+
+def compare_precision(metrics: dict[str, DataFrame], k: int = 10, draws: int = 20_000) -> DataFrame:
+    """Difference in mean Precision@k of every two searches over the same queries, with a 95% confidence interval.
+
+    ``metrics`` maps each search to its ``query_id, precision_at_<k>``; queries
+    that both searches answered count. ``low`` and ``high`` are percentiles of the
+    difference when as many queries are drawn again with replacement. Precisions
+    are fractions of at most ``k`` hits, so there are few distinct pairs of them:
+    one aggregation counts these, and the draws are made from the counts.
+    """
+    value = f"precision_at_{k}"
+    pairs = list(combinations(metrics, 2))
+    counted = None
+    for a, b in pairs:
+        one, other = metrics[a].select("query_id", F.col(value).alias("a")), metrics[b].select("query_id", F.col(value).alias("b"))
+        both = one.join(other, "query_id").where("a is not null and b is not null").select(F.lit(a).alias("method_a"), F.lit(b).alias("method_b"), "a", "b")
+        counted = both if counted is None else counted.unionByName(both)
+    found = counted.groupBy("method_a", "method_b", "a", "b").count().collect()
+    rows = []
+    for pair in pairs:
+        seen = np.array(sorted((r.a, r.b, r["count"]) for r in found if (r.method_a, r.method_b) == pair)).reshape(-1, 3)
+        n = int(seen[:, 2].sum())
+        if not n:
+            rows.append((*pair, 0, *[None] * 5))
+            continue
+        share, difference = seen[:, 2] / n, seen[:, 1] - seen[:, 0]
+        rng = np.random.default_rng(1)
+        drawn = np.sort(np.concatenate([rng.multinomial(n, share, 500) @ difference / n for _ in range(-(-draws // 500))]).round(12))
+        tail = -(-len(drawn) // 40)  # 2.5%
+        means = [float(share @ seen[:, i]) for i in (0, 1)]
+        rows.append((*pair, n, *means, means[1] - means[0], float(drawn[tail - 1]), float(drawn[-tail])))
+    schema = "method_a string, method_b string, queries bigint, mean_a double, mean_b double, difference double, low double, high double"
+    return next(iter(metrics.values())).sparkSession.createDataFrame(rows, schema)

@@ -500,17 +500,22 @@ def keyword_search_and_evaluate(spark: SparkSession, tables_dir: str) -> DataFra
     ).frame
 
 
+def _fused_search(spark: SparkSession, tables_dir: str, out: str) -> J.JobResult:
+    queries, judgements = table(spark, tables_dir, "search_queries"), table(spark, tables_dir, "judgements")
+    return J.fused_job(_qv(spark, tables_dir), _pv(spark, tables_dir), _runs(spark, tables_dir), queries, judgements, out, TOP_K)
+
+
 def fused_search_and_evaluate(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Vector and keyword search fused into one top 10 per query, and compared with both."""
-    return J.fused_job(
-        _qv(spark, tables_dir),
-        _pv(spark, tables_dir),
-        _runs(spark, tables_dir),
-        table(spark, tables_dir, "search_queries"),
-        table(spark, tables_dir, "judgements"),
-        work_dir(spark, "fused_search"),
-        TOP_K,
-    ).frame
+    return _fused_search(spark, tables_dir, work_dir(spark, "fused_search")).frame
+
+
+def compare_search_methods(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Whether vector, keyword or fused search is better: the difference in mean Precision@10 of each two, with a 95% interval."""
+    out = work_dir(spark, "compared_search")
+    _fused_search(spark, tables_dir, out)
+    folders = {"vector": f"{out}/vector/metrics", "keyword": f"{out}/keyword/metrics", "fused": f"{out}/metrics"}
+    return E.compare_precision({name: spark.read.parquet(folder) for name, folder in folders.items()}, TOP_K)
 
 
 # Reports --------------------------------------------------------------------
