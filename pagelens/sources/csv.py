@@ -7,22 +7,14 @@ back as an empty string while a missing value reads back as null.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import re
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructField
 
-_WRITE_OPTIONS = {
-    "header": "true",
-    "quote": '"',
-    "escape": '"',
-    "quoteAll": "false",
-    "escapeQuotes": "true",
-    "ignoreLeadingWhiteSpace": "false",
-    "ignoreTrailingWhiteSpace": "false",
-    "emptyValue": '""',
-    "nullValue": "",
-    "lineSep": "\n",
-    "encoding": "UTF-8",
-}
+#: What a field is quoted for: the format's own signs, and spaces at its ends.
+_QUOTED = r"""[",\n\r]|\A(?U:\s)|(?U:\s)\z"""
 
 # A quoted empty field reads as this marker and is turned back into "" afterwards;
 # an unquoted empty field is a null. Without it both would read as null.
@@ -42,15 +34,31 @@ _READ_OPTIONS = {
 }
 
 
+def _field(field: StructField) -> Column:
+    value = F.col(f"`{field.name}`").cast("string")
+    quoted = F.concat(F.lit('"'), F.replace(value, F.lit('"'), F.lit('""')), F.lit('"'))
+    return F.coalesce(F.when((value == "") | value.rlike(_QUOTED), quoted).otherwise(value), F.lit(""))
+
+
 def write_csv(df: DataFrame, path: str, files: int | None = None) -> None:
-    """Write a CSV folder with a header row, replacing what was at ``path``.
+    """Write a CSV folder with a header row in each file, replacing what was at ``path``.
 
-    Fields holding quotes, commas or newlines are quoted with doubled quotes,
-    outer spaces are kept, an empty string is written as ``""`` and a null as
-    an empty unquoted field.
+    Fields holding quotes, commas, newlines or outer white space are quoted with
+    doubled quotes, an empty string is written as ``""`` and a null as an empty
+    unquoted field. Lines are built as text, since Spark's own CSV writer leaves
+    fields with outer spaces bare unless it quotes nulls too. A table without
+    rows gives an empty file.
     """
     out = df.repartition(files) if files else df
-    out.write.mode("overwrite").options(**_WRITE_OPTIONS).csv(path)
+    header = ",".join('"' + name.replace('"', '""') + '"' if re.search(r'[",\n\r]', name) else name for name in df.columns)
+    line = F.concat_ws(",", *map(_field, df.schema))
+    first = F.monotonically_increasing_id().bitwiseAND((1 << 33) - 1) == 0  # of each file
+    out.select(F.when(first, F.concat(F.lit(header + "\n"), line)).otherwise(line).alias("line")).write.mode("overwrite").text(path)
+    hadoop = df.sparkSession.sparkContext._jvm.org.apache.hadoop.fs
+    folder = hadoop.Path(path)
+    fs = folder.getFileSystem(df.sparkSession.sparkContext._jsc.hadoopConfiguration())
+    for status in fs.globStatus(hadoop.Path(folder, "part-*.txt")):
+        fs.rename(status.getPath(), hadoop.Path(folder, status.getPath().getName().removesuffix(".txt") + ".csv"))
 
 
 def read_csv(spark: SparkSession, path: str, schema: str) -> DataFrame:

@@ -32,3 +32,17 @@ def test_quotes_are_doubled(spark, scratch):
 
     text = open(glob.glob(f"{scratch}/q/*.csv")[0], encoding="utf-8").read()
     assert '"x""y"' in text and "\\" not in text
+
+
+def test_fields_with_outer_spaces_are_quoted(spark, scratch):
+    import csv
+    import glob
+
+    df = spark.createDataFrame(ROWS, "doc_id string, text_ocr string").repartition(3)
+    C.write_csv(df, f"{scratch}/s")
+    files = glob.glob(f"{scratch}/s/*.csv")
+    texts = [open(f, encoding="utf-8", newline="").read() for f in files]
+    lines = [line for text in texts for line in text.split("\n")]
+    assert 'c,"  outer  "' in lines and 'd,""' in lines and "e," in lines
+    rows = [row for f in files for row in list(csv.reader(open(f, encoding="utf-8", newline="")))[1:]]
+    assert sorted(rows) == sorted([a, b or ""] for a, b in ROWS) and all(t.startswith("doc_id,text_ocr\n") for t in texts)
