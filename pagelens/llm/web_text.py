@@ -31,6 +31,9 @@ _INLINE = set("a abbr b bdi bdo cite code data del dfn em font i img ins kbd lab
 #: Flowing text: the same quote, heading or list item on many pages is still content.
 _PROSE = set("p h1 h2 h3 h4 h5 h6 blockquote pre li dt dd td th tr tbody thead figure figcaption".split())
 _MAIN = {"article", "main"}
+#: Elements that are never template by themselves.
+_WHOLE = _INLINE | _MAIN | _PROSE | {"html", "body"}
+_FLOWING = _INLINE | _PROSE
 #: Inside an article, blocks of fewer words are labels such as "Summary", which articles share.
 _LABEL = 4
 #: What an open element ends when the key's tag starts.
@@ -87,8 +90,7 @@ def parse_page(html: str) -> list[tuple[str, list[int]]]:
         if e.dropped:
             return
         stack[-1].hash.update(e.hash.digest())
-        few = e.main and sum(len(run[0].split()) for run in runs[e.start :]) < _LABEL
-        if e.tag not in _INLINE | _MAIN | _PROSE | {"html", "body"} and not few:
+        if e.tag not in _WHOLE and not (e.main and sum(len(run[0].split()) for run in runs[e.start :]) < _LABEL):
             value = e.hash.intdigest() - (1 << 63)
             for run in runs[e.start :]:
                 run[2].append(value)
@@ -101,7 +103,7 @@ def parse_page(html: str) -> list[tuple[str, list[int]]]:
         main = up.main or tag in _MAIN
         marked = bool(names) and tag not in _MAIN | {"html", "body"} and _is_furniture(names, main)
         dropped = up.dropped or tag in _DROPPED or marked or (tag == "header" and not main)
-        if tag not in _INLINE | _PROSE or main != up.main or dropped != up.dropped:
+        if tag not in _FLOWING or main != up.main or dropped != up.dropped:
             fresh = True
         stack.append(_Element(tag, dropped, main, len(runs)))
 
