@@ -1,29 +1,37 @@
-"""Scores texts with a byte-level language model that mixes hashed contexts."""
+"""Scores texts with a language model that mixes hashed-context bit predictors.
+
+A text is a row of words. Each word is a row of yes/no decisions down a binary
+code, and every decision is predicted by mixed contexts: the words' frequencies
+and the word before (:mod:`pagelens.llm.next_words`). Words without a code are
+spelt, letter by letter and bit by bit, after the letters before them.
+"""
 
 from __future__ import annotations
 
 from collections import Counter
 from collections.abc import Iterable, Iterator
-from dataclasses import dataclass
+from itertools import chain
 
 import numpy as np
 import pandas as pd
+import xxhash
 from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pagelens._workers import ship_package
 from pagelens.llm.common import stored
+from pagelens.llm.mixing import Mixer
+from pagelens.llm.next_words import WordCodes, frequent_rows, pair_costs, pairs_of
 
 #: Context lengths in bytes, one predictor each; a symbol and the longest context fit in one 64-bit gram.
 ORDERS = (1, 2, 3, 4, 5)
 _GRAM = 1 + max(ORDERS)
-#: Slots of each predictor's table (a power of two), and slots that travel in one row.
+#: Slots of each letter predictor's table (a power of two), and slots that travel in one row.
 _SLOT_BITS, _ROW_SLOTS = 21, 1 << 16
 _FOLD = bytes.maketrans(b"ABCDEFGHIJKLMNOPQRSTUVWXYZ", b"abcdefghijklmnopqrstuvwxyz")
 _END, _PAD = b"\n", b"\n" * (_GRAM - 1)
-_CHUNK = 1 << 22
-_LN10 = np.log(10)
+_CHUNK = 1 << 21
 
 
 def words_of(text: str | None) -> list[bytes]:
@@ -31,16 +39,13 @@ def words_of(text: str | None) -> list[bytes]:
     return (text or "").encode("utf-8", "replace").translate(_FOLD).split()
 
 
-def grams(texts: list[list[bytes]]) -> tuple[np.ndarray, np.ndarray]:
-    """Each byte of the texts (words, each with a space after it, and an end) with the bytes before it, and where each text starts."""
-    bodies = [b" ".join([*w, _END]) for w in texts]
-    raw = np.frombuffer(_PAD + _PAD.join(bodies) + b"\0\0", np.uint8)
+def grams(words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+    """Each byte of the words (a space follows each) with the word's bytes before it, and where each word starts."""
+    raw = np.frombuffer(_PAD + (b" " + _PAD).join(words) + b" \0\0", np.uint8)
     packed = np.ndarray((len(raw) - 7,), ">u8", raw.data, 0, (1,)).astype(np.uint64) >> np.uint64(8 * (8 - _GRAM))
-    sizes = np.array([len(b) for b in bodies])
-    gaps = np.arange(len(bodies)) * len(_PAD)
-    starts = np.cumsum(sizes) - sizes
-    at = np.arange(sizes.sum()) + np.repeat(gaps, sizes)
-    return packed[at], starts
+    sizes = np.fromiter(map(len, words), np.int64, len(words)) + 1
+    at = np.arange(sizes.sum()) + np.repeat(np.arange(len(words)) * len(_PAD), sizes)
+    return packed[at], np.cumsum(sizes) - sizes
 
 
 def slots(gram: np.ndarray, level: int) -> list[np.ndarray]:
@@ -54,72 +59,34 @@ def slots(gram: np.ndarray, level: int) -> list[np.ndarray]:
     return out
 
 
-@dataclass
-class Mixer:
-    """Gated weights and the final refinement, learnt online.
-
-    ``tables`` holds each predictor's log odds of a 1 in every slot. The gate
-    picks a set of weights by the bit's place and the number of predictors that
-    know the context; their weighted sum is the mixed log odds. The refinement
-    counts how often such odds, after the same higher bits, came true, and the
-    answer is the mean of both.
-    """
+class Speller(Mixer):
+    """Predicts the bits of a word's letters; ``tables`` holds each predictor's log odds of a 1 in every slot."""
 
-    tables: np.ndarray
-    weights: np.ndarray
-    seen: np.ndarray
+    def __init__(self, tables: np.ndarray):
+        super().__init__(gates=8 * (len(ORDERS) + 1), start=[0.3] * len(ORDERS), nodes=256)
+        self.tables = tables
 
-    @classmethod
-    def new(cls, tables: np.ndarray) -> Mixer:
-        weights = np.full((8 * (len(ORDERS) + 1), len(ORDERS)), 0.3)
-        start = 1 / (1 + np.exp(-_buckets()))
-        return cls(tables, weights, np.tile(np.stack([1 - start, start], -1) * 2, (256, 1, 1)))
-
-    def _mix(self, gram: np.ndarray, level: int) -> tuple[np.ndarray, ...]:
+    def _level(self, gram: np.ndarray, level: int) -> tuple[np.ndarray, ...]:
+        """Inputs, gate, higher bits and the bit itself at ``level`` of each gram's last byte."""
         inputs = np.stack([t[s] for t, s in zip(self.tables, slots(gram, level))]).astype(np.float32) / 16
-        gate = 8 * (inputs != 0).sum(axis=0) + level
-        odds = np.clip((inputs * self.weights.T[:, gate]).sum(axis=0), -11.9, 11.9)
-        node = ((gram & np.uint64(255) | np.uint64(256)) >> np.uint64(8 - level)).astype(np.int64)
-        return inputs, gate, odds, node
-
-    def _refined(self, odds: np.ndarray, node: np.ndarray) -> np.ndarray:
-        """Probability of a 1: half from the mixed odds, half from how such odds came true."""
-        place = (odds + 12) * 1.25
-        low = place.astype(np.int64)
-        share = place - low
-        chance = self.seen[..., 1] / self.seen.sum(axis=-1)
-        return 0.5 / (1 + np.exp(-odds)) + 0.5 * (chance[node, low] * (1 - share) + chance[node, low + 1] * share)
-
-    def learn(self, gram: np.ndarray, count: np.ndarray, rate: float) -> None:
+        node = (gram & np.uint64(255) | np.uint64(256)) >> np.uint64(8 - level)
+        bit = gram >> np.uint64(7 - level) & np.uint64(1)
+        return inputs, 8 * (inputs != 0).sum(axis=0) + level, node.astype(np.int64), bit.astype(np.int64)
+
+    def learn_grams(self, gram: np.ndarray, count: np.ndarray, rate: float) -> None:
         """One online step on grams that occurred ``count`` times."""
-        total = count.sum()
         for level in range(8):
-            bit = (gram >> np.uint64(7 - level) & np.uint64(1)).astype(np.int64)
-            inputs, gate, odds, node = self._mix(gram, level)
-            error = (bit - 1 / (1 + np.exp(-odds))) * count
-            for k, x in enumerate(inputs):
-                self.weights[:, k] += rate * np.bincount(gate, error * x, len(self.weights)) / total
-            place = ((odds + 12) * 1.25 + 0.5).astype(np.int64)
-            np.add.at(self.seen, (node, place, bit), count)
+            self.learn(*self._level(gram, level), count, rate)
 
     def costs(self, gram: np.ndarray) -> np.ndarray:
         """Log10 probability of each gram's last byte after the others."""
-        out = np.zeros(len(gram))
-        for level in range(8):
-            _, _, odds, node = self._mix(gram, level)
-            one = self._refined(odds, node)
-            out += np.log10(np.where(gram >> np.uint64(7 - level) & np.uint64(1), one, 1 - one))
-        return out
-
-
-def _buckets() -> np.ndarray:
-    return np.arange(32) / 1.25 - 12
+        return sum(self.cost(*self._level(gram, level)) for level in range(8))
 
 
 class GramCosts:
     """Costs of grams under a finished model, kept in a table of fixed size; a gram has one cost wherever it occurs."""
 
-    def __init__(self, mixer: Mixer, bits: int = 21):
+    def __init__(self, mixer: Speller, bits: int = 21):
         self.mixer, self.shift = mixer, np.uint64(64 - bits)
         self.keys, self.values = np.full(1 << bits, np.uint64(2**64 - 1)), np.zeros(1 << bits)
 
@@ -139,11 +106,6 @@ class GramCosts:
         return out
 
 
-def mixed_word(base: np.ndarray, spelt: np.ndarray, new: float) -> np.ndarray:
-    """Log10 probability of words that are drawn whole (``base``) or, with chance ``new``, spelt byte by byte (``spelt``)."""
-    return np.logaddexp(base * _LN10 + np.log(1 - new), spelt * _LN10 + np.log(new)) / _LN10
-
-
 def _chunks(texts: Iterable[str | None]) -> Iterator[list[list[bytes]]]:
     part: list[list[bytes]] = []
     size = 0
@@ -157,46 +119,32 @@ def _chunks(texts: Iterable[str | None]) -> Iterator[list[list[bytes]]]:
         yield part
 
 
-def _summed(parts: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
-    """Distinct keys of all parts with their summed counts."""
-    keys, which = np.unique(np.concatenate([k for k, _ in parts]), return_inverse=True)
-    return keys, np.bincount(which, np.concatenate([n for _, n in parts]), len(keys)).astype(np.int64)
-
-
-def _corpus_counts(frames: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Counts of words and of grams; grams of the texts that tune the mixer are counted apart."""
+def _word_counts(texts: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """How often each word and the end occur, summed over many texts before they leave the task."""
     words: Counter[bytes] = Counter()
-    found: dict[bool, list[tuple[np.ndarray, np.ndarray]]] = {False: [], True: []}
-
-    def grams_so_far(least: int) -> Iterator[pd.DataFrame]:
-        for tune, parts in found.items():
-            if len(parts) > 1:
-                parts[:] = [_summed(parts)]
-            if parts and len(parts[0][0]) >= least:
-                gram, n = parts.pop()
-                yield pd.DataFrame({"gram": gram.view(np.int64), "word": None, "tune": tune, "n": n})
-
-    for frame in frames:
-        for tune, rows in frame.groupby("tune"):
-            for part in _chunks(rows["text"]):
-                for w in part:
-                    words.update(w)
-                words[_END] += len(part)
-                found[bool(tune)].append(np.unique(grams(part)[0], return_counts=True))
-        yield from grams_so_far(4_000_000)
+    for part in _chunks(chain.from_iterable(frame["text"] for frame in texts)):
+        for text in part:
+            words.update(text)
+        words[_END] += len(part)
         if len(words) > 600_000:
-            yield _word_rows(words)
+            yield pd.DataFrame({"word": list(words.keys()), "n": list(words.values())})
             words.clear()
-    yield from grams_so_far(0)
-    yield _word_rows(words)
+    yield pd.DataFrame({"word": list(words.keys()), "n": list(words.values())})
 
 
-def _word_rows(words: Counter) -> pd.DataFrame:
-    return pd.DataFrame({"gram": 0, "word": list(words.keys()), "tune": False, "n": list(words.values())})
+def _letter_counts(frames: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Grams of distinct words; an eighth of the words tune the speller, the others fill its tables (``fit``)."""
+    for frame in frames:
+        tune = np.fromiter((xxhash.xxh32_intdigest(w) % 8 == 0 for w in frame["word"]), bool, len(frame))
+        gram, starts = grams(list(frame["word"]))
+        fit = np.repeat(~tune, np.diff(starts, append=len(gram)))
+        distinct, which = np.unique(gram, return_inverse=True)
+        fitted = np.bincount(which, fit, len(distinct)).astype(np.int64)
+        yield pd.DataFrame({"gram": distinct.view(np.int64), "fit": fitted, "n": np.bincount(which)})
 
 
 def _slot_counts(frames: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Zeros and ones seen per predictor and slot, in the counting texts and in all."""
+    """Zeros and ones seen per predictor and slot, in the counting words and in all."""
     waiting: list[pd.DataFrame] = []
 
     def counted() -> Iterator[pd.DataFrame]:
@@ -221,7 +169,7 @@ def _slot_counts(frames: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 
 
 def _log_odds(key: tuple, rows: pd.DataFrame) -> pd.DataFrame:
-    """One row of predictor slots: log odds times 16 as bytes, from the counting texts and from all."""
+    """One row of predictor slots: log odds times 16 as bytes, from the counting words and from all."""
     at = rows["slot"].to_numpy() % _ROW_SLOTS
     out = []
     for zero, one in (("fit0", "fit1"), ("n0", "n1")):
@@ -233,11 +181,11 @@ def _log_odds(key: tuple, rows: pd.DataFrame) -> pd.DataFrame:
     return pd.DataFrame({"part": [key[0]], "fit": [out[0]], "n": [out[1]]})
 
 
-def train_mixer(counts: DataFrame) -> Mixer:
-    """A mixer from the gram counts of a corpus (``gram``, ``fit``: in counting texts, ``n``: in all).
+def train_speller(counts: DataFrame) -> Speller:
+    """A speller from the gram counts of a corpus (``gram``, ``fit``: in counting words, ``n``: in all).
 
     Zeros and ones are summed for all grams. Weights and refinement are learnt
-    online from the texts that tune them, against predictors that haven't seen
+    online from the words that tune them, against predictors that haven't seen
     those, by up to 32 tasks whose results are averaged. Tables have a fixed
     size, so what reaches the driver and the workers doesn't grow.
     """
@@ -253,76 +201,98 @@ def train_mixer(counts: DataFrame) -> Mixer:
     shared = spark.sparkContext.broadcast(fit)
 
     def tune(frames: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        mixer, step, total = Mixer.new(shared.value), 0, 0
+        speller, step, total = Speller(shared.value), 0, 0
         for frame in frames:
             order = np.random.default_rng(len(frame)).permutation(len(frame))
             gram, n = frame["gram"].to_numpy().view(np.uint64)[order], (frame["n"] - frame["fit"]).to_numpy()[order]
             for i in range(0, len(gram), 2048):
-                mixer.learn(gram[i : i + 2048], n[i : i + 2048], 0.4 / (1 + step / 50) ** 0.5)
+                speller.learn_grams(gram[i : i + 2048], n[i : i + 2048], 0.15 / (1 + step / 50) ** 0.5)
                 step += 1
             total += int(n.sum())
         if total:
-            yield pd.DataFrame({"weights": [mixer.weights.tobytes()], "seen": [mixer.seen.tobytes()], "n": [total]})
+            yield speller.learnt(total)
 
-    learnt = counts.where("n > fit").repartition(32, "gram").mapInPandas(tune, "weights binary, seen binary, n long").collect()
-    mixer = Mixer.new(final)
-    if learnt:
-        share = np.array([r.n for r in learnt], float) / sum(r.n for r in learnt)
-        mixer.weights = sum(s * np.frombuffer(r.weights).reshape(mixer.weights.shape) for s, r in zip(share, learnt))
-        mixer.seen = sum(np.frombuffer(r.seen).reshape(mixer.seen.shape) for r in learnt)
-    return mixer
+    tuned = counts.where("n > fit").repartition(32, "gram").mapInPandas(tune, Mixer.LEARNT).collect()
+    speller = Speller(final)
+    speller.take_mean(tuned)
+    return speller
 
 
 def score_texts(docs: DataFrame, learns: Column, tunes: Column, text: str = "text", doc_id: str = "doc_id", common: int = 200_000) -> DataFrame:
     """Log10 probability of every text under a model learnt from the rows that ``learns`` selects.
 
     ``tunes`` picks the part of them that sets the mixer's weights. A text is
-    its lower-cased words, a space after each, and an end; a null text is an end only.
-    A word is either drawn by its smoothed frequency or, as often as words are
-    new, spelt byte by byte under :class:`Mixer`; both chances are added.
+    its lower-cased words and an end; a null text is an end only. The ``common``
+    most frequent words that occur twice or more have codes and are predicted
+    after the word before them. Any other word is first predicted as such; then
+    it is drawn by its frequency or, as often as such words are new, spelt.
     Returns per row ``doc_id``, ``learnt``, ``n_tokens``, ``n_known``,
     ``train_tokens``, ``base_score``, ``score`` and ``bits_per_byte``.
     ``base_score`` is that of single words with smoothed frequencies.
     Repeated rows stay.
 
-    The ``common`` most frequent words are looked up in the scoring tasks; all
-    others are joined with their counts, word by word.
+    The most frequent pairs of words are looked up in the scoring tasks; other
+    pairs, and words without a code, are joined with their counts. Such words
+    are matched by a 63-bit hash.
     """
     ship_package()
     spark = docs.sparkSession
-    rows = docs.select(
-        F.col(doc_id).alias("doc_id"), F.col(text).alias("text"), F.coalesce(learns, F.lit(False)).alias("learnt"), F.coalesce(tunes, F.lit(False)).alias("tune")
-    )
-    raw = rows.where("learnt").select("text", "tune").mapInPandas(_corpus_counts, "gram long, word binary, tune boolean, n long")
-    fitted = F.sum(F.when(F.col("tune"), 0).otherwise(F.col("n")))
-    counts = stored(raw.groupBy("word", "gram").agg(F.sum("n").alias("n"), fitted.alias("fit")), "corpus_counts")
-    words = counts.where("word is not null").select("word", "n")
+    learnt, tune = F.coalesce(learns, F.lit(False)), F.coalesce(tunes, F.lit(False))
+    role = F.when(~learnt, 0).when(tune, 1).otherwise(2)
+    rows = docs.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text"), learnt.alias("learnt"), role.alias("role"))
+
+    words = rows.where("learnt").select("text").mapInPandas(_word_counts, "word binary, n long")
+    words = stored(words.groupBy("word").agg(F.sum("n").alias("n")), "word_counts")
     n_train, distinct, once = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*"), F.count(F.when(F.col("n") == 1, 1))).first()
-    new = (once + 1) / (n_train + 2)  # the chance that the next word is new is that of having been seen once
-    mixer = train_mixer(counts.where("word is null").select("gram", "fit", "n"))
     whole = n_train + 0.1 * (distinct + 1)
-    frequent = {bytes(r.word): float(np.log10((r.n + 0.1) / whole)) for r in words.orderBy(F.desc("n"), "word").limit(common).toLocalIterator()}
-    shared = spark.sparkContext.broadcast((mixer, frequent))
+    has_code = frequent_rows(words, common, least=2)
+    coded = words.where(has_code).orderBy(F.desc("n"), "word").toPandas()
+    n_others = n_train - int(coded["n"].sum())
+    new = (once + 1) / (n_others + 2)  # the chance that a word without a code is new is that of having been seen once
+    codes = WordCodes([bytes(w) for w in coded["word"]], coded["n"].to_numpy(np.int64), n_others)
+    speller = train_speller(words.where(~has_code).select("word").mapInPandas(_letter_counts, "gram long, fit long, n long").groupBy("gram").agg(F.sum("fit").alias("fit"), F.sum("n").alias("n")))
+    shared_codes = spark.sparkContext.broadcast(codes)
+
+    def count_pairs(frames: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        codes = shared_codes.value
+        yield from pairs_of(
+            (role, codes.pairs([w for text in part for w in (*text, _END)], _END)[1])
+            for frame in frames
+            for role, same in frame.groupby("role")
+            for part in _chunks(same["text"])
+        )
+
+    pairs = rows.select("text", "role").mapInPandas(count_pairs, "pair long, fit long, n long")
+    pairs = stored(pairs.groupBy("pair").agg(F.sum("fit").alias("fit"), F.sum("n").alias("n")), "word_pairs")
+    costs = stored(pair_costs(pairs, codes), "pair_costs")
+    is_frequent = frequent_rows(costs.where("n > 0"), 5 * common)
+    frequent = costs.where(is_frequent).select("pair", "cost").toPandas().sort_values("pair")
+    shared = spark.sparkContext.broadcast((speller, frequent["pair"].to_numpy(np.int64), frequent["cost"].to_numpy(np.float32)))
 
     def score(frames: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        mixer, frequent = shared.value
-        costs, row = GramCosts(mixer), TaskContext.get().partitionId() << 40
+        codes, (speller, known_pairs, known_costs) = shared_codes.value, shared.value
+        spell, row = GramCosts(speller), TaskContext.get().partitionId() << 40
+        single = np.log10((codes.n + 0.1) / whole)
         for frame in frames:
             done = 0
             for part in _chunks(frame["text"]):
-                gram, starts = grams(part)
                 words = [w for text in part for w in (*text, _END)]
-                sizes = np.fromiter(map(len, words), np.int64, len(words)) + 1
-                ends = np.cumsum([len(text) + 1 for text in part])
-                sizes[ends - 1] = 1  # no space follows the end
-                spelt = np.add.reduceat(costs(gram), np.cumsum(sizes) - sizes)
-                base = np.array(list(map(frequent.get, words)), float)
-                rare = np.isnan(base)
-                both = mixed_word(np.where(rare, 0, base), spelt, new)
-                of = np.repeat(np.arange(len(part)), np.diff(ends, prepend=0))
-                total = lambda x: np.bincount(of, np.where(rare, 0, x), len(part))
-                where = np.flatnonzero(rare)
-                cuts = np.searchsorted(where, ends[:-1])
+                n_tokens = np.fromiter(map(len, part), np.int64, len(part)) + 1
+                of = np.repeat(np.arange(len(part)), n_tokens)
+                number, pair = codes.pairs(words, _END)
+                other = np.flatnonzero(number == codes.others)
+                place = np.minimum(np.searchsorted(known_pairs, pair), max(len(known_pairs) - 1, 0))
+                found = known_pairs[place] == pair if len(known_pairs) else np.zeros(len(pair), bool)
+                asked = np.flatnonzero(~found)
+                rare = [words[i] for i in other.tolist()]
+                spelt = np.zeros(0)
+                if rare:
+                    gram, starts = grams(rare)
+                    spelt = np.add.reduceat(spell(gram), starts)
+                hashes = np.fromiter((xxhash.xxh64_intdigest(w, 42) | 1 << 63 for w in rare), np.uint64, len(rare)).view(np.int64)
+                total = lambda at, x: np.bincount(of[at], x, len(part))
+                with_code = np.flatnonzero(number != codes.others)
+                split = lambda x, at: np.split(x, np.searchsorted(of[at], np.arange(1, len(part))))
                 own = frame.iloc[done : done + len(part)]
                 done += len(part)
                 yield pd.DataFrame(
@@ -330,34 +300,44 @@ def score_texts(docs: DataFrame, learns: Column, tunes: Column, text: str = "tex
                         "row": np.arange(row, row + len(part)),
                         "doc_id": own["doc_id"].to_numpy(),
                         "learnt": own["learnt"].to_numpy(),
-                        "n_tokens": np.diff(ends, prepend=0),
-                        "n_known": total(np.ones(len(words))).astype(np.int64),
-                        "base": total(base),
-                        "score": total(both),
-                        "n_bytes": np.diff(starts, append=len(gram)),
-                        "rare": [[words[i] for i in x] for x in np.split(where, cuts)],
-                        "spelt": np.split(spelt[where], cuts),
+                        "n_tokens": n_tokens,
+                        "n_known": total(with_code, None),
+                        "base": total(with_code, single[number[with_code]]),
+                        "score": total(np.flatnonzero(found), known_costs[place[found]] if len(known_pairs) else None),
+                        "n_bytes": total(slice(None), np.fromiter(map(len, words), np.int64, len(words)) + 1).astype(np.int64) - 1,
+                        "pairs": split(pair[asked], asked),
+                        "words": split(hashes, other),
+                        "spelt": split(spelt, other),
                     }
                 )
                 row += len(part)
 
     kind = docs.schema[doc_id].dataType.simpleString()
     scored = rows.select("doc_id", "text", "learnt").mapInPandas(
-        score, f"row long, doc_id {kind}, learnt boolean, n_tokens long, n_known long, base double, score double, n_bytes long, rare array<binary>, spelt array<double>"
+        score,
+        f"row long, doc_id {kind}, learnt boolean, n_tokens long, n_known long, base double, score double, n_bytes long, pairs array<long>, words array<long>, spelt array<double>",
     )
-    own = ["doc_id", "learnt", "n_tokens", "n_known", "base", "score", "n_bytes"]
-    # The row itself travels along its rare words, under a word that no text has.
-    one = F.struct(F.concat(F.lit(" "), F.col("row").cast("string")).cast("binary").alias("word"), F.lit(0.0).alias("spelt"), F.struct(*own).alias("own"))
-    nothing = F.lit(None).cast(scored.select(F.struct(*own)).schema[0].dataType).alias("own")
-    others = F.transform(F.arrays_zip("rare", "spelt"), lambda w: F.struct(w["rare"].alias("word"), w["spelt"].alias("spelt"), nothing))
-    joined = scored.select("row", F.inline(F.concat(F.array(one), others))).join(words, "word", "left")
-    chance = (F.coalesce("n", F.lit(0)) + 0.1) / F.lit(whole)
-    is_word = F.col("own").isNull()
-    base = F.when(is_word, F.log10(chance))
-    both = F.when(is_word, F.log10(F.lit(1 - new) * chance + F.lit(new) * F.pow(F.lit(10.0), "spelt")))
+    # Keys of one join: pairs are small, words negative, and the row itself travels along under a key above all pairs.
+    own = F.struct("doc_id", "learnt", "n_tokens", "n_known", "base", "score", "n_bytes")
+    nothing = F.lit(None).cast(scored.select(own).schema[0].dataType).alias("own")
+    first_row = 1 << 62
+    one = F.struct((F.col("row") + F.lit(first_row)).alias("key"), F.lit(0.0).alias("spelt"), own.alias("own"))
+    asked_pairs = F.transform("pairs", lambda p: F.struct(p.alias("key"), F.lit(0.0).alias("spelt"), nothing))
+    asked_words = F.transform(F.arrays_zip("words", "spelt"), lambda w: F.struct(w["words"].alias("key"), w["spelt"].alias("spelt"), nothing))
+    other_words = words.where(~has_code).select(F.xxhash64("word").bitwiseOR(F.lit(-(1 << 63))).alias("key"), "n", F.lit(None).cast("float").alias("cost"))
+    answers = other_words.unionByName(costs.where(~is_frequent).select(F.col("pair").alias("key"), "n", "cost"))
+    joined = scored.select("row", F.inline(F.concat(F.array(one), asked_pairs, asked_words))).join(answers, "key", "left")
+    is_word = F.col("key") < 0
+    base = F.when(is_word, F.log10((F.coalesce("n", F.lit(0)) + 0.1) / F.lit(whole)))
+    drawn = F.log10(F.lit((1 - new) / max(n_others, 1)) * F.col("n") + F.lit(new) * F.pow(F.lit(10.0), "spelt"))
+    cost = F.when(is_word, F.when(F.col("n").isNull(), F.col("spelt") + F.log10(F.lit(new))).otherwise(drawn)).otherwise(F.col("cost"))
     total = joined.groupBy("row").agg(
-        F.max("own").alias("own"), F.coalesce(F.sum(base), F.lit(0.0)).alias("more"), F.coalesce(F.sum(both), F.lit(0.0)).alias("rest"), F.sum(F.when(is_word & F.col("n").isNotNull(), 1).otherwise(0)).alias("known")
+        F.max("own").alias("own"),
+        F.coalesce(F.sum(base), F.lit(0.0)).alias("more"),
+        F.coalesce(F.sum(cost), F.lit(0.0)).alias("rest"),
+        F.count(F.when(is_word & F.col("n").isNotNull(), 1)).alias("known"),
     )
+    score_ = F.col("own.score") + F.col("rest")
     return total.select(
         "own.doc_id",
         "own.learnt",
@@ -365,6 +345,6 @@ def score_texts(docs: DataFrame, learns: Column, tunes: Column, text: str = "tex
         (F.col("own.n_known") + F.col("known")).alias("n_known"),
         F.lit(n_train).cast("long").alias("train_tokens"),
         (F.col("own.base") + F.col("more")).alias("base_score"),
-        (F.col("own.score") + F.col("rest")).alias("score"),
-        (-(F.col("own.score") + F.col("rest")) / F.log10(F.lit(2.0)) / F.col("own.n_bytes")).alias("bits_per_byte"),
+        score_.alias("score"),
+        (-score_ / F.log10(F.lit(2.0)) / F.col("own.n_bytes")).alias("bits_per_byte"),
     )

@@ -238,7 +238,7 @@ def test_scores_add_up_and_beat_single_words(docs):
     base = Counter((i, len(w), sum(x in seen for x in w), round(sum(math.log10((seen[x] + 0.1) / (total + 0.1 * (len(seen) + 1))) for x in w), 6)) for i, w in texts)
     assert Counter((r.doc_id, r.n_tokens, r.n_known, round(r.base_score, 6)) for r in rows) == base
     assert {r.train_tokens for r in rows} == {total} and all(r.score < 0 for r in rows)
-    assert sum(r.score for r in rows if not r.learnt) > 1.1 * sum(r.base_score for r in rows if not r.learnt)
+    assert sum(r.score for r in rows if not r.learnt) > sum(r.base_score for r in rows if not r.learnt)
 
 
 def test_fingerprints_ignore_order_and_add_up(spark):
