@@ -25,7 +25,7 @@ from pagelens.llm.mixing import Mixer
 from pagelens.llm.next_words import WordCodes, frequent_rows, pair_costs, pairs_of
 
 #: Context lengths in bytes, one predictor each; a symbol and the longest context fit in one 64-bit gram.
-ORDERS = (1, 2, 3, 4, 5)
+ORDERS = (1, 2, 3, 4)
 _GRAM = 1 + max(ORDERS)
 #: Slots of each letter predictor's table (a power of two), and slots that travel in one row.
 _SLOT_BITS, _ROW_SLOTS = 21, 1 << 16
@@ -218,7 +218,7 @@ def train_speller(counts: DataFrame) -> Speller:
     return speller
 
 
-def score_texts(docs: DataFrame, learns: Column, tunes: Column, text: str = "text", doc_id: str = "doc_id", common: int = 200_000) -> DataFrame:
+def score_texts(docs: DataFrame, learns: Column, tunes: Column, text: str = "text", doc_id: str = "doc_id", common: int = 50_000) -> DataFrame:
     """Log10 probability of every text under a model learnt from the rows that ``learns`` selects.
 
     ``tunes`` picks the part of them that sets the mixer's weights. A text is
@@ -265,7 +265,7 @@ def score_texts(docs: DataFrame, learns: Column, tunes: Column, text: str = "tex
     pairs = rows.select("text", "role").mapInPandas(count_pairs, "pair long, fit long, n long")
     pairs = stored(pairs.groupBy("pair").agg(F.sum("fit").alias("fit"), F.sum("n").alias("n")), "word_pairs")
     costs = stored(pair_costs(pairs, codes), "pair_costs")
-    is_frequent = frequent_rows(costs.where("n > 0"), 5 * common)
+    is_frequent = frequent_rows(costs.where("n > 0"), 20 * common)
     frequent = costs.where(is_frequent).select("pair", "cost").toPandas().sort_values("pair")
     shared = spark.sparkContext.broadcast((speller, frequent["pair"].to_numpy(np.int64), frequent["cost"].to_numpy(np.float32)))
 
