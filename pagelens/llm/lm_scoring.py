@@ -41,7 +41,7 @@ def words_of(text: str | None) -> list[bytes]:
 
 def grams(words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
     """Each byte of the words (a space follows each) with the word's bytes before it, and where each word starts."""
-    raw = np.frombuffer(_PAD + (b" " + _PAD).join(words) + b" \0\0", np.uint8)
+    raw = np.frombuffer(_PAD + (b" " + _PAD).join(words) + b" " + bytes(8 - _GRAM), np.uint8)
     packed = np.ndarray((len(raw) - 7,), ">u8", raw.data, 0, (1,)).astype(np.uint64) >> np.uint64(8 * (8 - _GRAM))
     sizes = np.fromiter(map(len, words), np.int64, len(words)) + 1
     at = np.arange(sizes.sum()) + np.repeat(np.arange(len(words)) * len(_PAD), sizes)
