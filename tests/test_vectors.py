@@ -194,3 +194,12 @@ def test_all_pairs_with_small_pair_budget(spark):
     sizes = BlockSizes(strategy="blocks", max_pairs_per_block=50)
     got = {(r.query_id, r.doc_id): r.similarity for r in R.score_all_pairs(qdf, pdf, sizes).collect()}
     assert got.keys() == best.keys()
+
+
+def test_scored_pairs_are_not_shuffled(spark):
+    """Also not where a page has several vectors; only pages themselves move."""
+    pages = spark.createDataFrame([("a", [1.0]), ("a", [3.0]), ("b", [2.0])], "doc_id string, embedding array<float>")
+    queries = spark.createDataFrame([("q", [1.0])], "query_id string, embedding array<float>")
+    scores = R.score_all_pairs(queries, pages)
+    assert {tuple(r) for r in scores.collect()} == {("q", "a", 3.0), ("q", "b", 2.0)}
+    assert "hashpartitioning(query_id" not in scores._jdf.queryExecution().toString()
