@@ -7,6 +7,9 @@ at most ``max(along * least, along * greatest) + across * rest``. A vector meets
 a group's members only if that reaches the threshold, so no pair is lost. The
 centres only decide how many pairs are skipped, and so does keeping the few
 unusually long vectors in groups of their own.
+
+Groups are packed into a few blocks, each held by a task or more. A vector travels
+once to every block with groups that it meets, not once to every group.
 """
 
 from __future__ import annotations
@@ -20,11 +23,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pagelens._workers import ship_package
-from pagelens.operators.scoring import BlockSizes, _Side, _score_chunks, _table, _width, best_per_pair, padded
+from pagelens.operators.scoring import best_per_pair, padded
 
 #: Bytes of vectors sampled to place the centres, and centres at most; both are bounds on the driver's work.
 _SAMPLE_BYTES, _CENTRES = 32 << 20, 4096
 _ROWS = 2048
+#: Products of vectors and groups that are worked out at once.
+_BOUNDS = 1 << 20
+#: Bytes of vectors that a task holds while others pass by.
+_BLOCK_BYTES = 128 << 20
 
 
 def place_centres(sample: np.ndarray, count: int, rounds: int = 8) -> np.ndarray:
@@ -68,19 +75,24 @@ def _grouped(vectors: DataFrame, centres: np.ndarray, usual: float) -> DataFrame
 
 
 def _visits(grouped: DataFrame, centres: np.ndarray, least: np.ndarray, most: np.ndarray, rest: np.ndarray, threshold: float) -> DataFrame:
-    """``id``, ``embedding`` and ``groups``: those from the own one on that may hold a partner."""
+    """``id``, ``embedding`` and ``groups``: the own one and others that may hold a partner.
+
+    Of two groups only one visits the other, and each visits about half of its partners.
+    """
     shared = grouped.sparkSession.sparkContext.broadcast((centres, least, most, rest))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         centres, least, most, rest = shared.value
         occupied = least <= most
-        for rb in (rb.slice(i, _ROWS) for rb in batches for i in range(0, rb.num_rows, _ROWS)):
+        step = max(1, _BOUNDS // len(least))
+        for rb in (rb.slice(i, step) for rb in batches for i in range(0, rb.num_rows, step)):
             along, across = _seen_from(centres, padded(rb.column("embedding"), centres.shape[1]))
             along, across = np.tile(along, 2), np.tile(across, 2)
             bound = np.maximum(along * least, along * most) + across * rest
             slack = 1e-9 * (1 + np.abs(bound))  # for rounding
             own = rb.column("home").to_numpy()[:, None]
-            row, group = np.nonzero((bound + slack >= threshold) & (np.arange(len(least)) >= own) & occupied)
+            ahead = np.arange(len(least)) - own
+            row, group = np.nonzero((bound + slack >= threshold) & np.where(ahead % 2 == 0, ahead >= 0, ahead < 0) & occupied)
             ends = np.searchsorted(row, np.arange(len(along) + 1)).astype(np.int32)
             groups = pa.ListArray.from_arrays(pa.array(ends), pa.array(group.astype(np.int32)))
             yield pa.RecordBatch.from_arrays([*rb.select(["id", "embedding"]).columns, groups], names=["id", "embedding", "groups"])
@@ -88,30 +100,64 @@ def _visits(grouped: DataFrame, centres: np.ndarray, least: np.ndarray, most: np
     return grouped.select("id", "embedding", "home").mapInArrow(run, "id string, embedding array<float>, groups array<int>")
 
 
-def _meetings(rows: DataFrame, threshold: float) -> DataFrame:
-    """Scores the visitors of every part of a group against its members, which come first."""
-    chunk = BlockSizes().query_chunk
+def _dealt(visits: DataFrame, first: np.ndarray, last: np.ndarray) -> DataFrame:
+    """One row per vector and block that it visits, with its ``groups`` there; a group lies in the blocks ``first`` to ``last``."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rb in batches:
+            row, group = _flat(rb.column("groups"))
+            block = first[group]
+            more = np.repeat(np.arange(len(group)), last[group] - block + 1)
+            block = block[more] + np.arange(len(more)) - np.searchsorted(more, more)
+            row, group = row[more], group[more]
+            order = np.lexsort((row, block))
+            row, group, block = row[order], group[order], block[order]
+            starts = np.flatnonzero((np.diff(row, prepend=-1) != 0) | (np.diff(block, prepend=-1) != 0))
+            groups = pa.ListArray.from_arrays(pa.array([*starts, len(row)], pa.int32()), pa.array(group, pa.int32()))
+            columns = [*rb.select(["id", "embedding"]).take(pa.array(row[starts])).columns, groups, pa.array(block[starts], pa.int32())]
+            yield pa.RecordBatch.from_arrays(columns, names=["id", "embedding", "groups", "block"])
+
+    return visits.mapInArrow(run, "id string, embedding array<float>, groups array<int>, block int")
+
+
+def _flat(lists: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """Row numbers and values of all list items."""
+    return np.repeat(np.arange(len(lists)), lists.value_lengths().to_numpy()), lists.flatten().to_numpy()
+
+
+def _meetings(rows: DataFrame, width: int, threshold: float) -> DataFrame:
+    """Scores vectors that visit a block against its members, which come first, group by group."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        place, members, side = None, [], None
+        ids, homes, held, members = [], [], [], None
         for rb in batches:
-            keys = np.stack([rb.column(c).to_numpy() for c in ("group", "part", "visits")], axis=1)
-            cuts = [0, *(np.flatnonzero((keys[1:] != keys[:-1]).any(axis=1)) + 1), rb.num_rows]
+            cut = int(np.searchsorted(rb.column("visits").to_numpy(), 1))
+            if cut:
+                own = rb.slice(0, cut)
+                ids.append(own.column("id"))
+                homes.append(_flat(own.column("groups"))[1])
+                held.append(padded(own.column("embedding"), width).astype(np.float32))
+            if cut == rb.num_rows or not ids:
+                continue
+            if members is None:
+                home = np.concatenate(homes)
+                order = np.argsort(home, kind="stable")
+                names, home, members = pa.concat_arrays(ids).take(pa.array(order)), home[order], np.concatenate(held)[order]
+                held.clear()
+            guests = rb.slice(cut)
+            x = padded(guests.column("embedding"), width)
+            row, group = _flat(guests.column("groups"))
+            order = np.argsort(group, kind="stable")
+            row, group = row[order], group[order]
+            cuts = [*np.flatnonzero(np.diff(group, prepend=-1)), len(group)]
             for a, b in zip(cuts[:-1], cuts[1:]):
-                if a == b:
-                    continue
-                if place != tuple(keys[a, :2]):
-                    place, members, side = tuple(keys[a, :2]), [], None
-                own = rb.slice(a, b - a).select(["id", "embedding"])
-                if not keys[a, 2]:
-                    members.append(own)
-                    continue
-                if side is None:
-                    whole = pa.Table.from_batches(members)
-                    side = _Side(whole.column("id"), whole.column("embedding"), _width(whole.column("embedding")))
-                asked = _Side(own.column("id"), own.column("embedding"), _width(own.column("embedding")))
-                for found in _score_chunks(asked, side, "threshold", None, threshold, chunk, 2 * chunk):
-                    yield from _table(*found).to_batches()
+                low, high = np.searchsorted(home, [group[a], group[a] + 1])
+                for i in range(low, high, _ROWS):
+                    s = x[row[a:b]] @ members[i : min(i + _ROWS, high)].astype(np.float64).T
+                    guest, member = np.nonzero(s >= threshold)
+                    if len(guest):
+                        columns = [guests.column("id").take(pa.array(row[a:b][guest])), names.take(pa.array(i + member)), pa.array(s[guest, member].astype(np.float32))]
+                        yield pa.RecordBatch.from_arrays(columns, names=["query_id", "doc_id", "similarity"])
 
     return rows.mapInArrow(run, "query_id string, doc_id string, similarity float")
 
@@ -121,30 +167,36 @@ def near_pairs(vectors: DataFrame, threshold: float, part_rows: int = 4096) -> D
 
     ``vectors`` has ``id`` and a finite, non-empty ``embedding``; shorter ones
     count as filled up with zeros. An id with several vectors takes its best
-    score. Groups are split into parts of about ``part_rows`` members, which a
-    task holds while the vectors that may match them pass by in a stream, so a
+    score. Blocks have equally many members, about ``part_rows`` or more, so a
     crowded group is the work of many tasks.
     """
     ship_package()
     vectors = vectors.persist()
     n, width = vectors.agg(F.count("*"), F.max(F.size("embedding"))).first()
+    width = width or 1
     count = min(_CENTRES, 4 * math.isqrt(n) + 1)
-    rows = min(n, 16 * count, _SAMPLE_BYTES // (4 * (width or 1)))
+    rows = min(n, 16 * count, _SAMPLE_BYTES // (4 * width))
     sample = vectors.select("embedding").sample(min(1.0, rows / max(n, 1)), seed=1).toArrow().column("embedding")
-    known = padded(sample.combine_chunks(), width or 1) if len(sample) else np.eye(1, width or 1)
+    known = padded(sample.combine_chunks(), width) if len(sample) else np.eye(1, width)
     centres = place_centres(known, count)
     grouped = _grouped(vectors, centres, 1.1 * float(np.median(np.linalg.norm(known, axis=1)))).persist()
     least, most, rest = (np.full(2 * len(centres), x) for x in (1.0, -1.0, 0.0))  # an empty group's least is above its most
-    parts = np.ones(2 * len(centres), np.int64)
+    members = np.zeros(2 * len(centres), np.int64)
     for home, low, high, across, size in grouped.groupBy("home").agg(F.min("along"), F.max("along"), F.max("across"), F.count("*")).collect():
-        least[home], most[home], rest[home], parts[home] = low, high, across, -(-size // part_rows)
+        least[home], most[home], rest[home], members[home] = low, high, across, size
     vectors.unpersist()  # the grouped vectors are there by now
-    crowded = {int(g): int(parts[g]) for g in np.flatnonzero(parts > 1)}
-    split = lambda g: F.coalesce(F.create_map(*[F.lit(x) for item in crowded.items() for x in item])[g], F.lit(1)) if crowded else F.lit(1)
-    members = grouped.select(F.col("home").alias("group"), F.pmod(F.xxhash64("id", "embedding"), split(F.col("home"))).cast("int").alias("part"), F.lit(0).alias("visits"), "id", "embedding")
-    asking = _visits(grouped, centres, least, most, rest, threshold).select(F.explode("groups").alias("group"), "id", "embedding")
-    asking = asking.select("group", F.explode(F.sequence(F.lit(0), split(F.col("group")) - 1)).alias("part"), F.lit(1).alias("visits"), "id", "embedding")
-    tasks = int(vectors.sparkSession.conf.get("spark.sql.shuffle.partitions"))  # scoring is dear, so small inputs aren't merged into one task
-    both = members.unionByName(asking).repartition(tasks, "group", "part").sortWithinPartitions("group", "part", "visits")
-    found = _meetings(both, threshold).where("query_id <> doc_id")
+    cores = max(8, vectors.sparkSession.sparkContext.defaultParallelism)
+    blocks = min(-(-n // part_rows), max(math.isqrt(2 * cores), -(-n * width * 4 // _BLOCK_BYTES))) or 1
+    shares, block_rows = -(-2 * cores // blocks), max(1, -(-n // blocks))
+    before = np.cumsum(members) - members
+    first, last = before // block_rows, (before + np.maximum(members, 1) - 1) // block_rows
+    spread = F.pmod(F.xxhash64("id", "embedding"), F.lit(1 << 30))
+    places = vectors.sparkSession.createDataFrame(list(zip(range(len(members)), before.tolist(), members.tolist())), "home int, before long, members long")
+    block = F.floor((F.col("before") + spread % F.col("members")) / block_rows).cast("int")
+    own = grouped.join(F.broadcast(places), "home").select("id", "embedding", F.array("home").alias("groups"), block.alias("block"), F.lit(0).alias("visits"))
+    own = own.withColumn("share", F.explode(F.sequence(F.lit(0), F.lit(shares - 1))))
+    asking = _dealt(_visits(grouped, centres, least, most, rest, threshold), first, last)
+    asking = asking.withColumn("visits", F.lit(1)).withColumn("share", (spread % shares).cast("int"))
+    both = own.unionByName(asking).repartitionById(blocks * shares, F.col("block") * shares + F.col("share")).sortWithinPartitions("visits")
+    found = _meetings(both, width, threshold).where("query_id <> doc_id")
     return best_per_pair(found.select(F.least("query_id", "doc_id").alias("query_id"), F.greatest("query_id", "doc_id").alias("doc_id"), "similarity"))

@@ -42,3 +42,13 @@ def test_most_pairs_never_meet(spark, monkeypatch):
     sizes = grouped.groupBy(F.col("home").alias("group")).count()
     scored = visits.select(F.explode("groups").alias("group")).join(sizes, "group").agg(F.sum("count")).first()[0]
     assert scored < 0.2 * 3000 * 3000 / 2
+
+
+def test_a_vector_travels_to_few_blocks(spark, monkeypatch):
+    rng = np.random.default_rng(6)
+    rows = [(f"p{i}", v.tolist()) for i, v in enumerate(vectors(rng, 3000, 60))]
+    sent = []
+    whole = NP._meetings
+    monkeypatch.setattr(NP, "_meetings", lambda rows, *rest: sent.append(rows) or whole(rows, *rest))
+    NP.near_pairs(spark.createDataFrame(rows, "id string, embedding array<float>"), 0.5, part_rows=100)
+    assert sent[0].count() < 12 * 3000
