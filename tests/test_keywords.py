@@ -6,6 +6,7 @@ import random
 import numpy as np
 import pytest
 
+from pagelens.operators import keywords as KW
 from pagelens.operators.keywords import fuse_rankings, keyword_top_k, terms
 from pagelens.operators.ocr import edit_distances
 from pagelens.operators.retrieval import duplicate_page_pairs, top_k_pages
@@ -44,6 +45,16 @@ def test_case_punctuation_and_repeats_do_not_matter(spark):
     assert part(1, 1, 1) == pytest.approx(got["r"][0][2], rel=1e-6)
 
 
+def test_common_words_send_few_pages_to_the_ranking(spark, monkeypatch):
+    pages = spark.range(500).selectExpr("concat('d', id) as doc_id", "array('tax', concat('t', id)) as terms").coalesce(2)
+    queries = spark.createDataFrame([(f"q{i}", f"tax t{i}") for i in range(3)], "id string, text string")
+    sent = []
+    merge = KW.merge_top_k
+    monkeypatch.setattr(KW, "merge_top_k", lambda candidates, k: sent.append(candidates.count()) or merge(candidates, k))
+    assert {(r.query_id, r.doc_id) for r in keyword_top_k(queries, pages, 1).collect()} == {("q0", "d0"), ("q1", "d1"), ("q2", "d2")}
+    assert sent[0] <= 2 * 3
+
+
 def test_fused_rankings_add_inverted_ranks(spark):
     frame = lambda rows: spark.createDataFrame(rows, "query_id string, doc_id string, rank int")
     got = fuse_rankings(frame([("q", "a", 1), ("q", "b", 2), ("v", "z", 1)]), frame([("q", "b", 1), ("q", "c", 2)]), 2).collect()
