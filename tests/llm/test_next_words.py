@@ -7,6 +7,7 @@ import numpy as np
 from pyspark.sql import functions as F
 
 from pagelens.llm.lm_scoring import score_texts
+from pagelens.llm.mixing import Mixer
 from pagelens.llm.next_words import WORD_BITS, WordCodes, frequent_rows, pair_costs
 
 DOCS = "doc_id long, text string"
@@ -54,6 +55,17 @@ def test_the_chances_of_all_next_words_add_up_to_one(spark):
     assert len(sums) == 3 and all(abs(r["sum"] - 1) < 1e-4 for r in sums)
 
 
+def test_weights_are_learnt_from_all_pairs(spark, monkeypatch):
+    n = 1450  # over two million pairs
+    codes = WordCodes([f"w{i}".encode() for i in range(n)], np.full(n, n), others=40)
+    pairs = spark.range(n * n).selectExpr(f"id div {n} << {WORD_BITS} | id % {n} as pair", "1L as fit", "2L as n")
+    learnt = []
+    take = Mixer.take_mean
+    monkeypatch.setattr(Mixer, "take_mean", lambda self, tasks: learnt.append(sum(r.n for r in tasks)) or take(self, tasks))
+    pair_costs(pairs, codes)
+    assert learnt == [n * n]
+
+
 def test_frequent_rows_keep_within_their_bound(spark):
     counts = spark.createDataFrame([(n,) for n in [1] * 50 + [2] * 20 + [3] * 10 + [100, 5000]], "n long")
     kept = lambda *bound: sorted(r.n for r in counts.where(frequent_rows(counts, *bound)).collect())
