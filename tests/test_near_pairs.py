@@ -52,3 +52,17 @@ def test_a_vector_travels_to_few_blocks(spark, monkeypatch):
     monkeypatch.setattr(NP, "_meetings", lambda rows, *rest: sent.append(rows) or whole(rows, *rest))
     NP.near_pairs(spark.createDataFrame(rows, "id string, embedding array<float>"), 0.5, part_rows=100)
     assert sent[0].count() < 12 * 3000
+
+
+def test_copies_travel_together_and_pairs_are_not_shuffled(spark, monkeypatch):
+    rng = np.random.default_rng(8)
+    rows = [(f"p{i}-{copy}", v.tolist()) for i, v in enumerate(vectors(rng, 40, 40, lengths=[1])) for copy in range(300)]
+    df = spark.createDataFrame(rows, "id string, embedding array<float>")
+    sent = []
+    whole = NP._meetings
+    monkeypatch.setattr(NP, "_meetings", lambda rows, *rest: sent.append(rows) or whole(rows, *rest))
+    pairs = NP.near_pairs(df.union(df), 0.999, part_rows=4)
+    assert sent[0].count() < len(rows) / 10
+    assert "Aggregate [query_id" not in pairs._jdf.queryExecution().optimizedPlan().toString()
+    same = F.substring_index("query_id", "-", 1) == F.substring_index("doc_id", "-", 1)
+    assert pairs.where(same & F.expr("query_id < doc_id")).distinct().count() == pairs.where(same).count() == 40 * 300 * 299 // 2
