@@ -11,7 +11,7 @@ import pytest
 import xxhash
 from pyspark.sql import functions as F
 
-from pagelens.llm import repeats
+from pagelens.llm import language, repeats
 from pagelens.llm.common import remainder_of_id, tokenizer_file
 from pagelens.llm.components import connected_components
 from pagelens.llm.dialogue import rotate_perspectives
@@ -322,3 +322,12 @@ def test_empty_tables(spark, docs):
         extract_main_text(spark.createDataFrame([], "page_id long, url string, html string")), fingerprint_sums(none, ["doc_id"], "text"),
     ]
     assert [r.count() for r in results] == [0] * len(results)
+
+
+def test_counted_subwords_take_six_bytes_each_and_are_not_copied():
+    text = "Der Hund und die Katze und der Hund"
+    packed = language.packed_counts(text)
+    bucket, n = language.unpacked_counts(packed)
+    want = np.unique(language.subwords(text), return_counts=True)
+    assert bucket.tolist() == want[0].tolist() and n.tolist() == want[1].tolist()
+    assert len(packed) == bucket.nbytes + n.nbytes == 6 * len(bucket) and bucket.base is not None and n.base is not None
