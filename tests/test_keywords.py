@@ -10,6 +10,7 @@ from pagelens.operators import keywords as KW
 from pagelens.operators.keywords import fuse_rankings, keyword_top_k, terms
 from pagelens.operators.ocr import edit_distances
 from pagelens.operators.retrieval import duplicate_page_pairs, top_k_pages
+from pagelens.plans import jobs
 from pagelens.plans.jobs import fused_job
 
 
@@ -85,3 +86,16 @@ def test_a_product_just_under_the_threshold_is_no_duplicate(spark):
     rows = [("a", [1.0]), ("b", [below]), ("c", [above])]
     got = duplicate_page_pairs(spark.createDataFrame(rows, "doc_id string, embedding array<float>"), 0.95).collect()
     assert {(r.doc_a, r.doc_b) for r in got} == {("a", "c")} and below < 0.95 < above
+
+
+def test_texts_are_shuffled_instead_of_their_terms(spark, monkeypatch, tmp_path):
+    runs = spark.createDataFrame([("a", 1, "e", "old words"), ("a", 2, "e", "New words")], "doc_id string, run_at int, engine string, text_ocr string")
+    queries, judgements = spark.createDataFrame([("q", "new")], "id string, text string"), spark.createDataFrame([("q", "a", 1)], "query_id string, corpus_id string, score int")
+    plans = []
+    write = jobs.S.write_table
+    monkeypatch.setattr(jobs.S, "write_table", lambda df, *rest: plans.append(df._jdf.queryExecution().sparkPlan().toString()) or write(df, *rest))
+    found = jobs.keyword_job(runs, queries, judgements, str(tmp_path / "out")).frame.collect()
+    assert [(r.query_id, r.doc_id, r.is_relevant) for r in found] == [("q", "a", 1)]
+    partial = [line for line in plans[0].splitlines() if "partial_max" in line]
+    assert partial and not any("regexp_extract_all" in line for line in partial)
+    assert [r.terms for r in spark.read.parquet(str(tmp_path / "out/page_terms")).collect()] == [["new", "words"]]
