@@ -102,17 +102,18 @@ def build_text_index(texts: DataFrame, out_dir: str, parts: int | None = None) -
     """Write ``doc_id, text_ocr`` rows in ``parts`` parts, and the pages of every trigram in its order.
 
     By default a part has about four million characters, within 32 to 10,000
-    parts. Both tables are spread by hash or range over many tasks, also if one
-    trigram is in most texts.
+    parts. Both tables are spread by hash or range over as many tasks as parts,
+    also if one trigram is in most texts, so a task's work and memory do not grow
+    with the table.
     """
     if parts is None:
         size = texts.agg(F.sum(F.length("text_ocr").cast("long"))).first()[0] or 0
         parts = min(max(size >> 22, 32), 10_000)
     known = texts.where("text_ocr is not null").withColumn("part", F.pmod(F.xxhash64("doc_id"), F.lit(parts)).cast("int"))
-    known.repartition("part").write.mode("overwrite").partitionBy("part").parquet(f"{out_dir}/texts")
+    known.repartition(parts, "part").write.mode("overwrite").partitionBy("part").parquet(f"{out_dir}/texts")
     stored = texts.sparkSession.read.schema(known.schema).parquet(f"{out_dir}/texts")
     pages = stored.select(F.explode(trigrams("text_ocr")).alias("trigram"), "doc_id", "part")
-    write_table(pages.repartitionByRange("trigram", "doc_id").sortWithinPartitions("trigram", "doc_id"), f"{out_dir}/trigrams")
+    write_table(pages.repartitionByRange(parts, "trigram", "doc_id").sortWithinPartitions("trigram", "doc_id"), f"{out_dir}/trigrams")
 
 
 def candidate_pages(spark: SparkSession, index_dir: str, patterns: list[str]) -> DataFrame:

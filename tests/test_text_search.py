@@ -5,6 +5,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
+from pagelens.operators import text_search
 from pagelens.operators.text_search import build_text_index, required_strings, search_texts
 
 PATTERNS = [
@@ -49,3 +50,12 @@ def test_required_strings():
     assert required_strings("from (the|an?) pl") == [{"from the pl", "from a pl", "from an pl"}]
     assert required_strings("abc.*def") == [{"abc"}, {"def"}] and required_strings("(abcd)+") == [{"abcd"}]
     assert not any(map(required_strings, ["a.b", "abc|x", r"\x41bc", "[a&&[b]]bcd", "(?x)a b c", r"\Qabc\E", "(abc)?", "ph[^ ]{9,}ct", "(unclosed"]))
+
+
+def test_an_index_is_sorted_in_as_many_tasks_as_parts(spark, tmp_path, monkeypatch):
+    tasks = []
+    write = text_search.write_table
+    monkeypatch.setattr(text_search, "write_table", lambda df, *rest: tasks.append(df.rdd.getNumPartitions()) or write(df, *rest))
+    texts = spark.range(400).selectExpr("concat('p', id) as doc_id", "concat('page number ', id) as text_ocr")
+    build_text_index(texts, str(tmp_path / "index"), parts=24)
+    assert tasks == [24]
