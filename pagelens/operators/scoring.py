@@ -43,6 +43,10 @@ _NO_BAD = np.iinfo(np.int64).max
 _OUT_SCHEMA = "query_id string, doc_id string, similarity float"
 _OUT_NAMES = ["query_id", "doc_id", "similarity"]
 _OUT_ROWS = 1 << 17
+#: Vectors turned into a matrix, or multiplied as doubles, at a time.
+_VECTORS = 1 << 10
+#: Scores looked through at a time for a query's best pages.
+_SCORES = 1 << 18
 
 
 @dataclass(frozen=True)
@@ -51,7 +55,7 @@ class BlockSizes:
 
     ``broadcast_bytes`` bounds the query side that may be broadcast and
     ``query_block_bytes`` a block of it that one task holds; a task scores at most
-    ``query_chunk x page_chunk`` pairs at a time (32 MB of doubles at the defaults).
+    ``query_chunk x page_chunk`` pairs at a time (16 MB of floats at the defaults).
     ``min_page_blocks`` is the number of tasks that share the pages of a query
     block, by default as many as keep all cores busy. When every pair is kept, a
     co-grouped block pair emits at most ``max_pairs_per_block`` rows.
@@ -87,25 +91,24 @@ def _arr(col) -> pa.Array:
 
 
 def _to_matrix(ids, vecs, width: int):
-    """Sort rows by id; return ids, padded float64 matrix, lengths, first bad index."""
+    """Sort rows by id; return ids, padded matrix of the vectors' own type, lengths, first bad index."""
     ids_np = np.asarray(_arr(ids).to_pylist(), dtype=object)
     order = np.argsort(ids_np, kind="stable")
     ids_np = ids_np[order]
-    arr = _arr(vecs).take(pa.array(order, pa.int64()))
+    arr = _arr(vecs)
     n = len(arr)
-    lens = pc.fill_null(pc.list_value_length(arr), 0).to_numpy(zero_copy_only=False).astype(np.int64)
-    mat = np.zeros((n, width), dtype=np.float64)
+    lens = pc.fill_null(pc.list_value_length(arr), 0).to_numpy(zero_copy_only=False).astype(np.int64)[order]
+    mat = np.zeros((n, width), dtype=arr.type.value_type.to_pandas_dtype())
     bad = np.full(n, _NO_BAD, dtype=np.int64)
-    total = int(lens.sum())
-    if total:
-        values = pc.list_flatten(arr).to_numpy(zero_copy_only=False).astype(np.float64)
-        rows = np.repeat(np.arange(n), lens)
-        starts = np.cumsum(lens) - lens
-        cols = np.arange(total) - np.repeat(starts, lens)
+    for a in range(0, n, _VECTORS):
+        some = lens[a : a + _VECTORS]
+        values = pc.list_flatten(arr.take(pa.array(order[a : a + _VECTORS], pa.int64()))).to_numpy(zero_copy_only=False)
+        rows = a + np.repeat(np.arange(len(some)), some)
+        cols = np.arange(len(values)) - np.repeat(np.cumsum(some) - some, some)
         nan = np.isnan(values)
         if nan.any():
             np.minimum.at(bad, rows[nan], cols[nan])
-            values = np.where(nan, 0.0, values)
+            values = np.where(nan, 0, values)
         mat[rows, cols] = values
     return ids_np, mat, lens, bad
 
@@ -188,6 +191,7 @@ def _products(qm: np.ndarray, pm: np.ndarray, q_lens: np.ndarray, p_lens: np.nda
     Padding with zeros gives just that, except for rows with infinite values,
     which are multiplied again without their padding.
     """
+    qm, pm = qm.astype(np.float64, copy=False), pm.astype(np.float64, copy=False)
     with np.errstate(invalid="ignore"):
         s = qm @ pm.T
         for i in np.flatnonzero(np.isinf(qm).any(axis=1)):
@@ -277,7 +281,10 @@ class VectorScorer:
         qm, pm = _pad(q.mat, width), _pad(p.mat, width)
         for a in range(0, len(p.ids), self.step):
             ids, lens, bad = (x[a : a + self.step] for x in (p.ids, p.lens, p.bad))
-            s = _products(qm, pm[a : a + self.step], q.lens, lens).astype(np.float32)
+            these = pm[a : a + self.step].astype(np.float64)
+            s = np.empty((len(q.ids), len(ids)), np.float32)
+            for c in range(0, len(q.ids), _VECTORS):
+                s[c : c + _VECTORS] = _products(qm[c : c + _VECTORS], these, q.lens[c : c + _VECTORS], lens)
             if min(q.bad.min(), bad.min()) < _NO_BAD:
                 s[(q.bad[:, None] < lens) | (bad < q.lens[:, None])] = np.nan
             starts = _group_starts(ids)
@@ -317,14 +324,17 @@ class _BestPages:
     def add(self, ids: np.ndarray, s: np.ndarray) -> Iterator[pa.RecordBatch]:
         first = len(self.ids)
         self.ids.extend(ids)
-        better = s > self.scores[:, -1:]
-        free = self.pages[:, -1] < 0
-        better[free] = ~np.isnan(s[free])
-        row, column = np.nonzero(better)
-        if len(row) > self.k * len(s):
-            row, column = _local_top_k(np.where(better, s, np.nan), self.k)
-        if len(row):
-            self._merge(row, s[row, column], first + column)
+        rows = max(1, _SCORES // len(ids))
+        for a in range(0, len(s), rows):
+            some = s[a : a + rows]
+            better = some > self.scores[a : a + rows, -1:]
+            free = self.pages[a : a + rows, -1] < 0
+            better[free] = ~np.isnan(some[free])
+            row, column = np.nonzero(better)
+            if len(row) > self.k * len(some):
+                row, column = _local_top_k(np.where(better, some, np.nan), self.k)
+            if len(row):
+                self._merge(a + row, some[row, column], first + column)
         if len(self.ids) > self.most_ids:
             self._forget()
         return iter(())
@@ -423,7 +433,9 @@ def stream_scores(
         stream = rest()
         first = next(stream, None)
         if first is not None and block:
-            yield from _answers(scorer(pa.Table.from_batches(block)), chain([first], stream), k)
+            score = scorer(pa.Table.from_batches(block))
+            block.clear()
+            yield from _answers(score, chain([first], stream), k)
 
     return both.mapInArrow(run_block, _OUT_SCHEMA)
 

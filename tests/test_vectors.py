@@ -2,12 +2,15 @@
 
 import math
 import random
+import tracemalloc
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from pagelens.functions import vectors as V
 from pagelens.operators import retrieval as R
+from pagelens.operators import scoring as S
 from pagelens.operators.scoring import BlockSizes
 
 SCHEMA_PAIR = "a array<float>, b array<float>"
@@ -203,3 +206,18 @@ def test_scored_pairs_are_not_shuffled(spark):
     scores = R.score_all_pairs(queries, pages)
     assert {tuple(r) for r in scores.collect()} == {("q", "a", 3.0), ("q", "b", 2.0)}
     assert "hashpartitioning(query_id" not in scores._jdf.queryExecution().toString()
+
+
+def test_memory_of_scoring_hardly_grows_with_the_queries():
+    def vectors(n):
+        values = np.random.default_rng(n).standard_normal((n, 64)).astype(np.float32)
+        return pa.table({"id": [f"{i:06d}" for i in range(n)], "embedding": pa.array(list(values), pa.list_(pa.float32()))})
+
+    queries, pages = vectors(20_000), vectors(1_000).to_batches()
+    tracemalloc.start()
+    try:
+        found = sum(rb.num_rows for rb in S._answers(S.VectorScorer(queries, 1 << 22), pages, 10))
+        assert found == 200_000
+        assert tracemalloc.get_traced_memory()[1] < 80 << 20
+    finally:
+        tracemalloc.stop()
