@@ -19,7 +19,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from pagelens._workers import ship_package
 from pagelens.functions import text as T
 from pagelens.operators import ocr as O
 from pagelens.operators.common import fixed_rows
@@ -69,16 +68,16 @@ def _with_state_partitions(spark: SparkSession, n: int | None, start: Callable[[
         spark.conf.set(key, before)
 
 
-def state_partitions_for(rows: int, rows_per_partition: int = 1_000_000, most: int | None = None) -> int:
+def state_partitions_for(rows: int, rows_per_partition: int = 100_000, most: int | None = None) -> int:
     """A state partition count for a stream expected to hold about ``rows`` keys."""
     n = max(1, -(-rows // rows_per_partition))
     return min(n, most) if most else n
 
 
 def stream_source(
-    spark: SparkSession, path: str, schema, max_files: int | None = None, base_path: str | None = None
+    spark: SparkSession, path: str, schema, max_files: int | None = None, base_path: str | None = None, max_bytes: int | None = None
 ) -> DataFrame:
-    """Parquet files read as a stream, at most ``max_files`` new files per micro-batch.
+    """Parquet files read as a stream, at most ``max_files`` new files or about ``max_bytes`` per micro-batch.
 
     ``path`` is a folder or a glob; ``base_path`` names the folder a glob or
     file lives in.
@@ -86,6 +85,8 @@ def stream_source(
     r = spark.readStream.schema(schema)
     if max_files:
         r = r.option("maxFilesPerTrigger", max_files)
+    if max_bytes:
+        r = r.option("maxBytesPerTrigger", max_bytes)
     if base_path:
         r = r.option("basePath", base_path)
     return r.parquet(path)
@@ -192,50 +193,23 @@ def distinct_runs_stream(stream: DataFrame, table: str, checkpoint: str, **kw) -
     return _start(fresh, table, checkpoint, "append", **kw)
 
 
-def _status_deltas(key, frames, state):
-    """Per page: +1 for the status of a newer latest run, -1 for the status it replaces."""
-    import pandas as pd
-
-    prev_at, prev_status = state.get if state.exists else (None, None)
-    best_at, best_status = prev_at, prev_status
-    for pdf in frames:
-        if pdf.empty:
-            continue
-        i = pdf["run_at"].idxmax()
-        at = pdf["run_at"].loc[i]
-        if best_at is None or at > best_at:
-            best_at, best_status = at, pdf["status"].loc[i]
-    if best_at is not None and (prev_at is None or best_at > prev_at):
-        rows = [(best_status, 1)]
-        if prev_status is not None:
-            rows.append((prev_status, -1))
-        state.update((best_at, best_status))
-        yield pd.DataFrame(rows, columns=["status", "delta"])
-
-
 def track_quality_counts(stream: DataFrame, table: str, checkpoint: str, **kw) -> StreamingQuery:
     """Keep OK / Empty / Error page counts current as runs arrive, in any order.
 
-    Each page's latest run time and status live in the stream's state; a
-    newer run emits +1 for its status and -1 for the status it replaces, an
-    older late run emits nothing. Only the status travels to the state
-    operator, not the text.
+    The stream's state holds each page's latest run time and its status; a newer
+    run replaces them, an older late run changes nothing. Only the status
+    travels to the state, not the text.
     """
-    from pyspark.sql.streaming.state import GroupStateTimeout
-
-    ship_package()
     slim = stream.select("doc_id", "run_at", T.ocr_status("text_ocr").alias("status"))
-    deltas = slim.groupBy("doc_id").applyInPandasWithState(
-        _status_deltas, "status string, delta long", "run_at timestamp, status string", "append", GroupStateTimeout.NoTimeout
-    )
-    return _start(deltas, table, checkpoint, "append", **kw)
+    latest = slim.groupBy("doc_id").agg(F.max(F.struct("run_at", "status")).alias("r"))
+    return _start(latest.select("doc_id", "r.run_at", "r.status"), table, checkpoint, "update", **kw)
 
 
 def read_tracked_counts(spark: SparkSession, table: str) -> DataFrame:
-    """Current OK / Empty / Error page counts from the appended deltas, always three rows."""
-    d = spark.read.parquet(table)
-    sums = d.agg(*[F.coalesce(F.sum(F.when(F.col("status") == s, F.col("delta"))), F.lit(0)).alias(s) for s in O.STATUSES])
-    return fixed_rows(sums, O.STATUSES, "status", "pages")
+    """Current OK / Empty / Error page counts, each page under its latest run only, always three rows."""
+    pages = spark.read.parquet(table).groupBy("doc_id").agg(F.max(F.struct("run_at", "status"))["status"].alias("status"))
+    counts = pages.agg(*[F.count_if(F.col("status") == s).alias(s) for s in O.STATUSES])
+    return fixed_rows(counts, O.STATUSES, "status", "pages")
 
 
 def read_daily_runs(spark: SparkSession, table: str) -> DataFrame:

@@ -86,3 +86,10 @@ def test_tracked_quality_counts_follow_reruns(spark, sf001, scratch):
     _run_in_two_goes(spark, src, f"{scratch}/in", schema, lambda s: U.track_quality_counts(s, f"{scratch}/t", f"{scratch}/c"))
     got = {r.status: r.pages for r in U.read_tracked_counts(spark, f"{scratch}/t").collect()}
     assert got == {r.status: r.pages for r in O.quality_counts(spark.read.parquet(src)).collect()}
+
+
+def test_statuses_are_tracked_without_a_python_call_per_page(spark, sf001, scratch):
+    runs = U.stream_source(spark, f"{sf001}/[o]cr_runs.parquet", spark.read.parquet(f"{sf001}/ocr_runs.parquet").schema)
+    query = U.track_quality_counts(runs, f"{scratch}/t", f"{scratch}/c")
+    query.awaitTermination()
+    assert query.recentProgress[0].stateOperators[0].operatorName == "stateStoreSave"
