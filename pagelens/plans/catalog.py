@@ -646,10 +646,11 @@ def take_first_ordered(spark: SparkSession, tables_dir: str, n: int = 300) -> Da
 # Streams --------------------------------------------------------------------
 
 
-def _stream(spark: SparkSession, tables_dir: str, name: str, max_files: int | None = 1) -> DataFrame:
+def _stream(spark: SparkSession, tables_dir: str, name: str, max_bytes: int = 256 << 20) -> DataFrame:
+    # Every micro-batch visits all of the stream's state, so their number follows the bytes and not the files.
     # A one-name glob: a stream source takes folders or globs, not a single file path.
     path = f"{tables_dir.rstrip('/')}/[{name[0]}]{name[1:]}.parquet"
-    return U.stream_source(spark, path, table(spark, tables_dir, name).schema, max_files)
+    return U.stream_source(spark, path, table(spark, tables_dir, name).schema, max_bytes=max_bytes)
 
 
 def _state(spark: SparkSession, tables_dir: str, name: str) -> dict:

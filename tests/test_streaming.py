@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from pagelens.operators import evaluation as E
 from pagelens.operators import ocr as O
+from pagelens.plans import catalog
 from pagelens.streaming import upserts as U
 
 from compare import bag
@@ -93,3 +94,10 @@ def test_statuses_are_tracked_without_a_python_call_per_page(spark, sf001, scrat
     query = U.track_quality_counts(runs, f"{scratch}/t", f"{scratch}/c")
     query.awaitTermination()
     assert query.recentProgress[0].stateOperators[0].operatorName == "stateStoreSave"
+
+
+def test_many_small_files_share_a_batch_and_large_states_are_split(spark, sf001, scratch):
+    _split(f"{sf001}/ocr_runs.parquet", f"{scratch}/in/ocr_runs.parquet", 6)
+    U.distinct_runs_stream(catalog._stream(spark, f"{scratch}/in", "ocr_runs"), f"{scratch}/t", f"{scratch}/c").awaitTermination()
+    assert len([f for f in os.listdir(f"{scratch}/t") if f.startswith("batch_id=")]) == 1
+    assert [U.state_partitions_for(n) for n in (5_000, 450_000, 2_700_000)] == [1, 5, 27]
