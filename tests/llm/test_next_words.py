@@ -1,12 +1,15 @@
 """The language model on small made-up texts: what context is worth, and that probabilities add up to one."""
 
 import random
+import time
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import functions as F
 
-from pagelens.llm.lm_scoring import score_texts
+from pagelens.llm import lm_scoring
+from pagelens.llm.lm_scoring import read_words, score_texts, words_of
 from pagelens.llm.mixing import Mixer
 from pagelens.llm.next_words import WORD_BITS, WordCodes, frequent_rows, pair_costs
 
@@ -78,3 +81,26 @@ def test_tables_without_texts_have_scores_too(spark):
     alone = score_texts(spark.createDataFrame([(1, "some words"), (2, None)], DOCS), F.lit(False), F.lit(False)).collect()
     assert {(r.doc_id, r.n_tokens, r.n_known) for r in alone} == {(1, 3, 0), (2, 1, 0)}
     assert all(np.isfinite(r.score) and r.score < 0 for r in alone)
+
+
+def test_learning_leaves_no_shuffle_files(spark):
+    files = lambda: {f for f in spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager().getAllFiles().mkString("\n").split("\n") if "shuffle_" in f}
+    before = files()
+    docs = spark.createDataFrame([(i, f"some words and w{i % 40}") for i in range(200)], DOCS)
+    scored = score_texts(docs, F.col("doc_id") % 10 != 0, F.col("doc_id") % 10 == 1)
+    end = time.time() + 10
+    while files() - before and time.time() < end:  # Spark removes them in the background
+        time.sleep(0.1)
+    assert not files() - before
+    assert scored.count() == 200
+
+
+def test_texts_read_together_have_the_words_of_each(monkeypatch):
+    monkeypatch.setattr(lm_scoring, "_CHUNK", 40)
+    rng = random.Random(4)
+    texts = [None if rng.random() < 0.1 else "".join(rng.choices(" \t\n\x0b\x0c\r\x1c\u2003aAB\u00c9\u00e9.", k=rng.randrange(30))) for _ in range(500)]
+    found = []
+    for words, places, sizes in read_words(pa.array(texts)):
+        tokens = iter(np.array(words.to_pylist(), object)[places])
+        found += [[next(tokens) for _ in range(n)] for n in sizes]
+    assert found == [[*words_of(t), b"\n"] for t in texts]
